@@ -26,29 +26,35 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    import datetime as _dt
+
+    import numpy as np
+
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.value // 1000
-    if hasattr(v, "isoformat") and hasattr(v, "year") and hasattr(v, "hour"):
+        return int(v) if v.is_integer() and abs(v) < 2**53 else float(v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, str):
+        return v
+    if isinstance(v, (pd.Timestamp, _dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value // 1000
-    if hasattr(v, "isoformat") and hasattr(v, "year"):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+    if isinstance(v, _dt.date):
+        return pd.Timestamp(v).value // 1000
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in list(v))
-    if isinstance(v, bool):
-        return bool(v)
-    if isinstance(v, int):
-        return int(v)
     return v
 
 
