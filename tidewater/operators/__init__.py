@@ -2,7 +2,7 @@
 
 from tidewater.operators.durations import micros_of
 from tidewater.operators.scan import Scan, keyed_scan, last_where
-from tidewater.operators.lookback import with_lookback
+from tidewater.operators.lookback import distinct_in_partitions, with_lookback
 from tidewater.operators.windows import windowed_agg, global_sessions
 from tidewater.operators.joins import asof_join, interval_join, lookup, fits_broadcast
 
@@ -12,6 +12,7 @@ __all__ = [
     "keyed_scan",
     "last_where",
     "with_lookback",
+    "distinct_in_partitions",
     "windowed_agg",
     "global_sessions",
     "asof_join",

@@ -36,3 +36,13 @@ def with_lookback(df: DataFrame, ts: str, horizon, bucket: str = "1 hour") -> Da
         .withColumn(HOME, F.col(BUCKET) == F.col("__home_bucket"))
         .drop("__home_bucket")
     )
+
+
+def distinct_in_partitions(df: DataFrame, part: list[str]) -> DataFrame:
+    """Hash-partition on ``part`` and drop message copies inside each partition.
+
+    Copies of a message share every column, so they land in the same
+    partition; the following window over ``partitionBy(*part)`` then needs no
+    second shuffle.
+    """
+    return df.repartition(*part).dropDuplicates([*part, "msg_id"])
