@@ -8,6 +8,8 @@ from tidewater.functions.time import (
     utc_year,
     whole_units_between,
     window_bounds,
+    utc_text,
+    utc_midnight,
 )
 from tidewater.functions.geo import haversine_km
 from tidewater.functions.text import python_title, strip_unicode, UNICODE_SPACE
@@ -21,6 +23,8 @@ __all__ = [
     "utc_year",
     "whole_units_between",
     "window_bounds",
+    "utc_text",
+    "utc_midnight",
     "haversine_km",
     "python_title",
     "strip_unicode",

@@ -59,3 +59,14 @@ def whole_units_between(unit: str, start, end) -> Column:
 def window_bounds(ts, size: str, slide: str | None = None) -> Column:
     """Epoch-aligned [start, end) window struct on ``ts``; sliding when ``slide`` is given."""
     return F.window(_c(ts), size, slide) if slide else F.window(_c(ts), size)
+
+
+def utc_text(ts, fmt: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
+    """Format an instant as UTC wall-clock text, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, fmt)
+
+
+def utc_midnight(day) -> Column:
+    """The instant at 00:00 UTC of a date."""
+    return F.timestamp_seconds(F.unix_date(_c(day)).cast("bigint") * F.lit(86400))

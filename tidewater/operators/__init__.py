@@ -5,6 +5,8 @@ from tidewater.operators.scan import Scan, keyed_scan, last_where
 from tidewater.operators.lookback import distinct_in_partitions, with_lookback
 from tidewater.operators.windows import windowed_agg, global_sessions
 from tidewater.operators.joins import asof_join, interval_join, lookup, fits_broadcast
+from tidewater.operators.recent import keyed_last_n
+from tidewater.operators.quality import route
 
 __all__ = [
     "micros_of",
@@ -19,4 +21,6 @@ __all__ = [
     "interval_join",
     "lookup",
     "fits_broadcast",
+    "keyed_last_n",
+    "route",
 ]
