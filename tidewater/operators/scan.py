@@ -12,6 +12,10 @@ scan here splits each key into time buckets:
 3. the offsets are joined back on ``(key, bucket)``. The big side is already
    partitioned on that key, so only the small offsets table moves.
 
+The per-bucket totals are a second, column-pruned pass over the input with
+map-side partial aggregation (one row per key and bucket per task), so it
+shuffles almost nothing.
+
 This works for any associative aggregate; ``sum``, ``max`` and ``min`` are
 offered. "Last value of x among flagged rows" is a ``max`` of
 ``struct(ts, tiebreak, x)`` restricted to the flagged rows, so lag/lead-like
@@ -101,7 +105,7 @@ def keyed_scan(
     out = d.join(offsets, cond, "left")
     for s in scans:
         out = out.withColumn(s.name, _combine(s.func, F.col(f"__l_{s.name}"), F.col(f"__o_{s.name}")))
-    drop = [f"__o_{k}" for k in part] + [f"__l_{s.name}" for s in scans] + [f"__o_{s.name}" for s in scans]
+    drop = [f"__o_{k}" for k in part] + [f"__{p}_{s.name}" for s in scans for p in ("l", "o")]
     return out.drop(*drop, BUCKET)
 
 
