@@ -106,7 +106,7 @@ def sql_constants(module) -> dict[str, str]:
     """``NAME_SQL`` constants of a plan module, keyed by lower-case name."""
     out = {}
     for k, v in vars(module).items():
-        m = re.fullmatch(r"([A-Z0-9_]+)_SQL", k)
+        m = re.fullmatch(r"([A-Z][A-Z0-9_]*)_SQL", k)
         if m and isinstance(v, str):
             out[m.group(1).lower()] = v
     return out
