@@ -19,9 +19,12 @@ def _path(field: str) -> str:
 
 
 def json_object(text) -> Column:
-    """Parse text to a VARIANT when it is a valid JSON object, else NULL."""
-    v = F.try_parse_json(F.col(text) if isinstance(text, str) else text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """Parse text to a VARIANT when it is a valid JSON object, else NULL.
+
+    A valid JSON text is an object exactly when its first non-blank character is ``{``.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(t))
 
 
 def _kind(v: Column, field: str) -> Column:

@@ -22,6 +22,16 @@ PRODUCT_FIELDS = [
 ]
 
 
+def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the JSON object in ``text`` as a VARIANT (null when not a valid object), parsed once per row.
+
+    The parse sits in a one-element ``explode``. Filters on fields derived from
+    it cannot be pushed below that node, so the optimizer never copies the
+    parse into each predicate and every message is parsed exactly once.
+    """
+    return df.withColumn(out, F.explode(F.array(json_object(F.col(text)))))
+
+
 def decode_products(raw: DataFrame, keep=("msg_id", "broker_ts")) -> DataFrame:
     """Typed product events from ``(msg_id, value, broker_ts)`` messages.
 
@@ -30,8 +40,7 @@ def decode_products(raw: DataFrame, keep=("msg_id", "broker_ts")) -> DataFrame:
     and names a real instant. ``v`` keeps the parsed value for rules that need
     the JSON type of a field.
     """
-    v = json_object(F.col("value"))
-    df = raw.select(*keep, "value", v.alias("v"))
+    df = with_parsed(raw.select(*keep, "value"), "value", "v")
     ts_text = json_field_string(F.col("v"), "timestamp")
     return df.select(
         *keep,
@@ -54,7 +63,7 @@ def decode_products(raw: DataFrame, keep=("msg_id", "broker_ts")) -> DataFrame:
 
 def decode_inventory(raw: DataFrame) -> DataFrame:
     """Typed inventory events from ``(msg_id, topic, value)`` messages; non-objects are dropped."""
-    df = raw.select("msg_id", "topic", "broker_ts", json_object(F.col("value")).alias("v")).filter(F.col("v").isNotNull())
+    df = with_parsed(raw.select("msg_id", "topic", "broker_ts", "value"), "value", "v").filter(F.col("v").isNotNull())
     return df.select(
         "msg_id",
         "topic",
