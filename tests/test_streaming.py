@@ -65,3 +65,30 @@ def test_ship_ingest_restart_keeps_every_message_once(spark, odd):
     assert landed.count() == landed.select("msg_id").distinct().count() == table.select("msg_id").distinct().count()
     want = ships.ship_event_ingest(table)
     assert _bag(landed) == _bag(want)
+
+
+def test_deadline_alerts_stream_equals_batch(spark, odd):
+    import datetime as dt
+
+    from tidewater.streaming.deadlines import deadline_alerts_stream
+
+    work = tempfile.mkdtemp(prefix="tw-deadline-")
+    src = os.path.join(work, "in")
+    table = read_table(spark, odd, "container_events")
+    _split_into_files(spark, table, src, parts=3)
+    # A far-future end row for a made-up container pushes event time past every deadline.
+    far = spark.createDataFrame(
+        [(0, "SENTINEL", None, None, None, None, "DELIVERED", None, None, dt.datetime(2100, 1, 1), dt.datetime(2100, 1, 1))], table.schema
+    )
+    far.write.parquet(os.path.join(src, "part=999"))
+    late = table.agg(F.max(F.unix_seconds("broker_ts") - F.unix_seconds("timestamp"))).first()[0] + 120
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    q = deadline_alerts_stream(stream, f"{late} seconds").writeStream.format("memory").queryName("deadline_alerts").option(
+        "checkpointLocation", os.path.join(work, "ckpt")
+    ).start()
+    q.processAllAvailable()
+    q.stop()
+    as_of = table.agg(F.max("timestamp")).first()[0]
+    got = spark.sql("SELECT * FROM deadline_alerts").filter(F.col("deadline") < F.lit(as_of))
+    want = containers.container_delay_alerts(table)
+    assert _bag(got) == _bag(want)
