@@ -64,7 +64,7 @@ FROM w GROUP BY eventType, ws
 
 def yard_congestion(events: DataFrame, size: str = "10 minutes", slide: str = "1 minute", threshold: int = 10) -> DataFrame:
     """Yard locations with more than ``threshold`` events in a sliding window."""
-    rows = distinct_messages(events).filter(F.col("location").isNotNull())
+    rows = distinct_messages(events.filter(F.col("location").isNotNull()))
     counts = windowed_agg(rows, "timestamp", size, ["location"], [F.count(F.lit(1)).alias("event_count")], slide=slide)
     return counts.filter(F.col("event_count") > F.lit(threshold))
 
@@ -125,7 +125,7 @@ def container_delay_alerts(events: DataFrame, within: str = "24 hours", as_of=No
     """
     d = distinct_messages(events)
     moments = as_of_or_latest(d, "timestamp", as_of)
-    rows = d.filter(F.col("eventType").isin("LOAD", "DELIVERED")).select("msg_id", "containerId", "eventType", "timestamp")
+    rows = distinct_messages(events.filter(F.col("eventType").isin("LOAD", "DELIVERED")).select("msg_id", "containerId", "eventType", "timestamp"))
     nxt = keyed_scan(
         rows,
         ["containerId"],
@@ -487,7 +487,7 @@ def ship_turnaround(events: DataFrame, bucket: str = "1 hour") -> DataFrame:
     form a segment: segment id = UNLOADs before the row (a skew-safe keyed
     scan). Each segment with a LOAD and a closing UNLOAD gives one pair.
     """
-    rows = distinct_messages(events).filter(F.col("shipId").isNotNull() & F.col("eventType").isin("LOAD", "UNLOAD"))
+    rows = distinct_messages(events.filter(F.col("shipId").isNotNull() & F.col("eventType").isin("LOAD", "UNLOAD")))
     rows = rows.select("msg_id", "shipId", "eventType", "timestamp")
     is_unload = (F.col("eventType") == "UNLOAD").cast("bigint")
     seg = keyed_scan(rows, ["shipId"], "timestamp", ORDER, [Scan("__seg", "sum", is_unload, inclusive=False)], bucket=bucket)

@@ -223,7 +223,7 @@ FROM (SELECT DISTINCT * FROM inspection_events) GROUP BY 1
 
 def inspection_alerts(inspections: DataFrame) -> DataFrame:
     """Every FLAGGED or HELD inspection as an alert row, notes kept whole."""
-    d = distinct_messages(inspections).filter(F.col("result").isin(*_FLAGGED))
+    d = distinct_messages(inspections.filter(F.col("result").isin(*_FLAGGED)))
     return d.select("msg_id", "inspectionId", "containerId", "result", "notes", "timestamp")
 
 
@@ -298,8 +298,8 @@ def clearance_sla_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def processing_sla_violations(inspections: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Inspections whose processing took more than ``threshold`` minutes (missing counts as 0), with alert text."""
-    d = distinct_messages(inspections).withColumn("processingMinutes", F.coalesce("processingMinutes", F.lit(0.0)))
-    d = d.filter(F.col("processingMinutes") > F.lit(threshold))
+    d = distinct_messages(inspections.filter(F.coalesce("processingMinutes", F.lit(0.0)) > F.lit(threshold)))
+    d = d.withColumn("processingMinutes", F.coalesce("processingMinutes", F.lit(0.0)))
     limit = int(threshold) if float(threshold).is_integer() else threshold
     msg = F.concat(
         F.lit("⚠️ SLA VIOLATION: container="),

@@ -23,8 +23,9 @@ _DEL_SQL = (
 
 
 def _ships(ships: DataFrame, keep_deletes: bool = False) -> DataFrame:
-    d = distinct_messages(ships)
-    return d if keep_deletes else d.filter(~is_delete_row(d))
+    # Copies are equal rows, so filtering before de-duplication gives the same rows and
+    # lets the predicate reach the scan.
+    return distinct_messages(ships if keep_deletes else ships.filter(~is_delete_row(ships)))
 
 
 def _w_sql(col: str, secs: int) -> tuple[str, str]:
@@ -221,7 +222,7 @@ def _turnaround_minutes() -> Column:
 
 
 def _berth_rows(ships: DataFrame) -> DataFrame:
-    return distinct_messages(ships).filter(F.col("eventType").isin("ARRIVAL", "DEPARTURE"))
+    return distinct_messages(ships.filter(F.col("eventType").isin("ARRIVAL", "DEPARTURE")))
 
 
 def _berth_measures() -> list[Column]:
@@ -287,7 +288,7 @@ def _load_label(containers: Column, high: int = 250, low: int = 100) -> Column:
 
 def ship_capacity_status(ships: DataFrame) -> DataFrame:
     """Utilisation percent and load label for each ARRIVAL."""
-    d = distinct_messages(ships).filter(F.col("eventType") == "ARRIVAL")
+    d = distinct_messages(ships.filter(F.col("eventType") == "ARRIVAL"))
     return d.select(
         "msg_id",
         "shipId",
@@ -317,7 +318,7 @@ def ship_capacity_windowed(ships: DataFrame, size: str = "5 minutes", integer_av
 
     ``integer_avg`` reproduces an integer AVG (sum div count) for the containers mean.
     """
-    d = distinct_messages(ships).filter(F.col("eventType") == "ARRIVAL")
+    d = distinct_messages(ships.filter(F.col("eventType") == "ARRIVAL"))
     mean = (F.sum("totalContainers").cast("bigint") / F.count("totalContainers")).cast("bigint").cast("double") if integer_avg else F.avg("totalContainers")
     g = windowed_agg(
         d,
@@ -350,8 +351,8 @@ def ship_delays(ships: DataFrame) -> DataFrame:
     stream the mean moves, so the output is recomputed per micro-batch over the
     stored rows and replaces the previous answer.
     """
-    d = distinct_messages(ships).filter(
-        (F.col("status") == "DEPARTED") & F.col("arrivalTime").isNotNull() & F.col("departureTime").isNotNull()
+    d = distinct_messages(
+        ships.filter((F.col("status") == "DEPARTED") & F.col("arrivalTime").isNotNull() & F.col("departureTime").isNotNull())
     )
     d = d.withColumn("actual_dwell_minutes", whole_units_between("minute", "arrivalTime", "departureTime"))
     mean = d.agg(F.avg("actual_dwell_minutes").alias("expected_dwell_minutes"))
