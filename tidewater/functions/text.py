@@ -14,9 +14,17 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The same characters as a plain string, for trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_unicode(text) -> Column:
     """Remove leading and trailing white space (Unicode), like Python's ``str.strip()``."""
-    return F.regexp_replace(_c(text), rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+    return F.btrim(_c(text), F.lit(WHITESPACE_CHARS))
 
 
 def python_title(text) -> Column:

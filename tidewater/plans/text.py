@@ -22,8 +22,13 @@ def lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def sentence_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences of each distinct sentence; a sentence ends at '.', '!' or '?' followed by white space."""
-    s = lines(docs, text).select(F.explode(F.split("line", SENTENCE_BREAK)).alias("sentence"))
+    """Occurrences of each distinct sentence; a sentence ends at '.', '!' or '?' followed by white space.
+
+    One regex pass cuts a whole document at line breaks and at sentence
+    breaks; stripping each piece equals stripping each line first.
+    """
+    pieces = docs.select(F.explode(F.split(F.col(text), f"{LINE_BREAK}|{SENTENCE_BREAK}")).alias("s"))
+    s = pieces.select(strip_unicode("s").alias("sentence")).filter(F.col("sentence") != "")
     return s.groupBy("sentence").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -32,8 +37,12 @@ def sentence_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences of each distinct word (a maximal run of non-white-space characters, kept as written)."""
-    w = lines(docs, text).select(F.explode(F.split("line", UNICODE_SPACE + "+")).alias("word"))
+    """Occurrences of each distinct word (a maximal run of non-white-space characters, kept as written).
+
+    Line breaks are white space, so splitting the whole document at white-space
+    runs gives the words of all its lines in one pass.
+    """
+    w = docs.select(F.explode(F.split(F.col(text), UNICODE_SPACE + "+")).alias("word")).filter(F.col("word") != "")
     return w.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
