@@ -96,7 +96,7 @@ def fraud_score(
     """Score each card payment: +40 large amount, +30 velocity, +50 impossible travel.
 
     status FRAUD at a score of 40 or more, else LEGIT; severity HIGH at 70 or more.
-    Use ``route(df, "status")`` to send FRAUD and LEGIT to separate outputs.
+    Use ``route(df, "status", ["FRAUD", "LEGIT"])`` to send the two labels to separate outputs.
     """
     f = card_features(payments, velocity_span, travel_within, bucket=bucket)
     score = (
