@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import iso_instant, utc_date, utc_midnight, utc_text
 from tidewater.operators import Scan, keyed_scan, last_where, micros_of, windowed_agg
 from tidewater.plans.common import as_of_or_latest, micros_between, with_scalar
+from tidewater.session import cut_lineage
 from tidewater.sources import decode_products, distinct_messages, read_table
 
 ORDER = ["timestamp", "msg_id"]
@@ -257,7 +258,7 @@ FROM (SELECT containerId, arg_max(struct_pack(result, inspectorId, "timestamp",
 """
 
 
-def clearance_sla(inspections: DataFrame, sla_minutes: float = 10.0, bucket: str = "1 hour") -> DataFrame:
+def clearance_sla(inspections: DataFrame, sla_minutes: float = 10.0, bucket: str = "1 hour", checkpoint: bool = True) -> DataFrame:
     """Per container: minutes from the start of an inspection cycle to its release, with an SLA flag.
 
     With no open cycle any row opens one (even a RELEASED row); with an open
@@ -265,14 +266,18 @@ def clearance_sla(inspections: DataFrame, sla_minutes: float = 10.0, bucket: str
     the closes alternate, so a RELEASED row closes exactly when its position
     in the group "last non-RELEASED row + following RELEASED rows" is even.
     Three skew-safe scans give row numbers, the group head and the cycle id
-    (closes before the row); a cycle opens at its first row.
+    (closes before the row); a cycle opens at its first row. With
+    ``checkpoint`` the close flags are materialised in the shared checkpoint
+    folder before the last pass, which cuts the lineage of the three passes.
     """
     d = distinct_messages(inspections).select("msg_id", "containerId", "result", "timestamp")
     rel = F.coalesce(F.col("result") == "RELEASED", F.lit(False))
     d = keyed_scan(d.withColumn("__rel", rel), ["containerId"], "timestamp", ORDER, [Scan("__rn", "sum", F.lit(1).cast("bigint"))], bucket=bucket)
     d = keyed_scan(d, ["containerId"], "timestamp", ORDER, [Scan("__head", "max", F.when(~F.col("__rel"), F.col("__rn")))], bucket=bucket)
     pos = F.col("__rn") - F.coalesce(F.col("__head"), F.lit(0)) + F.when(F.col("__head").isNull(), 0).otherwise(1)
-    d = d.withColumn("__close", F.col("__rel") & (pos % 2 == 0))
+    d = d.withColumn("__close", F.col("__rel") & (pos % 2 == 0)).select("msg_id", "containerId", "timestamp", "__close")
+    if checkpoint:
+        d = cut_lineage(d)
     d = keyed_scan(
         d, ["containerId"], "timestamp", ORDER, [Scan("__cycle", "sum", F.col("__close").cast("bigint"), inclusive=False)], bucket=bucket
     )

@@ -48,3 +48,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Per-query streaming checkpoint location under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "streams", name)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+
+    Used between passes of multi-pass jobs: after a lost executor, Spark
+    restarts from the checkpointed files instead of replaying every earlier pass.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
