@@ -1,4 +1,4 @@
-"""Plain-Python reference models: one event at a time, in order, as each rule is stated.
+"""Plain-Python models: one event at a time, in order, as each rule is stated.
 
 They run on the small test tables only (collected to the test process) and
 serve to check the distributed jobs.

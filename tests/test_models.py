@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL statement, checked against the step-by-step models in ``models.py``
+"""Jobs without a DuckDB SQL statement, checked against the step-by-step models in ``models.py``
 on the small tables with nulls, repeated messages and repeated keys, and on sf0.01."""
 
 import datetime as dt

@@ -19,7 +19,7 @@ LOCATION_COORDS = {
     "IL": (41.8781, -87.6298),
 }
 
-# Coordinates as a DuckDB VALUES list, for the reference SQL.
+# Coordinates as a DuckDB VALUES list, for the DuckDB SQL below.
 _COORDS_SQL = ", ".join(f"('{k}', {lat}, {lon})" for k, (lat, lon) in LOCATION_COORDS.items())
 
 
