@@ -92,3 +92,40 @@ def test_deadline_alerts_stream_equals_batch(spark, odd):
     got = spark.sql("SELECT * FROM deadline_alerts").filter(F.col("deadline") < F.lit(as_of))
     want = containers.container_delay_alerts(table)
     assert _bag(got) == _bag(want)
+
+
+def test_upsert_log_keeps_latest_total_per_key_across_a_restart(spark, odd):
+    from tidewater.streaming import read_upserted, upsert_batches
+
+    work = tempfile.mkdtemp(prefix="tw-upsert-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    table = read_table(spark, odd, "ship_events")
+    _split_into_files(spark, table, src, parts=4)
+
+    def run(max_files):
+        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files).parquet(os.path.join(src, "*"))
+        q = upsert_batches(ships.ship_yearly_containers(stream), out, ["shipId", "event_year"], ckpt, trigger={"availableNow": True})
+        q.awaitTermination()
+
+    run(1)
+    run(1)
+    got = read_upserted(spark, out, ["shipId", "event_year"])
+    assert _bag(got.select("shipId", "event_year", "total_containers")) == _bag(ships.ship_yearly_containers(table))
+
+
+def test_dead_letters_land_in_hourly_json_folders(spark, odd):
+    from tidewater.plans import products
+    from tidewater.streaming import hourly_json_files
+
+    work = tempfile.mkdtemp(prefix="tw-files-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    table = read_table(spark, odd, "product_messages")
+    _split_into_files(spark, table, src, parts=2)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    q = hourly_json_files(products.product_dead_letters(stream), out, ckpt, "failed_at", trigger={"availableNow": True})
+    q.awaitTermination()
+    landed = spark.read.json(out)
+    want = products.product_dead_letters(table)
+    assert landed.count() == want.count()
+    assert landed.select("msg_id").distinct().count() == want.count()
+    assert all(h.hour.count("--") == 1 for h in landed.select("hour").distinct().collect())

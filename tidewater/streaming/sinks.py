@@ -65,8 +65,8 @@ def upsert_batches(df: DataFrame, path: str, keys: list[str], checkpoint: str, o
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), F.monotonically_increasing_id()).alias("__r"))
-        latest.select("__r.*").write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        # In update mode a micro-batch holds one row per key already.
+        batch.dropDuplicates(keys).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
     return df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"processingTime": "10 seconds"})
