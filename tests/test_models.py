@@ -168,3 +168,12 @@ def operations_free_match(spark, folder):
     from tidewater.plans import containers
 
     return containers.product_container_match_job(spark, folder).collect()
+
+
+def test_json_audit_reports_totals_as_metrics(spark, odd):
+    from pyspark.sql import Observation
+
+    obs = Observation("json_audit")
+    rows = products.json_audit(read_table(spark, odd, "product_messages"), observation=obs).collect()
+    valid = sum(1 for r in rows if r.tag == "valid")
+    assert obs.get == {"valid": valid, "invalid": len(rows) - valid}

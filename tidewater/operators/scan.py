@@ -68,16 +68,23 @@ def keyed_scan(
     order: list,
     scans: list[Scan],
     bucket: str = "1 hour",
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Add one column per ``Scan``: the aggregate over the key's rows before/after each row.
 
     ``order`` is the full row order within a key and must start with ``ts``
     (for example ``["timestamp", "msg_id"]``). ``keys`` may be empty for one
     global order. ``bucket`` bounds the rows one task sees for a hot key.
+    ``distinct_on`` (for example ``["msg_id"]``) drops repeated deliveries of a
+    message inside the scan's own ``(key, bucket)`` partitioning: copies are
+    equal rows, so they share key and bucket, and no separate shuffle by
+    message id is needed.
     """
     width = micros_of(bucket)
     d = df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
     part = [*keys, BUCKET]
+    if distinct_on:
+        d = d.repartition(*part).dropDuplicates([*part, *distinct_on])
     w = Window.partitionBy(*part).orderBy(*order)
     for s in scans:
         if s.following:

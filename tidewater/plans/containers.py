@@ -123,9 +123,8 @@ def container_delay_alerts(events: DataFrame, within: str = "24 hours", as_of=No
     container comes after the deadline (or never) and the deadline is before
     ``as_of`` (default: the latest event time).
     """
-    d = distinct_messages(events)
-    moments = as_of_or_latest(d, "timestamp", as_of)
-    rows = distinct_messages(events.filter(F.col("eventType").isin("LOAD", "DELIVERED")).select("msg_id", "containerId", "eventType", "timestamp"))
+    moments = as_of_or_latest(events, "timestamp", as_of)
+    rows = events.filter(F.col("eventType").isin("LOAD", "DELIVERED")).select("msg_id", "containerId", "eventType", "timestamp")
     nxt = keyed_scan(
         rows,
         ["containerId"],
@@ -133,6 +132,7 @@ def container_delay_alerts(events: DataFrame, within: str = "24 hours", as_of=No
         ORDER,
         [Scan("__next", "min", F.struct("timestamp", "msg_id"), following=True, inclusive=False)],
         bucket=bucket,
+        distinct_on=["msg_id"],
     )
     loads = nxt.filter(F.col("eventType") == "LOAD").withColumn("deadline", F.col("timestamp") + F.expr(f"INTERVAL {within}"))
     alerts = with_scalar(loads, moments).filter(
@@ -170,8 +170,7 @@ def in_port_count(events: DataFrame, bucket: str = "1 hour", global_bucket: str
     the container's previous event (a keyed scan); the count is the global
     running sum of those changes (a bucketed global scan).
     """
-    d = distinct_messages(events).select("msg_id", "containerId", "timestamp", (F.col("status") == "IN_PORT").alias("__in"))
-    d = d.withColumn("__in", F.coalesce(F.col("__in"), F.lit(False)))
+    d = events.select("msg_id", "containerId", "timestamp", F.coalesce(F.col("status") == "IN_PORT", F.lit(False)).alias("__in"))
     prev = keyed_scan(
         d,
         ["containerId"],
@@ -179,6 +178,7 @@ def in_port_count(events: DataFrame, bucket: str = "1 hour", global_bucket: str
         ORDER,
         [Scan("__prev", "max", F.struct("timestamp", "msg_id", "__in"), inclusive=False)],
         bucket=bucket,
+        distinct_on=["msg_id"],
     )
     delta = prev.withColumn(
         "__delta",
@@ -208,7 +208,8 @@ def in_port_overstay(events: DataFrame, limit: str = "24 hours", as_of=None) ->
 
     One row per container, not per event; a repeated IN_PORT restarts the age.
     """
-    d = distinct_messages(events)
+    # The latest row is a max, which repeated deliveries do not change: no de-duplication needed.
+    d = events
     moments = as_of_or_latest(d, "timestamp", as_of)
     latest = (
         with_scalar(d.select("containerId", "timestamp", "msg_id", "status"), moments)
@@ -372,21 +373,21 @@ def _yard_pairs(events: DataFrame, start_type: str, late_after: str | None, buck
     rows after each start. With ``late_after``, a probe placed at
     ``start + late_after`` counts the pairs slower than that.
     """
-    d = distinct_messages(events)
+    d = events
     delivered = d.filter(F.col("status") == "DELIVERED").select(
-        "containerId", F.col("timestamp").alias("__t"), F.lit(0).alias("__kind"), F.lit("d").alias("__role"),
+        "containerId", "msg_id", F.col("timestamp").alias("__t"), F.lit(0).alias("__kind"), F.lit("d").alias("__role"),
         F.lit(None).cast("string").alias("yard"), F.lit(None).cast("timestamp").alias("__start"),
     )
     starts = d.filter((F.col("eventType") == start_type) & F.col("location").isNotNull())
     start_rows = starts.select(
-        "containerId", F.col("timestamp").alias("__t"), F.lit(1).alias("__kind"), F.lit("s").alias("__role"),
+        "containerId", "msg_id", F.col("timestamp").alias("__t"), F.lit(1).alias("__kind"), F.lit("s").alias("__role"),
         F.col("location").alias("yard"), F.col("timestamp").alias("__start"),
     )
     parts = [delivered, start_rows]
     if late_after:
         parts.append(
             starts.select(
-                "containerId", (F.col("timestamp") + F.expr(f"INTERVAL {late_after}")).alias("__t"), F.lit(1).alias("__kind"),
+                "containerId", "msg_id", (F.col("timestamp") + F.expr(f"INTERVAL {late_after}")).alias("__t"), F.lit(1).alias("__kind"),
                 F.lit("p").alias("__role"), F.col("location").alias("yard"), F.col("timestamp").alias("__start"),
             )
         )
@@ -404,6 +405,7 @@ def _yard_pairs(events: DataFrame, start_type: str, late_after: str | None, buck
             Scan("__sum_us", "sum", F.when(is_d, F.unix_micros("__t")), following=True, inclusive=False),
         ],
         bucket=bucket,
+        distinct_on=["__role", "msg_id"],
     )
     return scanned.filter(F.col("__kind") == 1)
 
@@ -487,10 +489,12 @@ def ship_turnaround(events: DataFrame, bucket: str = "1 hour") -> DataFrame:
     form a segment: segment id = UNLOADs before the row (a skew-safe keyed
     scan). Each segment with a LOAD and a closing UNLOAD gives one pair.
     """
-    rows = distinct_messages(events.filter(F.col("shipId").isNotNull() & F.col("eventType").isin("LOAD", "UNLOAD")))
+    rows = events.filter(F.col("shipId").isNotNull() & F.col("eventType").isin("LOAD", "UNLOAD"))
     rows = rows.select("msg_id", "shipId", "eventType", "timestamp")
     is_unload = (F.col("eventType") == "UNLOAD").cast("bigint")
-    seg = keyed_scan(rows, ["shipId"], "timestamp", ORDER, [Scan("__seg", "sum", is_unload, inclusive=False)], bucket=bucket)
+    seg = keyed_scan(
+        rows, ["shipId"], "timestamp", ORDER, [Scan("__seg", "sum", is_unload, inclusive=False)], bucket=bucket, distinct_on=["msg_id"]
+    )
     g = seg.groupBy("shipId", "__seg").agg(
         F.min(last_where(F.col("eventType") == "LOAD", F.col("timestamp"), F.col("msg_id"))).alias("__load"),
         F.max(last_where(F.col("eventType") == "UNLOAD", F.col("timestamp"), F.col("msg_id"))).alias("__unload"),

@@ -39,9 +39,7 @@ def truck_trip_stats(trucks: DataFrame, bucket: str = "1 hour") -> DataFrame:
     Sums are kept in exact microseconds, so the mean does not depend on the
     order partial sums are combined in.
     """
-    d = distinct_messages(trucks).withColumns(
-        {"__dep": iso_instant("departureTime"), "__arr": iso_instant("arrivalTime")}
-    )
+    d = trucks.withColumns({"__dep": iso_instant("departureTime"), "__arr": iso_instant("arrivalTime")})
     trip = F.col("__dep").isNotNull() & F.col("__arr").isNotNull()
     s = keyed_scan(
         d,
@@ -53,6 +51,7 @@ def truck_trip_stats(trucks: DataFrame, bucket: str = "1 hour") -> DataFrame:
             Scan("__us", "sum", F.when(trip, micros_between("__dep", "__arr"))),
         ],
         bucket=bucket,
+        distinct_on=["msg_id"],
     )
     mean = F.when(F.col("tripCount") > 0, F.bround(F.col("__us") / F.col("tripCount") / F.lit(60_000_000.0), 1)).otherwise(F.lit(0.0))
     return s.select(
@@ -77,7 +76,7 @@ def truck_timeline(trucks: DataFrame, expiry: str = "6 hours", bucket: str = "1
     row pairs with it unless an arrival came in between or the row is past the
     departure's ``expiry`` deadline.
     """
-    d = distinct_messages(trucks).withColumns(
+    d = trucks.withColumns(
         {"key": _key_or_unk("containerId"), "__dep": iso_instant("departureTime"), "__arr": iso_instant("arrivalTime")}
     )
     has_dep, has_arr = F.col("__dep").isNotNull(), F.col("__arr").isNotNull()
@@ -93,6 +92,7 @@ def truck_timeline(trucks: DataFrame, expiry: str = "6 hours", bucket: str = "1
             Scan("__later_max", "max", F.col("timestamp"), following=True, inclusive=False),
         ],
         bucket=bucket,
+        distinct_on=["msg_id"],
     )
     exp = F.expr(f"INTERVAL {expiry}")
     dep = F.col("__last_dep")
@@ -129,7 +129,7 @@ def missing_arrival_alerts(trucks: DataFrame, expiry: str = "6 hours", as_of=Non
     paired before the deadline does not alert.
     """
     t = truck_timeline(trucks, expiry, bucket)
-    moments = as_of_or_latest(distinct_messages(trucks), "timestamp", as_of)
+    moments = as_of_or_latest(trucks, "timestamp", as_of)
     deps = with_scalar(t.filter(F.col("__dep").isNotNull() & ~F.col("__pairs")), moments)
     nxt = F.col("__next_evt")
     expired = F.when(nxt.isNotNull(), nxt.timestamp > F.col("__deadline")).otherwise(
@@ -156,7 +156,7 @@ def staff_shift_durations(staff: DataFrame, bucket: str = "1 hour") -> DataFrame
     A START_SHIFT replaces an earlier pending start; an END_SHIFT without a
     pending start and every other event are ignored.
     """
-    d = distinct_messages(staff).withColumn("__key", _key_or_unk("staffId"))
+    d = staff.withColumn("__key", _key_or_unk("staffId"))
     is_start, is_end = F.col("eventType") == "START_SHIFT", F.col("eventType") == "END_SHIFT"
     s = keyed_scan(
         d,
@@ -168,6 +168,7 @@ def staff_shift_durations(staff: DataFrame, bucket: str = "1 hour") -> DataFrame
             Scan("__end", "max", last_where(is_end, F.col("timestamp"), F.col("msg_id")), inclusive=False),
         ],
         bucket=bucket,
+        distinct_on=["msg_id"],
     )
     closes = is_end & F.col("__start").isNotNull() & (F.col("__end").isNull() | (F.col("__start") > F.col("__end")))
     return s.filter(F.coalesce(closes, F.lit(False))).select(
@@ -270,9 +271,12 @@ def clearance_sla(inspections: DataFrame, sla_minutes: float = 10.0, bucket: str
     ``checkpoint`` the close flags are materialised in the shared checkpoint
     folder before the last pass, which cuts the lineage of the three passes.
     """
-    d = distinct_messages(inspections).select("msg_id", "containerId", "result", "timestamp")
+    d = inspections.select("msg_id", "containerId", "result", "timestamp")
     rel = F.coalesce(F.col("result") == "RELEASED", F.lit(False))
-    d = keyed_scan(d.withColumn("__rel", rel), ["containerId"], "timestamp", ORDER, [Scan("__rn", "sum", F.lit(1).cast("bigint"))], bucket=bucket)
+    d = keyed_scan(
+        d.withColumn("__rel", rel), ["containerId"], "timestamp", ORDER, [Scan("__rn", "sum", F.lit(1).cast("bigint"))],
+        bucket=bucket, distinct_on=["msg_id"],
+    )
     d = keyed_scan(d, ["containerId"], "timestamp", ORDER, [Scan("__head", "max", F.when(~F.col("__rel"), F.col("__rn")))], bucket=bucket)
     pos = F.col("__rn") - F.coalesce(F.col("__head"), F.lit(0)) + F.when(F.col("__head").isNull(), 0).otherwise(1)
     d = d.withColumn("__close", F.col("__rel") & (pos % 2 == 0)).select("msg_id", "containerId", "timestamp", "__close")

@@ -38,8 +38,7 @@ def _w_sql(col: str, secs: int) -> tuple[str, str]:
 
 def ship_versions(ships: DataFrame, bucket: str = "1 day") -> DataFrame:
     """The upsert stream as a versioned table: validity interval, delete flag and attributes per message."""
-    d = distinct_messages(ships)
-    d = d.withColumn("is_deleted", is_delete_row(d))
+    d = ships.withColumn("is_deleted", is_delete_row(ships))
     nxt = keyed_scan(
         d,
         ["shipId"],
@@ -47,6 +46,7 @@ def ship_versions(ships: DataFrame, bucket: str = "1 day") -> DataFrame:
         ["timestamp", "msg_id"],
         [Scan("__next", "min", F.struct("timestamp", "msg_id"), following=True, inclusive=False)],
         bucket=bucket,
+        distinct_on=["msg_id"],
     )
     return nxt.select(
         "msg_id",
