@@ -164,3 +164,18 @@ def test_sentences_keep_their_marks(spark):
     docs = spark.createDataFrame([(1, "A b. C?--d!  e\r\nA b.")], "doc_id long, text string")
     got = {r.sentence: r["count"] for r in text.sentence_counts(docs).collect()}
     assert got == {"A b.": 2, "C?--d!": 1, "e": 1}
+
+
+def test_hot_key_is_spread_over_many_tasks(spark):
+    rnd = random.Random(3)
+    n = 6000
+    rows = [(i, "HOT" if i % 3 == 0 else f"k{rnd.randint(0, 500)}", at(rnd.randint(0, 10 * 86400)), 1) for i in range(n)]
+    df = spark.createDataFrame(rows, "msg_id long, key string, ts timestamp, x int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        scanned = keyed_scan(df, ["key"], "ts", ["ts", "msg_id"], [Scan("c", "sum", F.col("x"))], bucket="1 hour")
+        per_task = scanned.filter(F.col("key") == "HOT").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < n / 3 / 2
