@@ -30,8 +30,7 @@ def test_container_throughput_stream_equals_batch(spark, odd):
     stream = spark.readStream.schema(batch_in.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
     # Every row counts however late it is, so the watermark delay covers the whole table's disorder.
     late = batch_in.agg(F.max(F.unix_seconds("broker_ts") - F.unix_seconds("timestamp"))).first()[0] + 120
-    s = stream.withWatermark("timestamp", f"{late} seconds").dropDuplicatesWithinWatermark(["msg_id"])
-    agg = containers.container_throughput(s)
+    agg = containers.container_throughput(stream.withWatermark("timestamp", f"{late} seconds"))
     q = agg.writeStream.format("memory").queryName("throughput_stream").outputMode("update").option(
         "checkpointLocation", os.path.join(work, "ckpt")
     ).start()
@@ -104,7 +103,7 @@ def test_upsert_log_keeps_latest_total_per_key_across_a_restart(spark, odd):
 
     def run(max_files):
         stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files).parquet(os.path.join(src, "*"))
-        q = upsert_batches(ships.ship_yearly_containers(stream), out, ["shipId", "event_year"], ckpt, trigger={"availableNow": True})
+        q = upsert_batches(ships.ship_yearly_containers(stream.withWatermark("broker_ts", "10 minutes")), out, ["shipId", "event_year"], ckpt, trigger={"availableNow": True})
         q.awaitTermination()
 
     run(1)
@@ -122,10 +121,64 @@ def test_dead_letters_land_in_hourly_json_folders(spark, odd):
     table = read_table(spark, odd, "product_messages")
     _split_into_files(spark, table, src, parts=2)
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
-    q = hourly_json_files(products.product_dead_letters(stream), out, ckpt, "failed_at", trigger={"availableNow": True})
+    q = hourly_json_files(
+        products.product_dead_letters(stream.withWatermark("broker_ts", "10 minutes")), out, ckpt, "failed_at", trigger={"availableNow": True}
+    )
     q.awaitTermination()
     landed = spark.read.json(out)
     want = products.product_dead_letters(table)
     assert landed.count() == want.count()
     assert landed.select("msg_id").distinct().count() == want.count()
     assert all(h.hour.count("--") == 1 for h in landed.select("hour").distinct().collect())
+
+
+def _replay(spark, table, work, parts=3):
+    src = os.path.join(work, "in")
+    _split_into_files(spark, table, src, parts=parts)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+
+
+def test_port_metrics_emits_each_closed_window_once(spark, odd):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="tw-port-")
+    table = read_table(spark, odd, "ship_events")
+    stream = _replay(spark, table, work)
+    # A made-up arrival far in the future closes every real window; its own window is never closed.
+    # The long delay keeps every real row inside the watermark, however out of order it arrives.
+    late = 100 * 366 * 86400
+    far = dt.datetime(2900, 1, 1)
+    sentinel = spark.createDataFrame(
+        [(0, "SENTINEL", "IMO0", "Sentinel", "XX", 1, 1, "ARRIVAL", "BERTH_00", far, None, "ARRIVED", far, far)], table.schema
+    )
+    sentinel.write.parquet(os.path.join(work, "in", "part=99998"))
+    out = ships.port_metrics(stream.withWatermark("timestamp", f"{late} seconds"))
+    q = out.writeStream.format("memory").queryName("port_metrics_stream").outputMode("append").option(
+        "checkpointLocation", os.path.join(work, "ckpt")
+    ).start()
+    q.processAllAvailable()
+    # The watermark moves at the end of a batch; one more (made-up) row runs a batch that uses it.
+    sentinel.write.parquet(os.path.join(work, "in", "part=99999"))
+    q.processAllAvailable()
+    q.stop()
+    got = spark.sql("SELECT * FROM port_metrics_stream")
+    assert got.count() == got.select("window_start").distinct().count()
+    assert _bag(got) == _bag(ships.port_metrics(table))
+
+
+def test_product_decode_stream_and_corrupt_side_output(spark, odd):
+    from tidewater.operators import route
+    from tidewater.plans import products
+
+    work = tempfile.mkdtemp(prefix="tw-decode-")
+    table = read_table(spark, odd, "product_messages")
+    decoded = products.product_decode(_replay(spark, table, work).withWatermark("broker_ts", "10 minutes"))
+    q = decoded.writeStream.format("memory").queryName("decoded_stream").option("checkpointLocation", os.path.join(work, "ckpt")).start()
+    q.processAllAvailable()
+    q.stop()
+    got = spark.sql("SELECT * FROM decoded_stream")
+    want = products.product_decode(table)
+    assert _bag(got) == _bag(want)
+    branches = route(want, "is_corrupt")
+    assert branches[True].count() + branches[False].count() == want.count()
+    assert branches[True].filter(F.col("productId").isNotNull()).count() == 0

@@ -39,7 +39,14 @@ def distinct_messages(df: DataFrame, *co_keys: str) -> DataFrame:
     ``co_keys`` are columns that every copy shares (for example the key a later
     window partitions on). Adding them lets the de-duplication run inside that
     later partitioning instead of needing a shuffle of its own.
+
+    On a stream (which must carry an event-time watermark, as windowed jobs
+    need anyway) copies are dropped with ``dropDuplicatesWithinWatermark``: a
+    message id is kept in state only for the watermark delay, since copies
+    arrive right after the original.
     """
+    if df.isStreaming:
+        return df.dropDuplicatesWithinWatermark([*co_keys, "msg_id"])
     return df.dropDuplicates([*co_keys, "msg_id"])
 
 
