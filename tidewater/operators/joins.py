@@ -64,6 +64,7 @@ def asof_join(
     tiebreak: str,
     attrs: list[str],
     bucket: str = "1 hour",
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """For each fact, the newest version of the same key with ``version.ts <= fact.ts``
     (ties by greater ``tiebreak``); a version at the fact's own time applies.
@@ -73,6 +74,10 @@ def asof_join(
     never filled from older versions. Facts and versions are unioned and one
     skew-safe running ``max`` over the key's timeline carries the latest version
     forward; versions sort before facts at the same instant.
+
+    ``distinct_on`` names a message-id column present in both inputs: repeated
+    deliveries are then dropped inside the scan's partitioning rather than by
+    a separate shuffle of each input.
     """
     fact_cols = facts.columns
     f = facts.select(
@@ -81,6 +86,7 @@ def asof_join(
         F.lit(1).alias("__kind"),
         F.col(key).alias("__key"),
         F.lit(None).cast("struct<" + _struct_ddl(versions, ts, tiebreak, attrs) + ">").alias("__ver"),
+        (F.col(distinct_on) if distinct_on else F.lit(None)).cast("bigint").alias("__mid"),
     )
     v = versions.select(
         *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols],
@@ -88,6 +94,7 @@ def asof_join(
         F.lit(0).alias("__kind"),
         F.col(key).alias("__key"),
         F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tiebreak"), *[F.col(a) for a in attrs]).alias("__ver"),
+        (F.col(distinct_on) if distinct_on else F.lit(None)).cast("bigint").alias("__mid"),
     )
     u = f.unionByName(v).filter(F.col("__key").isNotNull())
     scanned = keyed_scan(
@@ -97,9 +104,13 @@ def asof_join(
         ["__ts", "__kind", F.col("__ver.tiebreak")],
         [Scan("version", "max", F.col("__ver"))],
         bucket=bucket,
+        distinct_on=["__kind", "__mid"] if distinct_on else None,
     )
     out = scanned.filter(F.col("__kind") == 1).select(*fact_cols, "version")
-    no_key = facts.filter(F.col(key).isNull()).withColumn("version", F.lit(None).cast(out.schema["version"].dataType))
+    no_key_facts = facts.filter(F.col(key).isNull())
+    if distinct_on:
+        no_key_facts = no_key_facts.dropDuplicates([distinct_on])
+    no_key = no_key_facts.withColumn("version", F.lit(None).cast(out.schema["version"].dataType))
     return out.unionByName(no_key)
 
 

@@ -274,10 +274,10 @@ def container_ship_enrichment(containers: DataFrame, ships: DataFrame, bucket: s
     Ship events are an upsert stream keyed by shipId; a delete row is a version
     meaning "no ship". ``utilization_ratio`` = weightKg / (capacityTEU × 1000).
     """
-    facts = distinct_messages(containers)
-    s = distinct_messages(ships)
-    versions = s.select("shipId", "timestamp", "msg_id", "capacityTEU", "status", is_delete_row(s).alias("is_deleted"))
-    j = asof_join(facts, versions, "shipId", "timestamp", "msg_id", ["capacityTEU", "status", "is_deleted"], bucket=bucket)
+    versions = ships.select("shipId", "timestamp", "msg_id", "capacityTEU", "status", is_delete_row(ships).alias("is_deleted"))
+    j = asof_join(
+        containers, versions, "shipId", "timestamp", "msg_id", ["capacityTEU", "status", "is_deleted"], bucket=bucket, distinct_on="msg_id"
+    )
     live = F.col("version").isNotNull() & ~F.col("version.is_deleted")
     cap = F.when(live, F.col("version.capacityTEU").cast("double"))
     return j.select(
@@ -319,9 +319,8 @@ FROM f LEFT JOIN m USING (msg_id)
 
 def product_container_match(products_raw: DataFrame, containers: DataFrame, band: str = "5 minutes") -> DataFrame:
     """Product and container events of the same container within ``band`` of each other (inclusive)."""
-    p = decode_products(distinct_messages(products_raw)).filter(
-        F.col("event_time").isNotNull() & F.col("containerId").isNotNull()
-    )
+    # Decode first, then drop copies: the shuffle then carries typed fields, not the JSON text.
+    p = distinct_messages(decode_products(products_raw).filter(F.col("event_time").isNotNull() & F.col("containerId").isNotNull()))
     p = p.select(
         F.col("msg_id").alias("product_msg_id"),
         "productId",

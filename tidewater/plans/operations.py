@@ -337,7 +337,7 @@ FROM (SELECT DISTINCT * FROM inspection_events) WHERE coalesce(processingMinutes
 
 def warehouse_throughput(products_raw: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Product events per destination warehouse ('UNK' when null or empty) per tumbling event-time window."""
-    p = decode_products(distinct_messages(products_raw)).filter(F.col("event_time").isNotNull())
+    p = distinct_messages(decode_products(products_raw).filter(F.col("event_time").isNotNull()))
     p = p.withColumn("warehouse", F.when(F.coalesce(F.col("destination"), F.lit("")) == "", "UNK").otherwise(F.col("destination")))
     return windowed_agg(p, "event_time", size, ["warehouse"], [F.count(F.lit(1)).alias("count"), F.max("event_time").alias("last_event_ts")])
 
