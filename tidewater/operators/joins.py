@@ -96,7 +96,8 @@ def asof_join(
         F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tiebreak"), *[F.col(a) for a in attrs]).alias("__ver"),
         (F.col(distinct_on) if distinct_on else F.lit(None)).cast("bigint").alias("__mid"),
     )
-    u = f.unionByName(v).filter(F.col("__key").isNotNull())
+    # Versions without a key can never apply; facts without a key stay and find no version.
+    u = f.unionByName(v.filter(F.col("__key").isNotNull()))
     scanned = keyed_scan(
         u,
         ["__key"],
@@ -106,12 +107,7 @@ def asof_join(
         bucket=bucket,
         distinct_on=["__kind", "__mid"] if distinct_on else None,
     )
-    out = scanned.filter(F.col("__kind") == 1).select(*fact_cols, "version")
-    no_key_facts = facts.filter(F.col(key).isNull())
-    if distinct_on:
-        no_key_facts = no_key_facts.dropDuplicates([distinct_on])
-    no_key = no_key_facts.withColumn("version", F.lit(None).cast(out.schema["version"].dataType))
-    return out.unionByName(no_key)
+    return scanned.filter(F.col("__kind") == 1).select(*fact_cols, "version")
 
 
 def _struct_ddl(versions: DataFrame, ts: str, tiebreak: str, attrs: list[str]) -> str:
