@@ -182,3 +182,30 @@ def test_product_decode_stream_and_corrupt_side_output(spark, odd):
     branches = route(want, "is_corrupt")
     assert branches[True].count() + branches[False].count() == want.count()
     assert branches[True].filter(F.col("productId").isNotNull()).count() == 0
+
+
+def test_fraud_score_stream_equals_batch(spark, odd):
+    import datetime as dt
+
+    from tidewater.plans import payments
+    from tidewater.streaming.fraud import fraud_score_stream
+
+    work = tempfile.mkdtemp(prefix="tw-fraud-")
+    table = read_table(spark, odd, "payments")
+    stream = _replay(spark, table, work)
+    far = dt.datetime(2200, 1, 1)
+    # Made-up payments on a made-up card far in the future move event time past every real payment.
+    sentinel = spark.createDataFrame(
+        [("TX-S", 0, "C-S", "SENTINEL", "A-S", "M-S", "x", 1.0, "USD", "NY", "x", "0.0.0.0", "auth", far, far)], table.schema
+    )
+    sentinel.write.parquet(os.path.join(work, "in", "part=99998"))
+    q = fraud_score_stream(stream, f"{100 * 366 * 86400} seconds").writeStream.format("memory").queryName("fraud_stream").option(
+        "checkpointLocation", os.path.join(work, "ckpt")
+    ).start()
+    q.processAllAvailable()
+    sentinel.write.parquet(os.path.join(work, "in", "part=99999"))
+    q.processAllAvailable()
+    q.stop()
+    got = spark.sql("SELECT * FROM fraud_stream").filter(F.col("card_id") != "SENTINEL")
+    want = payments.fraud_score(table)
+    assert _bag(got) == _bag(want.select(*got.columns))
