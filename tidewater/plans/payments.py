@@ -370,9 +370,17 @@ def _label(amount_over: float) -> Column:
     return F.when(F.col("amount") > amount_over, "FRAUD").otherwise("GENUINE")
 
 
-def fraud_label_counts(payments: DataFrame, amount_over: float = 1000.0, size: str = "30 seconds") -> DataFrame:
-    """FRAUD/GENUINE counts per tumbling window of processing (arrival) time, ``broker_ts``."""
+def fraud_label_counts(payments: DataFrame, amount_over: float = 1000.0, size: str = "30 seconds", wall_clock: bool = False) -> DataFrame:
+    """FRAUD/GENUINE counts per tumbling window of processing time.
+
+    Processing time is the arrival time ``broker_ts``, which makes the answer
+    repeatable. With ``wall_clock`` on a stream, windows follow the clock of
+    the micro-batch (``current_timestamp``) instead; emit them in update mode.
+    """
     d = distinct_messages(payments).withColumn("label", _label(amount_over))
+    if wall_clock:
+        d = d.withColumn("__now", F.current_timestamp())
+        return windowed_agg(d, "__now", size, ["label"], [F.count(F.lit(1)).alias("count")])
     return windowed_agg(d, "broker_ts", size, ["label"], [F.count(F.lit(1)).alias("count")])
 
 

@@ -57,3 +57,8 @@ def is_delete_row(df: DataFrame, keep=("msg_id", "shipId", "timestamp", "broker_
     for c in others:
         out = out & c
     return out
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Bounded text files as a table of lines (column ``value``)."""
+    return spark.read.text(path)
