@@ -209,3 +209,56 @@ def test_fraud_score_stream_equals_batch(spark, odd):
     got = spark.sql("SELECT * FROM fraud_stream").filter(F.col("card_id") != "SENTINEL")
     want = payments.fraud_score(table)
     assert _bag(got) == _bag(want.select(*got.columns))
+
+
+def test_json_records_keep_null_fields(spark):
+    from tidewater.streaming import json_records
+
+    df = spark.createDataFrame([("k1", None, 3)], "id string, note string, n int")
+    row = json_records(df, ["id"]).first()
+    assert row.key == '{"id":"k1"}'
+    assert row.value == '{"id":"k1","note":null,"n":3}'
+
+
+def test_fan_out_writes_one_batch_to_every_sink(spark, odd):
+    from tidewater.plans import retail
+    from tidewater.streaming import fan_out
+
+    work = tempfile.mkdtemp(prefix="tw-fan-")
+    table = read_table(spark, odd, "user_activity")
+    stream = _replay(spark, table, work, parts=2).withWatermark("broker_ts", "10 minutes")
+    # Recommendations on a stream: every event gets its category; the history needs the batch job.
+    rows = stream.select("msg_id", "user_id", "item_id")
+
+    def to_parquet(batch, batch_id):
+        batch.write.mode("append").parquet(os.path.join(work, "table"))
+
+    def to_json(batch, batch_id):
+        batch.write.mode("append").json(os.path.join(work, "topic"))
+
+    q = fan_out(rows, [to_parquet, to_json], os.path.join(work, "ckpt"), trigger={"availableNow": True})
+    q.awaitTermination()
+    a = spark.read.parquet(os.path.join(work, "table"))
+    b = spark.read.json(os.path.join(work, "topic"))
+    assert a.count() == b.count() == table.count()
+    assert retail.recommendations(table).count() == table.select("msg_id").distinct().count()
+
+
+def test_hourly_files_restart_without_duplicates(spark, odd):
+    from tidewater.plans import products
+    from tidewater.streaming import hourly_json_files
+
+    work = tempfile.mkdtemp(prefix="tw-files2-")
+    table = read_table(spark, odd, "product_messages")
+    src, out, ckpt = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _split_into_files(spark, table, src, parts=3)
+
+    def run():
+        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+        clean = products.product_cleansing(stream.withWatermark("broker_ts", "10 minutes"))
+        hourly_json_files(clean, out, ckpt, "processed_at", trigger={"availableNow": True}).awaitTermination()
+
+    run()
+    first = spark.read.json(out).count()
+    run()
+    assert spark.read.json(out).count() == first == products.product_cleansing(table).count()
