@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import Scan, asof_join, global_sessions, interval_join, keyed_scan, last_where, windowed_agg
 from tidewater.plans.common import as_of_or_latest, hours_between, with_scalar
+from tidewater.plans.products import _DECODED_PRODUCTS_SQL
 from tidewater.sources import decode_products, distinct_messages, is_delete_row, read_table
 
 ORDER = ["timestamp", "msg_id"]
@@ -361,6 +362,16 @@ def product_container_match_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_container_match(read_table(spark, folder, "product_messages"), read_table(spark, folder, "container_events"))
 
 
+PRODUCT_CONTAINER_MATCH_SQL = _DECODED_PRODUCTS_SQL + """
+SELECT p.msg_id AS product_msg_id, c.msg_id AS container_msg_id, p.productId, p.name, p.category, p.quantity,
+       p.status AS product_status, p.event_time AS product_time, c.containerId, c.location, c.sealNumber,
+       c.status AS container_status, c."timestamp" AS container_time
+FROM products p JOIN (SELECT DISTINCT * FROM container_events) c
+  ON p.containerId = c.containerId AND abs(epoch_us(c."timestamp") - epoch_us(p.event_time)) <= 300000000
+WHERE p.event_time IS NOT NULL
+"""
+
+
 # --------------------------------------------------------------------------- yard dwell (start -> later delivery)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import iso_instant, utc_date, utc_midnight, utc_text
 from tidewater.operators import Scan, keyed_scan, last_where, micros_of, windowed_agg
 from tidewater.plans.common import as_of_or_latest, micros_between, with_scalar
+from tidewater.plans.products import _DECODED_PRODUCTS_SQL
 from tidewater.session import cut_lineage
 from tidewater.sources import decode_products, distinct_messages, read_table
 
@@ -68,6 +69,24 @@ def truck_trip_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return truck_trip_stats(read_table(spark, folder, "truck_events"))
 
 
+# ISO-8601 instant text with seconds, optional fraction and a zone, parsed by DuckDB.
+_ISO_SQL = r"CASE WHEN regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$') THEN TRY_CAST({c} AS TIMESTAMPTZ) END"
+
+TRUCK_TRIP_STATS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM truck_events),
+t AS (SELECT *, {_ISO_SQL.format(c="departureTime")} AS dep, {_ISO_SQL.format(c="arrivalTime")} AS arr FROM d),
+s AS (SELECT *,
+             count(*) FILTER (WHERE dep IS NOT NULL AND arr IS NOT NULL)
+               OVER (PARTITION BY truckId ORDER BY "timestamp", msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n,
+             sum(CASE WHEN dep IS NOT NULL AND arr IS NOT NULL THEN epoch_us(arr) - epoch_us(dep) END)
+               OVER (PARTITION BY truckId ORDER BY "timestamp", msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS us
+      FROM t)
+SELECT msg_id, truckId, n AS tripCount, CASE WHEN n > 0 THEN round_even(us / n / 60000000.0, 1) ELSE 0.0 END AS avgTripDurationMinutes,
+       status AS lastEventStatus, "timestamp" AS eventTime
+FROM s
+"""
+
+
 def truck_timeline(trucks: DataFrame, expiry: str = "6 hours", bucket: str = "1 hour") -> DataFrame:
     """Per-container truck timeline with the state needed to pair departures and arrivals.
 
@@ -346,6 +365,14 @@ def warehouse_throughput_job(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_throughput(read_table(spark, folder, "product_messages"))
 
 
+WAREHOUSE_THROUGHPUT_SQL = _DECODED_PRODUCTS_SQL + """
+SELECT CASE WHEN coalesce(destination, '') = '' THEN 'UNK' ELSE destination END AS warehouse,
+       to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS window_start,
+       to_timestamp(floor(epoch_us(event_time) / 300000000) * 300 + 300) AS window_end, count(*) AS count, max(event_time) AS last_event_ts
+FROM products WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+
 # --------------------------------------------------------------------------- feeds
 
 
