@@ -166,6 +166,41 @@ def missing_arrival_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return missing_arrival_alerts(read_table(spark, folder, "truck_events"))
 
 
+_TRUCK_TIMELINE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM truck_events),
+t AS (SELECT *, CASE WHEN containerId = '' THEN 'UNK' ELSE containerId END AS k,
+             {_ISO_SQL.format(c="departureTime")} AS dep, {_ISO_SQL.format(c="arrivalTime")} AS arr FROM d),
+s AS (SELECT *,
+        max(CASE WHEN dep IS NOT NULL THEN struct_pack(t := "timestamp", m := msg_id, dep := dep) END)
+          OVER (PARTITION BY k ORDER BY "timestamp", msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ld,
+        max(CASE WHEN arr IS NOT NULL THEN struct_pack(t := "timestamp", m := msg_id) END)
+          OVER (PARTITION BY k ORDER BY "timestamp", msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS la,
+        min(CASE WHEN dep IS NOT NULL OR arr IS NOT NULL THEN struct_pack(t := "timestamp", m := msg_id) END)
+          OVER (PARTITION BY k ORDER BY "timestamp", msg_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nx,
+        max("timestamp") OVER (PARTITION BY k ORDER BY "timestamp", msg_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+      FROM t),
+p AS (SELECT *, coalesce(arr IS NOT NULL AND ld IS NOT NULL
+                         AND (la IS NULL OR struct_pack(t := ld.t, m := ld.m) > la)
+                         AND ((ld.t = "timestamp" AND ld.m = msg_id) OR "timestamp" <= ld.dep + INTERVAL 6 HOUR), false) AS pairs
+      FROM s)
+"""
+
+TRUCK_DWELL_SQL = _TRUCK_TIMELINE_SQL + """
+SELECT k AS containerId, ld.dep AS departure_time, arr AS arrival_time,
+       greatest(floor((epoch_us(arr) - epoch_us(ld.dep)) / 1000000), 0)::BIGINT AS dwell_seconds, msg_id AS arrival_msg_id
+FROM p WHERE pairs
+"""
+
+MISSING_ARRIVAL_ALERTS_SQL = _TRUCK_TIMELINE_SQL + """
+, m AS (SELECT max("timestamp") AS as_of FROM d)
+SELECT msg_id AS departure_msg_id, k AS containerId, dep AS departure_time, dep + INTERVAL 6 HOUR AS deadline
+FROM p, m
+WHERE dep IS NOT NULL AND NOT pairs
+  AND CASE WHEN nx IS NOT NULL THEN nx.t > dep + INTERVAL 6 HOUR
+           ELSE dep + INTERVAL 6 HOUR < m.as_of OR coalesce(later > dep + INTERVAL 6 HOUR, false) END
+"""
+
+
 # --------------------------------------------------------------------------- staff
 
 
@@ -324,6 +359,25 @@ def clearance_sla_job(spark: SparkSession, folder: str) -> DataFrame:
     return clearance_sla(read_table(spark, folder, "inspection_events"))
 
 
+CLEARANCE_SLA_SQL = """
+WITH d AS (SELECT DISTINCT msg_id, containerId, result, "timestamp" FROM inspection_events),
+r AS (SELECT *, coalesce(result = 'RELEASED', false) AS rel,
+             row_number() OVER (PARTITION BY containerId ORDER BY "timestamp", msg_id) AS rn FROM d),
+h AS (SELECT *, max(CASE WHEN NOT rel THEN rn END)
+                  OVER (PARTITION BY containerId ORDER BY "timestamp", msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS head FROM r),
+c AS (SELECT *, rel AND ((CASE WHEN head IS NULL THEN rn ELSE rn - head + 1 END) % 2 = 0) AS closes FROM h),
+y AS (SELECT *, coalesce(sum(closes::INT) OVER (PARTITION BY containerId ORDER BY "timestamp", msg_id
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cycle FROM c),
+g AS (SELECT containerId, cycle, min("timestamp") AS opened_at,
+             max("timestamp") FILTER (WHERE closes) AS released_at, max(msg_id) FILTER (WHERE closes) AS release_msg_id
+      FROM y GROUP BY containerId, cycle)
+SELECT containerId, opened_at, released_at,
+       round_even((epoch_us(released_at) - epoch_us(opened_at)) / 60000000.0, 1) AS minutes,
+       (epoch_us(released_at) - epoch_us(opened_at)) / 60000000.0 > 10 AS violation, release_msg_id
+FROM g WHERE release_msg_id IS NOT NULL
+"""
+
+
 def processing_sla_violations(inspections: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Inspections whose processing took more than ``threshold`` minutes (missing counts as 0), with alert text."""
     d = distinct_messages(inspections.filter(F.coalesce("processingMinutes", F.lit(0.0)) > F.lit(threshold)))
@@ -428,3 +482,22 @@ def operations_alert_feed(trucks: DataFrame, inspections: DataFrame, expiry: str
 
 def operations_alert_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     return operations_alert_feed(read_table(spark, folder, "truck_events"), read_table(spark, folder, "inspection_events"))
+
+
+OPERATIONS_KPI_FEED_SQL = f"""
+SELECT 'throughput' AS metric, warehouse AS subject, window_end AS at, count::DOUBLE AS value,
+       strftime(timezone('UTC', window_start), '%Y-%m-%dT%H:%M:%SZ') AS source_key FROM ({WAREHOUSE_THROUGHPUT_SQL})
+UNION ALL
+SELECT 'dwell_time', containerId, arrival_time, dwell_seconds::DOUBLE, arrival_msg_id::VARCHAR FROM ({TRUCK_DWELL_SQL})
+UNION ALL
+SELECT 'inspection_failure_rate', strftime(day, '%Y-%m-%d'), timezone('UTC', day::TIMESTAMP), rate::DOUBLE, '' FROM ({INSPECTION_FAILURE_RATE_SQL})
+UNION ALL
+SELECT 'shift_duration', staffId, shift_end, duration_seconds::DOUBLE, end_msg_id::VARCHAR FROM ({STAFF_SHIFT_DURATIONS_SQL})
+"""
+
+OPERATIONS_ALERT_FEED_SQL = f"""
+SELECT 'missing_arrival' AS alert, containerId, deadline AS at, departure_msg_id AS source_msg_id,
+       'No arrival seen within 6h of departure' AS details FROM ({MISSING_ARRIVAL_ALERTS_SQL})
+UNION ALL
+SELECT 'inspection_' || lower(result), containerId, "timestamp", msg_id, NULL FROM ({INSPECTION_ALERTS_SQL})
+"""
