@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import UNICODE_SPACE, strip_unicode
+from tidewater.functions.text import WHITESPACE_CHARS
 from tidewater.sources import read_table
 
 LINE_BREAK = r"\r\n|\r|\n"
@@ -21,6 +22,12 @@ def lines(docs: DataFrame, text: str = "text") -> DataFrame:
     return ln.select(strip_unicode("line").alias("line")).filter(F.col("line") != "")
 
 
+def _spaces(text_col: str, keep: str = "") -> Column:
+    """Every white-space character except those in ``keep`` turned into a plain space (no regex)."""
+    chars = "".join(c for c in WHITESPACE_CHARS if c not in keep)
+    return F.translate(F.col(text_col), chars, " " * len(chars))
+
+
 def sentence_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Occurrences of each distinct sentence; a sentence ends at '.', '!' or '?' followed by white space.
 
@@ -39,10 +46,11 @@ def sentence_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Occurrences of each distinct word (a maximal run of non-white-space characters, kept as written).
 
-    Line breaks are white space, so splitting the whole document at white-space
-    runs gives the words of all its lines in one pass.
+    Every white-space character (line breaks included) becomes a plain space,
+    the document is split at single spaces and the empty pieces between
+    repeated spaces are dropped: one pass per document, no regex.
     """
-    w = docs.select(F.explode(F.split(F.col(text), UNICODE_SPACE + "+")).alias("word")).filter(F.col("word") != "")
+    w = docs.select(F.explode(F.split(_spaces(text), " ")).alias("word")).filter(F.col("word") != "")
     return w.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
