@@ -262,3 +262,15 @@ def test_hourly_files_restart_without_duplicates(spark, odd):
     first = spark.read.json(out).count()
     run()
     assert spark.read.json(out).count() == first == products.product_cleansing(table).count()
+
+
+def test_flight_feed_streams_the_landed_table(spark, odd):
+    from tidewater.plans import flights
+    from tidewater.sources import read_stream_table
+
+    work = tempfile.mkdtemp(prefix="tw-flight-")
+    out = flights.flight_feed(read_stream_table(spark, odd, "flight_positions"), watermark="36500 days")
+    q = out.writeStream.format("memory").queryName("flight_feed_stream").option("checkpointLocation", os.path.join(work, "ckpt")).start()
+    q.processAllAvailable()
+    q.stop()
+    assert _bag(spark.sql("SELECT * FROM flight_feed_stream")) == _bag(flights.flight_feed(read_table(spark, odd, "flight_positions")))

@@ -23,14 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The same table as a file stream with its declared (file) schema, replayed from the start."""
+    """The same table as a file stream with its declared (file) schema, replayed from the start.
+
+    A table landed as a folder of files is watched as that folder; a table
+    landed as one file is read by watching its folder for that file name.
+    """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def distinct_messages(df: DataFrame, *co_keys: str) -> DataFrame:
