@@ -179,3 +179,21 @@ def test_hot_key_is_spread_over_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < n / 3 / 2
+
+
+def test_a_message_delivered_thousands_of_times_counts_once(spark):
+    import contextlib
+    import io
+
+    base = [(i, "c", f"K{i % 5}", "a", 10.0 * i, "NY", "x", at(i * 7)) for i in range(4000)]
+    copies = [base[17]] * 2000
+    df = payments_frame(spark, base + copies)
+    got = payments.fraud_score(df)
+    want = payments.fraud_score(payments_frame(spark, base))
+    assert sorted(got.collect()) == sorted(want.collect())
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain()
+    plan = buf.getvalue()
+    first_exchange = plan.rfind("Exchange")
+    assert "HashAggregate" in plan[first_exchange:] or "SortAggregate" in plan[first_exchange:]

@@ -39,10 +39,12 @@ def with_lookback(df: DataFrame, ts: str, horizon, bucket: str = "1 hour") -> Da
 
 
 def distinct_in_partitions(df: DataFrame, part: list[str]) -> DataFrame:
-    """Hash-partition on ``part`` and drop message copies inside each partition.
+    """Drop message copies per ``(*part, msg_id)``.
 
-    Copies of a message share every column, so they land in the same
-    partition; the following window over ``partitionBy(*part)`` then needs no
-    second shuffle.
+    Copies of a message share every column, so keying the de-duplication on
+    the later window's partition columns as well as ``msg_id`` changes
+    nothing in the result; partial aggregation collapses the copies inside
+    each map task before the shuffle, so a message delivered many times
+    costs one row per task.
     """
-    return df.repartition(*part).dropDuplicates([*part, "msg_id"])
+    return df.dropDuplicates([*part, "msg_id"])

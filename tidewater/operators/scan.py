@@ -76,15 +76,17 @@ def keyed_scan(
     (for example ``["timestamp", "msg_id"]``). ``keys`` may be empty for one
     global order. ``bucket`` bounds the rows one task sees for a hot key.
     ``distinct_on`` (for example ``["msg_id"]``) drops repeated deliveries of a
-    message inside the scan's own ``(key, bucket)`` partitioning: copies are
-    equal rows, so they share key and bucket, and no separate shuffle by
-    message id is needed.
+    message. Copies are equal rows, so they share key and bucket; the
+    de-duplication is a ``dropDuplicates`` on ``(key, bucket, msg_id)`` whose
+    partial aggregation collapses copies inside each map task before any
+    shuffle, so even a message delivered a huge number of times never lands
+    whole in one task.
     """
     width = micros_of(bucket)
     d = df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
     part = [*keys, BUCKET]
     if distinct_on:
-        d = d.repartition(*part).dropDuplicates([*part, *distinct_on])
+        d = d.dropDuplicates([*part, *distinct_on])
     w = Window.partitionBy(*part).orderBy(*order)
     for s in scans:
         if s.following:
