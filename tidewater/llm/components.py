@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import cut_lineage
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct()
     )
     while not _all_stars(edges):
-        edges = cut_lineage(_star(_star(edges, larger=True), larger=False))
+        edges = cut_lineage(_small_stars(_large_stars(edges)))
     centres = edges.select(F.col("component").alias("node"), "component").distinct()
     return edges.union(centres)
 
@@ -35,19 +35,25 @@ def _all_stars(edges: DataFrame) -> bool:
     return counts.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("in") == 1))).isEmpty()
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Links each node's larger (or smaller) neighbours to the smallest node around it."""
-    around = edges.select("node", F.col("component").alias("other"))
-    if larger:
-        around = around.union(edges.select("component", "node"))
-    # Checkpointed so that both sides of the join are plain exchanges, whose hot keys Spark splits.
-    smallest = cut_lineage(around.groupBy("node").agg(F.min(F.least("node", "other")).alias("smallest")))
-    joined = around.join(smallest, "node")
-    if larger:
-        moved = joined.where(F.col("other") > F.col("node")).select("other", "smallest")
-    else:
-        moved = joined.select("other", "smallest").union(joined.select("node", "smallest"))
-    return moved.toDF("node", "component").where(F.col("node") != F.col("component")).distinct()
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to the smallest node around it."""
+    around = edges.union(edges.select("component", "node")).toDF("node", "other")
+    # A centre can have any number of neighbours. Checkpointed, both sides of the join are plain exchanges, whose
+    # hot keys Spark splits.
+    smallest = cut_lineage(around.groupBy("node").agg(F.min(F.least("node", "other")).alias("component")))
+    return around.join(smallest, "node").where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), "component")
+
+
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours, which are few, to the smallest of them."""
+    smallest = F.min("component").over(Window.partitionBy("node"))
+    both = F.explode(F.array("node", "other"))
+    return (
+        edges.select("node", F.col("component").alias("other"), smallest.alias("component"))
+        .select(both.alias("node"), "component")
+        .where(F.col("node") != F.col("component"))
+        .distinct()
+    )
 
 
 def local_components(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

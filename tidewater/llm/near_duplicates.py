@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components, local_components
 from tidewater.llm.slices import text_slices
+from tidewater.llm.tiles import in_tiles, sides
 from tidewater.llm.words import BASE, mixed, ngram_sets
 from tidewater.session import cut_lineage
 
@@ -18,7 +19,6 @@ NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
 MOST_HASHES = 96
-TILE_ROWS = 2048
 FREQUENT = 64
 BLOCK_ROWS = 512
 BLOCK_COLUMNS = 2048
@@ -94,20 +94,17 @@ def shared_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> It
 def linked_rows(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
     """Links among the texts of one tile: how many each has, and a place that it is connected with.
 
-    A tile holds one or two parts of a group of candidates. With two, only links between them count.
+    Of a tile with two parts, only links between them count.
     """
     group = group.drop_duplicates(["doc_id", "text_hash"]).sort_values("part", kind="stable").reset_index(drop=True)
     sets = [s for part in text_slices(group["text"]) for s in ngram_sets(part, n)]
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    border = int((group["part"] == group["part"].iloc[0]).sum())
-    apart = border if border < len(group) else 0
-    if not apart and group["tile_from"].iloc[0] != group["tile_to"].iloc[0]:
-        border = 0
+    end, start = sides(group)
     a, b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-    for begin, shared in shared_counts(sets[:border], sets[apart:]) if border else ():
+    for begin, shared in shared_counts(sets[:end], sets[start:]) if start < len(sets) else ():
         own = sizes[begin : begin + len(shared), None]
-        i, j = np.nonzero(shared / (own + sizes[None, apart:] - shared) >= similarity)
-        i, j = i + begin, j + apart
+        i, j = np.nonzero(shared / (own + sizes[None, start:] - shared) >= similarity)
+        i, j = i + begin, j + start
         a.append(i[i < j])
         b.append(j[i < j])
     a, b = np.concatenate(a), np.concatenate(b)
@@ -167,15 +164,8 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similarity: float = SIMIL
     candidates = banded.join(shared, ["band", "hash"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
     groups = connected_components(candidates).withColumnRenamed("component", "group")
 
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
-    part = F.pmod("node.text_hash", F.col("parts")).cast("int")
-    members = (
-        groups.join(classes.select("node", "copies"), "node")
-        .join(sizes, "group")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"tile_from": F.least("part", "other"), "tile_to": F.greatest("part", "other")})
-    )
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
+    members = in_tiles(groups.join(classes.select("node", "copies"), "node"), sizes, F.col("node.text_hash"))
     links = cut_lineage(
         members.join(texts.select(node.alias("node"), "text"), "node")
         .select("node.*", "text", "group", "copies", "part", "tile_from", "tile_to")
