@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -30,18 +31,19 @@ def build_session(app: str = "tidewater", master: str | None = None, conf: dict
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder that driver and executors share, as ``spark.checkpoint.dir`` names it.
 
-    A cluster must set it to a shared filesystem. When it is unset (a local
-    session, a test), a fresh folder is created for this process and
-    registered, so ``DataFrame.checkpoint()`` works.
+    A local session without that setting gets a folder of its own. On a cluster the setting is required: a
+    folder of one machine would lose files that other machines need.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tidewater-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured
 
 
