@@ -151,7 +151,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
             context(F.col("place") + 2, F.lit(WORDS_AFTER)).alias("after"),
         )
         .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), 0)))
-        .withColumn("before", F.concat_ws(" ", "words_before", F.substring_index("word", F.col("candidate"), 1)))
+        .withColumn("before", F.concat_ws(" ", "words_before", F.left("word", F.position("candidate", "word") - 1)))
     )
     chance = vector_to_array("chances")[1]
     return model.transform(with_features(found)).select(
