@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 GRAM_SIZES = (3, 4, 5)
 HASHED_GRAMS = 1 << 15
+# Chance of being unwanted from which an address is blocked: losing a good site costs more than keeping a bad one.
+BLOCKED_FROM = 0.7
 
 # The rules of the crawl: verdict, then host and path.
 CRAWL_RULES = (
@@ -33,7 +35,10 @@ adult-videos.com adult-dating.net xxx-movies.org free-porn.com hot-sex-cams.net
 spam-mail.com spam-links.net link-farm.org link-farms.com seo-spam.info content-farm.net
 ads-server.com ads-network.net click-ads.org popup-ads.com ad-tracker.net tracking-pixel.com
 track-clicks.org user-tracking.info affiliate-track.com banner-ads.net cheap-replica-watches.com fast-payday-loans.net
-win-free-prizes.com free-gift-cards.org malware-download.net crack-serials.com
+win-free-prizes.com free-gift-cards.org malware-download.net crack-serials.com casino-royale.net live-casino.com
+slots-casino.com win-at-poker.org big-win.net free-slots.com bet-free.com best-bets.org cheap-pills-shop.info
+generic-pills.com cheap-viagra.org adult-chat.net adult-toys.com xxx-adult.org spam-sender.com spam-blog.net
+ads-click.com free-ads.net ad-farm.org track-ads.com web-track.net click-track.org cheap-loans.com cheap-handbags.net
 """
 WANTED = """
 daily-news.com city-library.org state-university.net history-museum.org cooking-recipes.com garden-notes.net
@@ -96,7 +101,7 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     hashing = HashingTF(inputCol="grams", outputCol="hashed", numFeatures=HASHED_GRAMS, binary=True)
     model = LogisticRegression(
         featuresCol="hashed", predictionCol="unwanted", probabilityCol="chances", rawPredictionCol="odds",
-        regParam=0.01, standardization=False, maxIter=50,
+        regParam=0.01, standardization=False, maxIter=50, threshold=BLOCKED_FROM,
     )
     return Pipeline(stages=[hashing, model]).fit(inputs)
 
