@@ -274,3 +274,92 @@ def test_flight_feed_streams_the_landed_table(spark, odd):
     q.processAllAvailable()
     q.stop()
     assert _bag(spark.sql("SELECT * FROM flight_feed_stream")) == _bag(flights.flight_feed(read_table(spark, odd, "flight_positions")))
+
+
+def _stream_of(spark, table, folder, files=1):
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(os.path.join(folder, "*"))
+
+
+def test_ship_ingest_keeps_messages_that_come_very_late(spark, odd):
+    work = tempfile.mkdtemp(prefix="tw-order-")
+    table = read_table(spark, odd, "ship_events")
+    ordered = table.withColumn("__part", F.ntile(4).over(Window.orderBy(F.desc("broker_ts"))))
+    for i in range(1, 5):
+        ordered.filter(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(f"{work}/in/part={i}")
+    query = ships.ship_event_ingest(_stream_of(spark, table, f"{work}/in")).writeStream.format("parquet")
+    query.option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start(f"{work}/out").awaitTermination()
+    assert _bag(spark.read.schema(table.schema).parquet(f"{work}/out")) == _bag(table.distinct())
+
+
+def test_upserted_ships_equal_the_current_state_after_a_restart(spark, odd):
+    from tidewater.sources.tables import is_delete_row
+    from tidewater.streaming import read_upserted, upsert_batches
+
+    work = tempfile.mkdtemp(prefix="tw-state-")
+    table = read_table(spark, odd, "ship_events")
+    order = ["broker_ts", "msg_id"]
+    # The second half lands first, so that older messages come in later batches.
+    halves = table.withColumn("__part", F.ntile(4).over(Window.orderBy(F.desc("msg_id"))))
+    for run in ((1, 2), (3, 4)):
+        for i in run:
+            halves.filter(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(f"{work}/in/part={i}")
+        stream = _stream_of(spark, table, f"{work}/in")
+        upsert_batches(stream, f"{work}/out", ["shipId"], f"{work}/ckpt", "append", {"availableNow": True}, order).awaitTermination()
+    found = read_upserted(spark, f"{work}/out", ["shipId"], order, deleted=is_delete_row(table))
+    wanted = ships.ship_current_state(table)
+    assert _bag(found.select(*wanted.columns)) == _bag(wanted)
+
+
+def test_account_alerts_on_a_stream_equal_the_table(spark, odd):
+    import datetime as dt
+
+    from tidewater.plans import payments
+    from tidewater.streaming import read_upserted, upsert_batches
+
+    work = tempfile.mkdtemp(prefix="tw-alerts-")
+    table = read_table(spark, odd, "payments")
+    _split_into_files(spark, table, f"{work}/in")
+    # A made-up payment far ahead closes all windows.
+    late = {"msg_id": -1, "timestamp": dt.datetime(2100, 1, 1), "broker_ts": dt.datetime(2100, 1, 1)}
+    spark.createDataFrame([tuple(late.get(name) for name in table.columns)], table.schema).write.parquet(f"{work}/in/part=999")
+    keys = ["account_id", "rule", "window_start"]
+    stream = _stream_of(spark, table, f"{work}/in").withWatermark("timestamp", "2 days")
+    alerts = payments.account_fraud_alerts(stream)
+    upsert_batches(alerts, f"{work}/out", keys, f"{work}/ckpt", "append", {"availableNow": True}).awaitTermination()
+    wanted = payments.account_fraud_alerts(table)
+    assert wanted.count() > 0
+    assert _bag(read_upserted(spark, f"{work}/out", keys).select(*wanted.columns)) == _bag(wanted)
+
+
+def test_product_windows_on_a_stream_drop_late_rows(spark):
+    import datetime as dt
+
+    from tidewater.plans import products
+    from tidewater.streaming import late_rows_dropped, read_upserted, upsert_batches
+
+    work = tempfile.mkdtemp(prefix="tw-windows-")
+    event = '{"category": "Food", "quantity": 2, "weightKg": 1.5, "timestamp": "2025-06-01T12:%s:00Z"}'
+    keys, dropped = ["category", "window_start"], 0
+    schema = "msg_id long, value string, broker_ts timestamp"
+    # Each file is a batch: after minute 05 has been seen, minute 01 is late; a restart lies between.
+    for i, minutes in enumerate((["01", "01"], ["05"], ["01", "05"])):
+        rows = [(10 * i + k, event % minute, dt.datetime(2025, 6, 1, 12, i)) for k, minute in enumerate(minutes)]
+        table = spark.createDataFrame(rows, schema)
+        table.coalesce(1).write.parquet(f"{work}/in/part={i}")
+        windows = products.product_window_upserts(_stream_of(spark, table, f"{work}/in"))
+        query = upsert_batches(windows, f"{work}/out", keys, f"{work}/ckpt", trigger={"availableNow": True})
+        query.awaitTermination()
+        dropped += late_rows_dropped(query)
+    found = read_upserted(spark, f"{work}/out", keys).orderBy("window_start").collect()
+    assert [(row["total_products"], row["total_quantity"], row["total_weight"]) for row in found] == [(2, 4, 3.0), (2, 4, 3.0)]
+    assert dropped == 1
+
+
+def test_message_ids_differ_between_topics_and_grow_with_the_offset(spark):
+    from tidewater.streaming.sources import message_id
+
+    places = [(topic, partition, offset) for topic in ("mallFloor1", "mallFloor2") for partition in (0, 7) for offset in (0, 1, 2**35)]
+    rows = spark.createDataFrame(places, "topic string, partition int, offset long")
+    found = [row[0] for row in rows.select(message_id(F.col("topic"), F.col("partition"), F.col("offset"))).collect()]
+    assert len(set(found)) == len(found) and min(found) >= 0
+    assert all(found[i] < found[i + 1] < found[i + 2] for i in range(0, len(found), 3))

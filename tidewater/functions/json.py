@@ -1,7 +1,7 @@
 """Strictly typed field access on parsed JSON (VARIANT) values.
 
-``try_parse_json`` accepts exactly RFC 8259 text (NaN and truncated text are
-rejected). A field is returned only when its JSON type matches: text fields
+``json_value`` accepts exactly RFC 8259 text: NaN, truncated text and text after
+the value are rejected. A field is returned only when its JSON type matches: text fields
 must be JSON strings, integer fields JSON integers, number fields JSON
 numbers; anything else, a missing field or JSON null gives SQL NULL.
 """
@@ -12,19 +12,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+END_MARK = "tidewater: end of the value"
 
 
 def _path(field: str) -> str:
     return "$." + field
 
 
+def json_value(text) -> Column:
+    """Parse text to a VARIANT when all of it is one valid JSON value, else NULL.
+
+    ``try_parse_json`` alone stops at the end of the first value and ignores what follows. So the text is parsed
+    as the first of two elements of an array, and the second must still be there.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == END_MARK
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+
 def json_object(text) -> Column:
     """Parse text to a VARIANT when it is a valid JSON object, else NULL.
 
     A valid JSON text is an object exactly when its first non-blank character is ``{``.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(t))
+    return F.when(t.rlike(r"^[ \t\n\r]*\{"), json_value(t))
 
 
 def _kind(v: Column, field: str) -> Column:
@@ -48,6 +61,7 @@ def json_field_double(v: Column, field: str) -> Column:
     return F.when(is_number, F.try_variant_get(v, _path(field), "double"))
 
 
-def json_field_text(v: Column, field: str) -> Column:
-    """The field's JSON text (strings quoted), NULL when missing."""
-    return F.to_json(F.variant_get(v, _path(field), "variant"))
+def json_number_text(text: Column, field: str) -> Column:
+    """The digits of a number field as they stand in a flat JSON object's text, NULL when it is no number."""
+    found = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    return F.try_element_at(found, F.lit(-1))

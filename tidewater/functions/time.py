@@ -21,11 +21,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def epoch_micros(ts) -> Column:
-    """Microseconds since the epoch of a timestamp."""
-    return F.unix_micros(_c(ts))
-
-
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS["day"])).cast("int"))
@@ -56,11 +51,6 @@ def whole_units_between(unit: str, start, end) -> Column:
     return F.when(diff >= 0, F.floor(diff / size)).otherwise(-F.floor(-diff / size)).cast("bigint")
 
 
-def window_bounds(ts, size: str, slide: str | None = None) -> Column:
-    """Epoch-aligned [start, end) window struct on ``ts``; sliding when ``slide`` is given."""
-    return F.window(_c(ts), size, slide) if slide else F.window(_c(ts), size)
-
-
 def utc_text(ts, fmt: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
     """Format an instant as UTC wall-clock text, whatever the session time zone."""
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))

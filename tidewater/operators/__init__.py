@@ -4,7 +4,7 @@ from tidewater.operators.durations import micros_of
 from tidewater.operators.scan import Scan, keyed_scan, last_where
 from tidewater.operators.lookback import distinct_in_partitions, with_lookback
 from tidewater.operators.windows import windowed_agg, global_sessions
-from tidewater.operators.joins import asof_join, interval_join, lookup, fits_broadcast
+from tidewater.operators.joins import asof_join, interval_join
 from tidewater.operators.recent import keyed_last_n
 from tidewater.operators.quality import route
 
@@ -19,8 +19,6 @@ __all__ = [
     "global_sessions",
     "asof_join",
     "interval_join",
-    "lookup",
-    "fits_broadcast",
     "keyed_last_n",
     "route",
 ]

@@ -1,4 +1,4 @@
-"""Joins: checked-size dimension lookups, time-band joins and as-of joins."""
+"""Joins: time-band joins and as-of joins."""
 
 from __future__ import annotations
 
@@ -8,22 +8,6 @@ from pyspark.sql import functions as F
 from tidewater.operators.durations import micros_of
 from tidewater.operators.scan import Scan, keyed_scan
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows to decide."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(facts: DataFrame, dim: DataFrame, on: list[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left join to a dimension. The dimension is broadcast only when its row count is
-    checked to be under ``max_broadcast_rows``; otherwise both sides are shuffled
-    and AQE may still choose a broadcast from runtime sizes."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return facts.join(side, on, "left")
-
-
 def interval_join(
     left: DataFrame,
     right: DataFrame,

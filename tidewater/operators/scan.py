@@ -13,8 +13,9 @@ scan here splits each key into time buckets:
    partitioned on that key, so only the small offsets table moves.
 
 The per-bucket totals are a second, column-pruned pass over the input with
-map-side partial aggregation (one row per key and bucket per task), so it
-shuffles almost nothing.
+map-side partial aggregation: one row per key and bucket per task is shuffled.
+Copies of a message do not change a ``max`` or ``min``, so only scans with a
+``sum`` remove them in that pass too.
 
 This works for any associative aggregate; ``sum``, ``max`` and ``min`` are
 offered. "Last value of x among flagged rows" is a ``max`` of
@@ -85,6 +86,7 @@ def keyed_scan(
     width = micros_of(bucket)
     d = df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
     part = [*keys, BUCKET]
+    delivered = d
     if distinct_on:
         d = d.dropDuplicates([*part, *distinct_on])
     w = Window.partitionBy(*part).orderBy(*order)
@@ -95,7 +97,8 @@ def keyed_scan(
             frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         d = d.withColumn(f"__l_{s.name}", _AGG[s.func](s.expr).over(frame))
 
-    totals = d.groupBy(*part).agg(*[_AGG[s.func](s.expr).alias(f"__t_{s.name}") for s in scans])
+    counted = d if any(s.func == "sum" for s in scans) else delivered
+    totals = counted.groupBy(*part).agg(*[_AGG[s.func](s.expr).alias(f"__t_{s.name}") for s in scans])
     wb = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
     offsets = totals.select(
         *[F.col(k).alias(f"__o_{k}") for k in part],

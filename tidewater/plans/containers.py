@@ -412,7 +412,7 @@ def _yard_pairs(events: DataFrame, start_type: str, late_after: str | None, buck
         ["__t", "__kind"],
         [
             Scan("__n", "sum", F.when(is_d, F.lit(1)).cast("bigint"), following=True, inclusive=False),
-            Scan("__sum_us", "sum", F.when(is_d, F.unix_micros("__t")), following=True, inclusive=False),
+            Scan("__sum_us", "sum", F.when(is_d, F.unix_micros("__t").cast("decimal(38,0)")), following=True, inclusive=False),
         ],
         bucket=bucket,
         distinct_on=["__role", "msg_id"],
@@ -428,14 +428,15 @@ def yard_dwell(events: DataFrame, start_type: str = "UNLOAD", label: str = "yard
     """Mean seconds from a start row to every later DELIVERED row of the container,
     per start yard and tumbling window of the start time."""
     pairs = _yard_windows(_yard_pairs(events, start_type, None, bucket), size)
-    secs_us = F.col("__sum_us") - F.col("__n") * F.unix_micros("__start")
+    # Sums of epoch microseconds outgrow 64 bits after some thousand deliveries.
+    secs_us = F.col("__sum_us") - F.col("__n").cast("decimal(18,0)") * F.unix_micros("__start").cast("decimal(19,0)")
     g = pairs.groupBy("yard", "__w").agg(F.sum("__n").alias("__pairs"), F.sum(secs_us).alias("__us"))
     return g.filter(F.col("__pairs") > 0).select(
         F.lit(label).alias("label"),
         "yard",
         F.col("__w.start").alias("window_start"),
         F.col("__w.end").alias("window_end"),
-        (F.col("__us") / F.col("__pairs") / F.lit(1_000_000.0)).alias("metric_value"),
+        (F.col("__us").cast("double") / F.col("__pairs") / F.lit(1_000_000.0)).alias("metric_value"),
     )
 
 

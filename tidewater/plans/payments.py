@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import haversine_km
-from tidewater.operators import distinct_in_partitions, lookup, micros_of, windowed_agg, with_lookback
+from tidewater.operators import distinct_in_partitions, micros_of, windowed_agg, with_lookback
 from tidewater.operators.lookback import BUCKET, HOME
 from tidewater.sources import distinct_messages, read_table
 
@@ -287,7 +287,9 @@ FROM (SELECT DISTINCT * FROM payments WHERE amount > 5000) GROUP BY ALL HAVING c
 def multi_city_activity(payments: DataFrame, size: str = "4 minutes") -> DataFrame:
     """Accounts paying in more than one distinct city within a tumbling window."""
     d = distinct_messages(payments)
-    g = windowed_agg(d, "timestamp", size, ["account_id"], [F.count_distinct("city").alias("cnt")])
+    # Streams have no distinct count; an account's cities within one window are a small set.
+    cities = F.size(F.collect_set("city")).cast("bigint") if d.isStreaming else F.count_distinct("city")
+    g = windowed_agg(d, "timestamp", size, ["account_id"], [cities.alias("cnt")])
     return g.filter(F.col("cnt") > 1).select("account_id", "window_start", "cnt")
 
 
@@ -304,7 +306,9 @@ FROM (SELECT DISTINCT * FROM payments) GROUP BY ALL HAVING count(DISTINCT city)
 def account_fraud_alerts(payments: DataFrame) -> DataFrame:
     """Bursts and multi-city activity as one alert feed keyed by (account_id, rule, window_start).
 
-    Publish with ``tidewater.streaming.sinks.upsert_records(df, ["account_id", "rule", "window_start"])``.
+    On a stream with a watermark, run it in append mode: each window's alert comes once, when it has closed.
+    Write it with ``tidewater.streaming.upsert_batches`` or, to a compacted topic, with ``write_topic``, with
+    the three columns as keys.
     """
     b = high_value_bursts(payments).withColumn("rule", F.lit("HIGH_VALUE_BURST"))
     m = multi_city_activity(payments).withColumn("rule", F.lit("MULTI_CITY"))
@@ -324,13 +328,13 @@ UNION ALL SELECT account_id, 'MULTI_CITY', window_start, cnt FROM ({MULTI_CITY_A
 # --------------------------------------------------------------------------- risk profiles
 
 
-def card_risk_enrichment(payments: DataFrame, card_risk: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def card_risk_enrichment(payments: DataFrame, card_risk: DataFrame) -> DataFrame:
     """Each distinct payment with its card's risk profile, 'unknown' when there is none.
 
-    The profile table is broadcast only after a bounded row-count check.
+    A plain join: Spark broadcasts the profiles when their size in bytes allows it.
     """
     d = distinct_messages(payments).select("msg_id", "transaction_id", "card_id", "amount", "merchant_id", "timestamp")
-    j = lookup(d, card_risk.select("card_id", "risk"), ["card_id"], max_broadcast_rows)
+    j = d.join(card_risk.select("card_id", "risk"), "card_id", "left")
     return j.select("msg_id", "transaction_id", "card_id", "amount", "merchant_id", "timestamp", F.coalesce("risk", F.lit("unknown")).alias("risk"))
 
 

@@ -99,16 +99,15 @@ FROM l WHERE NOT l.del
 """
 
 
-def ship_event_ingest(ships: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+def ship_event_ingest(ships: DataFrame) -> DataFrame:
     """Every distinct message unchanged, delete rows included.
 
-    On a stream the copies (equal rows, same broker_ts) are removed with a
-    bounded-state ``dropDuplicatesWithinWatermark`` on broker_ts; appended to a
-    file sink with a checkpoint, a restart neither loses nor repeats a message.
+    Works the same on a stream, whatever the order in which messages come: the
+    ids seen so far are kept as state, without a watermark that would drop late
+    ones. Appended to a file sink with a checkpoint, a restart neither loses nor
+    repeats a message.
     """
-    if ships.isStreaming:
-        return ships.withWatermark("broker_ts", watermark).dropDuplicatesWithinWatermark(["msg_id"])
-    return distinct_messages(ships)
+    return ships.dropDuplicates(["msg_id"])
 
 
 def ship_event_ingest_job(spark: SparkSession, folder: str) -> DataFrame:

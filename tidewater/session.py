@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # An object that repeats a key is valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keyed stream state (deadlines, buffers) lives in RocksDB: it spills to local disk and
     # supports the several state variables per key that stateful processors use.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

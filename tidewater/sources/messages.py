@@ -28,7 +28,11 @@ def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     The parse sits in a one-element ``explode``. Filters on fields derived from
     it cannot be pushed below that node, so the optimizer never copies the
     parse into each predicate and every message is parsed exactly once.
+
+    An object that repeats a key is valid JSON, and its last value counts. Spark accepts that only with a session
+    setting, which is turned on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn(out, F.explode(F.array(json_object(F.col(text)))))
 
 

@@ -7,6 +7,7 @@ from tidewater.streaming.sinks import (
     fan_out,
     hourly_json_files,
     json_records,
+    late_rows_dropped,
     read_upserted,
     start,
     upsert_batches,
@@ -23,6 +24,7 @@ __all__ = [
     "fan_out",
     "hourly_json_files",
     "json_records",
+    "late_rows_dropped",
     "read_upserted",
     "start",
     "upsert_batches",

@@ -57,8 +57,8 @@ class DeadlineProcessor(StatefulProcessor):
         for pdf in rows:
             for ts, mid, kind in zip(pdf["ts_us"], pdf["msg_id"], pdf["kind"]):
                 new.append((int(ts), int(mid), kind))
-                self.handle.registerTimer(_ms_after(int(ts)))
         if new:
+            self.handle.registerTimer(_ms_after(min(new)[0]))
             self.buffer.appendList(new)
         return iter([])
 
@@ -88,6 +88,7 @@ class DeadlineProcessor(StatefulProcessor):
         self.buffer.clear()
         if keep:
             self.buffer.put(keep)
+            self.handle.registerTimer(_ms_after(keep[0][0]))
         if not alerts:
             return iter([])
         out = pd.DataFrame(alerts, columns=["load_msg_id", "containerId", "start_us", "deadline_us"])

@@ -82,8 +82,8 @@ class FraudScoreProcessor(StatefulProcessor):
         for pdf in rows:
             for r in pdf.itertuples(index=False):
                 new.append((int(r.ts_us), int(r.msg_id), _none(r.transaction_id), _none(r.amount), _none(r.location)))
-                self.handle.registerTimer(int(r.ts_us) // 1000 + 1)
         if new:
+            self.handle.registerTimer(min(row[0] for row in new) // 1000 + 1)
             self.buffer.appendList(new)
         return iter([])
 
@@ -126,6 +126,7 @@ class FraudScoreProcessor(StatefulProcessor):
         self.buffer.clear()
         if keep:
             self.buffer.put(keep)
+            self.handle.registerTimer(keep[0][0] // 1000 + 1)
         if not out:
             return iter([])
         pdf = pd.DataFrame(out, columns=["msg_id", "transaction_id", "card_id", "amount", "location", "ts_us", "tx_count", "score", "status", "severity"])

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,30 +56,47 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, key_co
     )
 
 
+def newest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key's row with the greatest ``order`` columns; a null key is a key like any other."""
+    newest = F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("__newest")
+    return rows.groupBy(*keys).agg(newest).select("__newest.*")
+
+
 def upsert_batches(df: DataFrame, path: str, keys: list[str], checkpoint: str, output_mode: str = "update",
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Keep the latest row per key in a Parquet upsert log at ``path``.
+                   trigger: dict | None = None, order: list[str] | None = None) -> StreamingQuery:
+    """Keep the newest row per key in a Parquet upsert log at ``path``.
+
+    ``order`` names the columns that tell which of a key's rows is newest, for example
+    ``["broker_ts", "msg_id"]``. Leave it out for an aggregation in update mode, which gives one
+    row a key and batch; then the latest batch counts.
 
     Each micro-batch lands in ``path/batch=<id>``; a replayed batch overwrites
     its own folder, so a restart does not duplicate. ``read_upserted`` resolves
-    the latest row per key.
+    the newest row per key.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # In update mode a micro-batch holds one row per key already.
-        batch.dropDuplicates(keys).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        rows = newest_rows(batch, keys, order) if order else batch.dropDuplicates(keys)
+        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
     return df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"processingTime": "10 seconds"})
     ).foreachBatch(write).start()
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current state of an upsert log: for each key, its row from the newest batch."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("__r"))
-    return latest.select("__r.*")
+def read_upserted(spark: SparkSession, path: str, keys: list[str], order: list[str] | None = None,
+                  deleted: Column | None = None) -> DataFrame:
+    """The current state of an upsert log: for each key its newest row, by ``order`` and then by batch.
+
+    Keys whose newest row meets ``deleted`` are gone.
+    """
+    state = newest_rows(spark.read.parquet(path), keys, [*(order or []), "batch"]).drop("batch")
+    return state if deleted is None else state.filter(~deleted)
+
+
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows that a query's windows refused as too late, over the batches it still remembers."""
+    return sum(int(state["numRowsDroppedByWatermark"]) for batch in query.recentProgress for state in batch["stateOperators"])
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None) -> StreamingQuery:
@@ -94,16 +112,17 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], checkpoint
                 output_mode: str = "update") -> StreamingQuery:
     """Upsert every micro-batch into a relational table by primary key.
 
-    The batch goes to a staging table, then one ``MERGE`` statement moves it
-    into the target inside the database, so each batch is applied atomically.
+    The batch goes to a staging table of this query, then one ``MERGE`` statement
+    moves it into the target inside the database, so each batch is applied
+    atomically. Null keys match each other.
     """
     props = properties or {}
+    staging = f"{table}_staging_{crc32(checkpoint.encode()):08x}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{table}_staging"
         batch.write.mode("overwrite").jdbc(url, staging, properties=props)
         cols = batch.columns
-        on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+        on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
         sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
         ins = ", ".join(cols)
         vals = ", ".join(f"s.{c}" for c in cols)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.functions import json_value
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest", options: dict | None = None) -> DataFrame:
     """A topic as a stream of ``(key, value, topic, broker_ts, msg_id)`` strings, from the earliest or latest offset.
 
-    ``msg_id`` is built from partition and offset, so it is unique per message
-    and equal for a redelivered one. Needs the Spark Kafka connector on the classpath.
+    ``msg_id`` is built from topic, partition and offset, so it is unique per message
+    and equal for a redelivered one, and grows with the offset. Needs the Spark Kafka connector on the classpath.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
     return _shape(reader, starting, options)
@@ -34,10 +36,15 @@ def _shape(reader, starting: str, options: dict | None) -> DataFrame:
         F.col("value").cast("string").alias("value"),
         "topic",
         F.col("timestamp").alias("broker_ts"),
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("msg_id"),
     )
 
 
+def message_id(topic: Column, partition: Column, offset: Column) -> Column:
+    """One 63-bit id from 15 bits of the topic's hash, 12 bits of partition and 36 bits of offset."""
+    return F.pmod(F.xxhash64(topic), F.lit(1 << 15)) * F.lit(1 << 48) + partition.cast("bigint") * F.lit(1 << 36) + offset
+
+
 def decode_events(raw: DataFrame, schema: StructType, strict: bool = False, corrupt_column: str = "_corrupt") -> DataFrame:
     """JSON ``value`` to typed columns with a declared schema; missing fields are null.
 
@@ -46,7 +53,7 @@ def decode_events(raw: DataFrame, schema: StructType, strict: bool = False, corr
     the first bad record instead.
     """
     mode = "FAILFAST" if strict else "PERMISSIVE"
-    valid = F.try_parse_json("value").isNotNull()
+    valid = json_value("value").isNotNull()
     parsed = F.from_json("value", schema, {"mode": mode})
     out = raw.withColumn("__p", parsed).select("*", "__p.*").drop("__p")
     return out.withColumn(corrupt_column, F.when(~valid, F.col("value")))
