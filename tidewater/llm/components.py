@@ -41,7 +41,8 @@ def _large_stars(edges: DataFrame) -> DataFrame:
     # A centre can have any number of neighbours. Checkpointed, both sides of the join are plain exchanges, whose
     # hot keys Spark splits.
     smallest = cut_lineage(around.groupBy("node").agg(F.min(F.least("node", "other")).alias("component")))
-    return around.join(smallest, "node").where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), "component")
+    larger = around.join(smallest, "node").where(F.col("other") > F.col("node"))
+    return larger.select(F.col("other").alias("node"), "component").distinct()
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
