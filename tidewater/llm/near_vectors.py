@@ -16,7 +16,7 @@ from tidewater.session import cut_lineage
 
 SIMILARITY = 0.9
 TREES = 8
-LEAF_ROWS = 1024
+LEAF_ROWS = 512
 SAMPLE_ROWS = 20_000
 SAMPLE_PER_LEAF = 16
 BLOCK_ROWS = 1024
