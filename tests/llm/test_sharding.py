@@ -35,9 +35,9 @@ def test_best_fit_is_best_fit():
 
 
 def test_least_capacity():
-    sizes = [7, 6, 5, 4, 4, 3, 3]
+    sizes = [7, 6, 5, 4, 4, 3, 3]  # 7 fits with none of the others into 8, so 9 is the least.
     shards = best_fit_into(sizes, 4)
-    assert max(sum(s for s, k in zip(sizes, shards) if k == shard) for shard in range(4)) == 8
+    assert max(sum(s for s, k in zip(sizes, shards) if k == shard) for shard in range(4)) == 9
 
 
 def test_shards_of_odd_texts(documents, odd_texts):

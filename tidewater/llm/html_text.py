@@ -17,7 +17,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|</?[a-z!?][^>]*+>",
+    r"|</?[a-z!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -143,10 +143,13 @@ def container_scores(page: Page) -> dict[int, float]:
 
 
 def best_path(page: Page) -> tuple[str, float]:
-    """Path and score of the page's best container, the innermost of equals; ("", 0) if there is no text."""
+    """Path of the page's best container, the innermost of equals, and its score as a share of the page's scores.
+
+    ("", 0) if there is no text.
+    """
     scores = container_scores(page)
     best = max(scores, key=lambda place: (scores[place], page.elements[place].depth, -place), default=0)
-    return (page.elements[best].path, scores[best]) if scores.get(best) else ("", 0.0)
+    return (page.elements[best].path, scores[best] / sum(scores.values())) if scores.get(best) else ("", 0.0)
 
 
 def main_text(page: Page, path: str) -> str:
@@ -176,8 +179,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html) with its main text.
 
     First every page votes for the path (tags and classes, digits made equal) of the container that holds most of
-    its running text. Each host's winner, by the sum of the votes' scores, is then read from all its pages; a page
-    without such a container uses its own best. Menus, headers, footers, sidebars, notices, adverts, forms,
+    its running text. A vote counts more the more clearly that container leads, and no more for a longer page. Each
+    host's winner is then read from all its pages; a page without such a container uses its own best. Menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments are left out wherever they are.
 
     White space in a block becomes one space, blocks are lines. Null and empty pages have an empty text; pages
