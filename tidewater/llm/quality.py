@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.lookups import with_lookup
 from tidewater.session import cut_lineage
 
 TRAINING_ROWS = 20_000
@@ -85,7 +86,7 @@ def site_quality(judged: DataFrame) -> tuple[DataFrame, float]:
     both = paths.join(hosts.withColumn("host_share", host_share), "host")
     weight = prior_weight(both, F.col("good"), F.col("rows"), F.col("host_share"))
     share = (F.col("good") + weight * F.col("host_share")) / (F.col("rows") + weight)
-    return cut_lineage(both.select("host", "path", "host_share", share.alias("path_share"))), overall
+    return both.select("host", "path", "host_share", share.alias("path_share")), overall
 
 
 def prior_weight(groups: DataFrame, good: Column, rows: Column, parent: Column) -> float:
@@ -105,7 +106,7 @@ def judge_sites(rows: DataFrame, sites: DataFrame, overall: float) -> DataFrame:
     odds = lambda share: F.log(share / (1 - share))
     total = odds(F.col("evidence")) + odds(F.col("path_share")) - math.log(overall / (1 - overall))
     quality = 1 / (1 + F.exp(-total))
-    return rows.join(sites, ["host", "path"]).withColumn("quality", quality).withColumn("accepted", quality >= ACCEPTED_FROM)
+    return with_lookup(rows, sites, ["host", "path"]).withColumn("quality", quality).withColumn("accepted", quality >= ACCEPTED_FROM)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
