@@ -363,3 +363,26 @@ def test_message_ids_differ_between_topics_and_grow_with_the_offset(spark):
     found = [row[0] for row in rows.select(message_id(F.col("topic"), F.col("partition"), F.col("offset"))).collect()]
     assert len(set(found)) == len(found) and min(found) >= 0
     assert all(found[i] < found[i + 1] < found[i + 2] for i in range(0, len(found), 3))
+
+
+def test_missing_arrivals_on_a_stream_equal_the_table(spark, odd):
+    import datetime as dt
+
+    from tidewater.plans import operations
+    from tidewater.streaming.deadlines import missing_arrivals_stream
+
+    work = tempfile.mkdtemp(prefix="tw-arrivals-")
+    table = read_table(spark, odd, "truck_events").filter("timestamp is not null and containerId is not null")
+    _split_into_files(spark, table, f"{work}/in", parts=3)
+    # A made-up event far ahead moves event time past every deadline.
+    far = {"msg_id": 0, "containerId": "SENTINEL", "arrivalTime": "2100-01-01T00:00:00Z"}
+    far |= {"timestamp": dt.datetime(2100, 1, 1), "broker_ts": dt.datetime(2100, 1, 1)}
+    spark.createDataFrame([tuple(far.get(name) for name in table.columns)], table.schema).write.parquet(f"{work}/in/part=999")
+    late = table.agg(F.max(F.unix_seconds("broker_ts") - F.unix_seconds("timestamp"))).first()[0] + 120
+    query = missing_arrivals_stream(_stream_of(spark, table, f"{work}/in"), f"{late} seconds").writeStream.format("memory")
+    query.queryName("missing_arrivals").option("checkpointLocation", f"{work}/ckpt").start().processAllAvailable()
+    spark.streams.active[0].stop()
+    as_of = table.agg(F.max("timestamp")).first()[0]
+    wanted = operations.missing_arrival_alerts(table)
+    assert wanted.count() > 0
+    assert _bag(spark.table("missing_arrivals").filter(F.col("deadline") < F.lit(as_of))) == _bag(wanted)

@@ -8,6 +8,7 @@ from tidewater.streaming.sinks import (
     hourly_json_files,
     json_records,
     late_rows_dropped,
+    publish,
     read_upserted,
     start,
     upsert_batches,
@@ -25,6 +26,7 @@ __all__ = [
     "hourly_json_files",
     "json_records",
     "late_rows_dropped",
+    "publish",
     "read_upserted",
     "start",
     "upsert_batches",

@@ -1,6 +1,6 @@
 """Streaming sinks.
 
-* ``json_records`` / ``write_topic``: rows as JSON messages (nulls kept), keyed for compaction.
+* ``json_records`` / ``publish`` / ``write_topic``: rows as JSON messages (nulls kept), keyed for compaction.
 * ``upsert_batches`` / ``read_upserted``: an upsert table as an append-only log of
   micro-batches; each batch is written to its own folder (replaying a batch
   after a restart overwrites that folder), and readers keep the newest row per key.
@@ -47,9 +47,15 @@ def write_console(df: DataFrame, checkpoint: str, output_mode: str = "append") -
     return start(df, checkpoint, fmt="console", output_mode=output_mode, options={"truncate": "false"})
 
 
+def publish(df: DataFrame, servers: str, topic: str, key_cols: list[str] | None = None) -> None:
+    """Publish the rows of a table, or of one micro-batch, as JSON messages."""
+    writer = json_records(df, key_cols).write.format("kafka")
+    writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
 def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, key_cols: list[str] | None = None,
                 output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
-    """Publish rows as JSON messages; with ``key_cols`` and update mode a compacted topic keeps the last value per key."""
+    """Publish a stream's rows as JSON messages; with ``key_cols`` and update mode a compacted topic keeps the last value per key."""
     return start(
         json_records(df, key_cols), checkpoint, fmt="kafka", output_mode=output_mode, trigger=trigger,
         options={"kafka.bootstrap.servers": servers, "topic": topic},
