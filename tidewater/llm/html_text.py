@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.lookups import with_lookup
+
 # A comment, an element whose content is not text of the page, a tag, or a declaration.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -215,7 +217,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("score", "path"))["path"].alias("path"))
     )
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return with_lookup(hosted, winners, ["host"]).select("page_id", "url", "html", "path").mapInArrow(
         extracted, f"page_id {id_type}, url string, text string"
     )
 
