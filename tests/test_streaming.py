@@ -386,3 +386,50 @@ def test_missing_arrivals_on_a_stream_equal_the_table(spark, odd):
     wanted = operations.missing_arrival_alerts(table)
     assert wanted.count() > 0
     assert _bag(spark.table("missing_arrivals").filter(F.col("deadline") < F.lit(as_of))) == _bag(wanted)
+
+
+def _replayed(spark, work, late, build, **tables):
+    """The rows of a stream built from replayed tables, once made-up rows far ahead have closed everything."""
+    import datetime as dt
+
+    streams, far = [], {"msg_id": 0, "timestamp": dt.datetime(2100, 1, 1), "broker_ts": dt.datetime(2100, 1, 1)}
+    for name, table in tables.items():
+        _split_into_files(spark, table, f"{work}/{name}", parts=3)
+        spark.createDataFrame([tuple(far.get(c) for c in table.columns)], table.schema).write.parquet(f"{work}/{name}/part=999")
+        streams.append(_stream_of(spark, table, f"{work}/{name}"))
+    query = build(*streams, late).writeStream.format("memory").queryName("replayed").option("checkpointLocation", f"{work}/ckpt").start()
+    query.processAllAvailable()
+    query.stop()
+    return spark.table("replayed")
+
+
+def test_ordered_jobs_on_streams_equal_the_tables(spark, odd):
+    from tidewater.plans import operations, retail
+    from tidewater.streaming.ordered import container_ship_enrichment_stream, recommendations_stream, truck_trip_stats_stream
+
+    dated = lambda name: read_table(spark, odd, name).filter("timestamp is not null")
+    trucks, activity, boxes, vessels = map(dated, ("truck_events", "user_activity", "container_events", "ship_events"))
+    cases = [
+        (truck_trip_stats_stream, operations.truck_trip_stats, {"a": trucks}),
+        (recommendations_stream, retail.recommendations, {"a": activity}),
+        (container_ship_enrichment_stream, containers.container_ship_enrichment, {"a": boxes, "b": vessels}),
+    ]
+    for build, job, tables in cases:
+        wanted = job(*tables.values())
+        work = tempfile.mkdtemp(prefix="tw-ordered-")
+        found = _replayed(spark, work, "30 days", build, **tables).select(*wanted.columns)
+        assert _bag(found) == _bag(wanted), build.__name__
+
+
+def test_delayed_ships_are_replaced_as_the_mean_moves(spark, odd):
+    from tidewater.streaming import read_output, replace_output
+
+    work = tempfile.mkdtemp(prefix="tw-replace-")
+    table = read_table(spark, odd, "ship_events")
+    seen = None
+    for i, part in enumerate((table.filter("msg_id % 2 = 0"), table.filter("msg_id % 2 = 1"))):
+        part.coalesce(1).write.parquet(f"{work}/in/part={i}")
+        seen = part if seen is None else seen.union(part)
+        stream = _stream_of(spark, table, f"{work}/in")
+        replace_output(stream, ships.ship_delays, f"{work}/out", f"{work}/ckpt", {"availableNow": True}).awaitTermination()
+        assert _bag(read_output(spark, f"{work}/out")) == _bag(ships.ship_delays(seen))

@@ -9,7 +9,9 @@ from tidewater.streaming.sinks import (
     json_records,
     late_rows_dropped,
     publish,
+    read_output,
     read_upserted,
+    replace_output,
     start,
     upsert_batches,
     upsert_jdbc,
@@ -27,7 +29,9 @@ __all__ = [
     "json_records",
     "late_rows_dropped",
     "publish",
+    "read_output",
     "read_upserted",
+    "replace_output",
     "start",
     "upsert_batches",
     "upsert_jdbc",

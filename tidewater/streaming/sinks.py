@@ -2,8 +2,8 @@
 
 * ``json_records`` / ``publish`` / ``write_topic``: rows as JSON messages (nulls kept), keyed for compaction.
 * ``upsert_batches`` / ``read_upserted``: an upsert table as an append-only log of
-  micro-batches; each batch is written to its own folder (replaying a batch
-  after a restart overwrites that folder), and readers keep the newest row per key.
+  micro-batches, of which readers keep the newest row per key.
+* ``replace_output`` / ``read_output``: an answer over all rows so far, anew after every micro-batch.
 * ``write_jdbc`` / ``upsert_jdbc``: relational sinks per micro-batch.
 * ``hourly_json_files``: rows as JSON files in hourly folders, exactly once through the file sink log.
 * ``fan_out``: one micro-batch to several sinks, computed once.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from uuid import uuid4
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,14 +77,14 @@ def upsert_batches(df: DataFrame, path: str, keys: list[str], checkpoint: str, o
     ``["broker_ts", "msg_id"]``. Leave it out for an aggregation in update mode, which gives one
     row a key and batch; then the latest batch counts.
 
-    Each micro-batch lands in ``path/batch=<id>``; a replayed batch overwrites
-    its own folder, so a restart does not duplicate. ``read_upserted`` resolves
-    the newest row per key.
+    Each micro-batch lands in ``path/batch=<id>``. A batch that is replayed after a
+    restart lands beside its first attempt with the same rows, and ``read_upserted``
+    takes one row a key, the newest.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = newest_rows(batch, keys, order) if order else batch.dropDuplicates(keys)
-        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        rows.write.mode("append").parquet(os.path.join(path, f"batch={batch_id}"))
 
     return df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"processingTime": "10 seconds"})
@@ -100,6 +101,31 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str], order: list[s
     return state if deleted is None else state.filter(~deleted)
 
 
+def replace_output(df: DataFrame, job: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Answer ``job`` over all rows so far after every micro-batch, each time in place of the answer before.
+
+    For answers that new rows can withdraw, such as rows above a mean. The rows are kept under ``path/rows``, the
+    answers under ``path/answers``; ``read_output`` gives the newest. ``job`` must not mind copies of a message.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{path}/rows")
+        answer = job(batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/rows"))
+        answer.write.parquet(f"{path}/answers/version={batch_id}/attempt={uuid4().hex}")
+
+    return df.writeStream.option("checkpointLocation", checkpoint).trigger(
+        **(trigger or {"processingTime": "10 seconds"})
+    ).foreachBatch(write).start()
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The newest answer of ``replace_output``."""
+    answers = spark.read.parquet(f"{path}/answers")
+    newest = answers.agg(F.max(F.struct("version", "attempt")).alias("newest"))
+    return answers.join(F.broadcast(newest), F.struct("version", "attempt") == F.col("newest")).drop("version", "attempt", "newest")
+
+
 def late_rows_dropped(query: StreamingQuery) -> int:
     """Rows that a query's windows refused as too late, over the batches it still remembers."""
     return sum(int(state["numRowsDroppedByWatermark"]) for batch in query.recentProgress for state in batch["stateOperators"])
