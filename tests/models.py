@@ -11,12 +11,18 @@ import json
 import math
 import re
 from collections import defaultdict
+from decimal import ROUND_HALF_EVEN, Decimal
 
 UTC = dt.timezone.utc
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
 ISO_Z = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
 
 
+def half_even(x):
+    """A number to one decimal, ties by its shortest decimal text going to the even digit."""
+    return float(Decimal(repr(x)).quantize(Decimal("0.1"), ROUND_HALF_EVEN))
+
+
 def utc(t):
     if t is None:
         return None
@@ -101,7 +107,7 @@ def trip_stats_model(rows):
             if dep is not None and arr is not None:
                 n += 1
                 total += micros(dep, arr)
-            avg = round(total / n / 60e6, 1) if n else 0.0
+            avg = half_even(total / n / 60e6) if n else 0.0
             out.append((r["msg_id"], truck, n, avg, r["status"], utc(r["timestamp"])))
     return out
 
@@ -119,7 +125,7 @@ def clearance_model(rows):
                 opened = r
             elif r["result"] == "RELEASED":
                 m = micros(utc(opened["timestamp"]), utc(r["timestamp"])) / 60e6
-                out.append((cont, utc(opened["timestamp"]), utc(r["timestamp"]), round(m, 1), m > 10, r["msg_id"]))
+                out.append((cont, utc(opened["timestamp"]), utc(r["timestamp"]), half_even(m), m > 10, r["msg_id"]))
                 opened = None
     return out
 

@@ -39,7 +39,7 @@ def test_truck_trip_stats(spark, which, request):
     for g in got:
         w = want[g.msg_id]
         assert (g.truckId, g.tripCount, g.lastEventStatus, ts(g.eventTime)) == (w[1], w[2], w[4], w[5])
-        assert abs(g.avgTripDurationMinutes - w[3]) <= 0.1 + 1e-9
+        assert g.avgTripDurationMinutes == w[3]
 
 
 @pytest.mark.parametrize("which", FOLDERS)
@@ -50,7 +50,7 @@ def test_clearance_sla(spark, which, request):
     assert [(g.containerId, ts(g.opened_at), ts(g.released_at), g.violation, g.release_msg_id) for g in got] == [
         (w[0], w[1], w[2], w[4], w[5]) for w in want
     ]
-    assert all(abs(g.minutes - w[3]) <= 0.1 + 1e-9 for g, w in zip(got, want))
+    assert all(g.minutes == w[3] for g, w in zip(got, want))
 
 
 @pytest.mark.parametrize("which", FOLDERS)
