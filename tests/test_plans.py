@@ -5,7 +5,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.operators import Scan, keyed_scan
 from tidewater.plans import containers, flights, operations, payments, products, retail, ships, text
 
 JOBS = [(m, n[:-4]) for m in (containers, ships, operations, payments, products, retail, flights, text) for n in dir(m) if n.endswith("_job")]
@@ -26,3 +28,14 @@ def test_plan_is_native_and_pruned(spark, data_root, module, name):
     for schema in re.findall(r"ReadSchema: struct<([^>]*(?:<[^>]*>[^>]*)*)>", plan):
         # No scan reads every column of the wide event tables unless the job returns them all.
         assert schema.count(":") <= 14, (name, schema)
+
+
+def test_copies_are_not_shuffled_apart_for_running_maxima(spark, data_root):
+    """The per-bucket totals of a ``max`` come from the rows as delivered; a ``sum`` must drop copies first."""
+    rows = spark.read.parquet(f"{data_root}/sf0.001/staff_events.parquet")
+    exchanges = {}
+    for func in ("max", "sum"):
+        scanned = keyed_scan(rows, ["staffId"], "timestamp", ["timestamp", "msg_id"], [Scan("y", func, F.col("msg_id"))], distinct_on=["msg_id"])
+        tree = formatted_plan(scanned).split("\n\n")[0]
+        exchanges[func] = len(re.findall(r"- Exchange", tree))
+    assert exchanges["max"] < exchanges["sum"]
