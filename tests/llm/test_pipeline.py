@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from tidewater.llm.packing import WordEncoder
 
 # Made up for this test.
 KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
@@ -10,7 +11,7 @@ def write(frame, folder, name):
     frame.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
 
 
-def test_all_stages(spark, documents, tmp_path):
+def test_all_stages(spark, documents, vocabulary, tmp_path):
     draw = random.Random(8)
     words = [f"{a}{b}" for a in ("ri", "mo", "ta", "lu", "se") for b in ("ver", "on", "ble", "na", "ll", "m")]
     clean = [" ".join(draw.choices(words, k=60)).capitalize() + "." for _ in range(120)]
@@ -33,4 +34,8 @@ def test_all_stages(spark, documents, tmp_path):
     assert passage in distinct[163] and passage not in decontaminated[163]
     assert KEY in decontaminated[164] and KEY not in safe[164]
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {row["doc_id"] for row in packed.select("doc_id").distinct().collect()} == set(safe)
+    ids = dict.fromkeys(safe, b"")
+    for row in packed.orderBy("doc_id", "start").collect():
+        ids[row["doc_id"]] += row["ids"]
+    encoded = WordEncoder(vocabulary("word_bpe_49k.json")).encode([text or "" for text in safe.values()])
+    assert ids == {doc_id: body + b"\x01\0\0\0" for doc_id, body in zip(safe, encoded)}

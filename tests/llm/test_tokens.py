@@ -1,10 +1,11 @@
+import os
 import random
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidewater.llm.packing import Limits, WordEncoder, pack_examples
+from tidewater.llm.packing import Limits, WordEncoder, pack_examples, packed_sequences_job
 from tidewater.llm.token_counts import TokenCounter, count_tokens
 
 ALPHABET = [*"ab c'stdll 12\n\t  .,!éÉßΣσİ´́\u0085\x1c​中½²ᾳ😀　", "<|endoftext|>", "<|startoftext|>", "<|", "\r\n", "don't"]
@@ -49,7 +50,7 @@ def check_packing(rows, ids_of, limits):
         assert sum(row["length"] for row in pieces) == len(ids)
         for row in pieces:
             data = np.array(ids[row["start"] : row["start"] + row["length"]], dtype="<u4").tobytes()
-            assert (row["ids_crc32"], row["doc_tokens"]) == (zlib.crc32(data), len(ids))
+            assert (row["ids"], row["doc_tokens"]) == (data, len(ids))
     lengths = []
     for sequence in {row["sequence_id"] for row in rows}:
         pieces = sorted((row for row in rows if row["sequence_id"] == sequence), key=lambda row: row["offset"])
@@ -70,6 +71,15 @@ def test_packing_round_trip(documents, odd_texts, vocabulary):
     assert pack_examples(documents([]), vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_digests_of_pieces(spark, documents, vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(vocabulary("word_bpe_49k.json")))
+    documents(["some words", None]).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = packed_sequences_job(spark, str(tmp_path)).collect()
+    pieces = pack_examples(spark.read.parquet(f"{tmp_path}/documents.parquet"), vocabulary("word_bpe_49k.json")).collect()
+    assert sorted(row["ids_crc32"] for row in rows) == sorted(zlib.crc32(row["ids"]) for row in pieces)
+    assert "ids" not in rows[0]
+
+
 def test_instructions_keep_all_limits(spark, vocabulary):
     """Made-up prompts and answers: prompts bear no loss, and examples stay whole."""
     rows = [(i, f"question {i} " * (i % 30), f"answer {i} " * (1 + i % 20)) for i in range(300)]

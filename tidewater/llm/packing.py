@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +21,7 @@ from tidewater.llm.slices import text_slices
 END_ID = 1
 CACHED_WORDS = 500_000
 ID_BYTES = 4
-PIECES = (
-    "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
-)
+PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
 @dataclass(frozen=True)
@@ -195,8 +192,8 @@ def pack_examples(
 
     An example is its text's ids and an end id. With ``prompt``, the name of a text column, the prompt's ids
     come first and bear no loss, as in instruction data. With ``cut=False`` only examples over the limits are
-    cut, the others stay whole. ``ids_crc32`` is over the piece's little-endian 32-bit ids; ``offset`` is the
-    place in the sequence.
+    cut, the others stay whole. ``ids`` holds the piece's token ids, little-endian unsigned 32-bit; ``offset`` is
+    the place in the sequence. A sequence is its pieces' ids in the order of their offsets.
 
     Null texts count as empty, so every row has at least its end id; repeated rows are packed each; other
     columns are not read. Each task packs the rows it reads, without a shuffle, and numbers its sequences
@@ -214,21 +211,21 @@ def pack_examples(
             for sequence in sequences:
                 offset = 0
                 for p in sequence:
-                    crc = zlib.crc32(memoryview(p.ids)[p.start * ID_BYTES : (p.start + p.length) * ID_BYTES])
-                    rows.append((p.doc_id, p.start, p.length, crc, len(p.ids) // ID_BYTES, sequence_id, offset, p.loss))
+                    ids = p.ids[p.start * ID_BYTES : (p.start + p.length) * ID_BYTES]
+                    rows.append((p.doc_id, p.start, p.length, ids, len(p.ids) // ID_BYTES, sequence_id, offset, p.loss))
                     offset += p.length
                 sequence_id += 1
             return pd.DataFrame(rows, columns=names)
 
         for batch in batches:
-            ids = iter(batch["doc_id"])
+            doc_ids = iter(batch["doc_id"])
             prompts = text_slices(batch["prompt"], 0) if prompt else None
             for part in text_slices(batch["text"]):
                 full = []
                 for body in encoder.encode(part):
                     head = encoder.encode(next(prompts))[0] if prompts else b""
                     data = head + body + end
-                    piece = Piece(next(ids), data, len(head) // ID_BYTES, 0, len(data) // ID_BYTES)
+                    piece = Piece(next(doc_ids), data, len(head) // ID_BYTES, 0, len(data) // ID_BYTES)
                     full.extend(packer.add(piece))
                 yield table(full)
         yield table(list(packer.rest()))
@@ -240,6 +237,11 @@ def pack_examples(
 
 
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens, with the vocabulary in the folder that TOKENIZER_DIR names."""
+    """All documents in sequences of 2048 tokens, with the vocabulary in the folder that TOKENIZER_DIR names.
+
+    Each piece's ids are given as their CRC-32.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_examples(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary)
+    pieces = pack_examples(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary)
+    digests = {"ids": F.crc32("ids").alias("ids_crc32")}
+    return pieces.select(*(digests.get(name, F.col(name)) for name in pieces.columns))
