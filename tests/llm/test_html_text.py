@@ -21,6 +21,22 @@ def test_main_text():
     assert main_text(page, path) == TEXT
 
 
+def test_noise_names_around_the_article():
+    """Elements around the whole article are no noise, but menus and comments inside and beside them are."""
+    article = "<h1>Title</h1><p>" + "Running text. " * 20 + "</p>"
+    text = "Title\n" + ("Running text. " * 20).strip()
+    menu, comments = "<nav>Home and more</nav>", '<div id="comments"><p>' + "I liked it. " * 200 + "</p></div>"
+    for around in (
+        "<body><form action=x>{}</form>", '<body class="has-sidebar">{}', '<body class="sidebar-right">{}',
+        '<body><div class="layout with-menu">{}</div>', '<body><form><div class="sidebar-layout">{}</div></form>',
+        '<body><article class="post category-social">{}</article>',
+    ):
+        page = parse(around.format(f"{menu}<div class=text>{article}</div>{comments}"))
+        assert main_text(page, best_path(page)[0]) == text, around
+    page = parse(f"<body><div class=text>{article}</div>{comments}<div id=footer>{'All rights reserved. ' * 90}</div>")
+    assert main_text(page, best_path(page)[0]) == text
+
+
 def test_pages_of_a_host_agree(spark):
     """A page whose sidebar-like list is longer than its article is read like the others of its host."""
     odd_one = '<html><body class="home"><div class="text-9 main"><p>Short.</p></div><div class="list"><p>' + "other page " * 200

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from html import unescape
 
 import pyarrow as pa
@@ -41,26 +42,34 @@ NOISE_NAMES = frozenset(
     "cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# First words of names that say what a page has or is about, not what the element is: has-sidebar, category-social.
+ABOUT = frozenset("has no with without is category tag format".split())
 MAIN_TAGS = frozenset(["article", "main"])
+# Elements that can be around a whole page whatever they are named.
+AROUND_TAGS = frozenset(["html", "body", "form"])
+NEVER_AROUND = NOISE_TAGS - AROUND_TAGS
+AROUND = 4
 PASSED_UP = 0.8
 
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element: its tag and classes from the root on, and the depth of the innermost noise."""
+    """An open or closed element: its tag and classes from the root on, if it is noise by its tag or names, and the
+    depth of the innermost noise."""
 
     parent: int
     tag: str
     path: str
     depth: int
-    noise: int
+    noisy: bool
+    noise: int = 0
 
 
 @dataclass(slots=True)
 class Page:
     """A page as elements and blocks of text; a block's pieces are (element, in a link, text)."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element(-1, "", "", 0, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element(-1, "", "", 0, False)])
     blocks: list[list[tuple[int, bool, str]]] = field(default_factory=list)
 
 
@@ -110,6 +119,7 @@ def parse(html: str) -> Page:
     add_text(html[at:])
     if block:
         page.blocks.append(block)
+    mark_noise(page)
     return page
 
 
@@ -117,11 +127,56 @@ def _element(tag: str, rest: str, parent: int, above: Element) -> Element:
     names: dict[str, list[str]] = {}
     for key, value in NAMES.findall(rest) if rest else ():
         names[key.lower()] = unescape(value.strip("\"'")).lower().split()
-    words = {word for found in names.values() for name in found for word in re.split(r"[-_:]+", name)}
+    parts = [re.split(r"[-_:]+", name) for found in names.values() for name in found]
+    # An article's names tell its subject too, so only their first words count.
+    words = {word for part in parts if part[0] not in ABOUT for word in (part[:1] if tag in MAIN_TAGS else part)}
     classes = "".join(f".{re.sub('[0-9]+', '0', name)}" for name in sorted(names.get("class", ())))
     depth = above.depth + 1
     noisy = tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(words)
-    return Element(parent, tag, f"{above.path}/{tag}{classes}", depth, depth if noisy else above.noise)
+    return Element(parent, tag, f"{above.path}/{tag}{classes}", depth, noisy)
+
+
+def mark_noise(page: Page) -> None:
+    """Sets the depth of the innermost noise for all elements.
+
+    An element that is around the article is no noise, whatever its names: it has several times the running text
+    that is outside noise, and it is a form or the body or holds a main heading or an article.
+    """
+    elements = page.elements
+    holder, chars, titled = [0] * len(elements), [0] * len(elements), [False] * len(elements)
+    for place, element in enumerate(elements):
+        holder[place] = place if element.noisy or not place else holder[element.parent]
+        if element.tag == "h1" or element.tag in MAIN_TAGS:
+            titled[holder[place]] = True
+    for block in page.blocks:
+        for place, linked, text in block:
+            if not linked:
+                chars[holder[place]] += len(text.strip())
+    # Sums over all noise inside noise; parents come before their children.
+    inside: dict[int, list[int]] = defaultdict(list)
+    total = chars.copy()
+    for place in range(len(elements) - 1, 0, -1):
+        if elements[place].noisy:
+            outer = holder[elements[place].parent]
+            inside[outer].append(place)
+            if outer:
+                total[outer] += total[place]
+                titled[outer] |= titled[place]
+    clean, waiting = chars[0], []
+    for place in inside[0]:
+        heappush(waiting, (-total[place], place))
+    while waiting:
+        size, place = heappop(waiting)
+        element = elements[place]
+        if -size <= AROUND * clean:
+            break
+        if element.tag not in NEVER_AROUND and (element.tag in AROUND_TAGS or titled[place]):
+            element.noisy = False
+            clean += chars[place]
+            for inner in inside[place]:
+                heappush(waiting, (-total[inner], inner))
+    for element in elements[1:]:
+        element.noise = element.depth if element.noisy else elements[element.parent].noise
 
 
 def container_scores(page: Page) -> dict[int, float]:
