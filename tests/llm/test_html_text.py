@@ -37,6 +37,20 @@ def test_noise_names_around_the_article():
     assert main_text(page, best_path(page)[0]) == text
 
 
+def test_title_and_lead_beside_the_body(spark):
+    """A container with most of the article brings the parts beside it, but no menu, sidebar or notice."""
+    body = "<div class=body><p>" + "Long text. " * 100 + "</p></div>"
+    text = ("Long text. " * 100).strip()
+    pages = {
+        f"<div class=post><h1>Title</h1><div class=lead>Lead.</div>{body}</div>": f"Title\nLead.\n{text}",
+        f"<div class=post><div class=lead><p>Lead.</p></div>{body}<div class=end>End.</div></div>": f"Lead.\n{text}\nEnd.",
+        f"<div class=top><h1>Title</h1></div>{body}": f"Title\n{text}",
+        f"<div class=post>{body}<div class=share>Share</div><a href=x>Next</a></div>": text,
+    }
+    rows = [(i, f"http://{i}.org/", f"<body><nav>Menu</nav>{html}<aside>Side</aside>") for i, html in enumerate(pages)]
+    assert extracted(spark, rows) == dict(enumerate(pages.values()))
+
+
 def test_pages_of_a_host_agree(spark):
     """A page whose sidebar-like list is longer than its article is read like the others of its host."""
     odd_one = '<html><body class="home"><div class="text-9 main"><p>Short.</p></div><div class="list"><p>' + "other page " * 200

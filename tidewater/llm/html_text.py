@@ -49,6 +49,8 @@ MAIN_TAGS = frozenset(["article", "main"])
 AROUND_TAGS = frozenset(["html", "body", "form"])
 NEVER_AROUND = NOISE_TAGS - AROUND_TAGS
 AROUND = 4
+# Elements that stand beside the article, in what holds the whole page.
+FRAME_TAGS = frozenset(["nav", "aside"])
 PASSED_UP = 0.8
 
 
@@ -209,15 +211,57 @@ def best_path(page: Page) -> tuple[str, float]:
     return (page.elements[best].path, scores[best] / sum(scores.values())) if scores.get(best) else ("", 0.0)
 
 
+def whole_article(page: Page, path: str) -> set[int]:
+    """The containers at ``path``, or the outermost element around them that adds text of the article.
+
+    That is text directly in it, a main heading that they lack, or sections beside them. Sections count only
+    inside what holds no menu or sidebar, as beside those they can be anything.
+    """
+    elements = page.elements
+    found = [place for place, element in enumerate(elements) if element.path == path]
+    if not found:
+        return set()
+    # From the first container to the root; for each element, the innermost of these that holds it.
+    around, place = set(), found[0]
+    while place >= 0:
+        around.add(place)
+        place = elements[place].parent
+    joint, inside, frame, headed = [0] * len(elements), [False] * len(elements), 0, False
+    noise = max(elements[place].noise for place in found)
+    for place, element in enumerate(elements):
+        joint[place] = place if place in around else joint[element.parent]
+        inside[place] = element.path == path or place > 0 and inside[element.parent]
+        if element.tag in FRAME_TAGS and joint[place] != found[0]:
+            frame = max(frame, joint[place])
+        headed |= inside[place] and element.tag == "h1"
+    outermost = found[0]
+    for block in page.blocks:
+        for place, linked, text in block:
+            top = joint[place]
+            if linked or inside[place] or top >= outermost or max(noise, elements[place].noise) > elements[top].depth:
+                continue
+            if not any(map(str.isalnum, unescape(text))):
+                continue
+            heading = False
+            while place != top and (elements[place].tag in TEXT_BLOCKS or elements[place].tag in INLINE):
+                heading |= elements[place].tag == "h1"
+                place = elements[place].parent
+            page_wide = elements[top].tag in ("", "html", "body") or top <= frame
+            if place == top or heading and not headed or not page_wide:
+                outermost = top
+    return set(found) if outermost == found[0] else {outermost, *found}
+
+
 def main_text(page: Page, path: str) -> str:
-    """Text of all containers at ``path`` without the noise inside them, one line a block."""
+    """Text of the article whose containers are at ``path``, without the noise inside it, one line a block."""
+    tops = whole_article(page, path)
     depth_of: dict[int, int | None] = {}
 
     def container(place: int) -> int | None:
         if place not in depth_of:
             element = page.elements[place]
             outer = container(element.parent) if element.parent >= 0 else None
-            depth_of[place] = element.depth if outer is None and element.path == path else outer
+            depth_of[place] = element.depth if outer is None and place in tops else outer
         return depth_of[place]
 
     lines = []
@@ -237,7 +281,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     First every page votes for the path (tags and classes, digits made equal) of the container that holds most of
     its running text. A vote counts more the more clearly that container leads, and no more for a longer page. Each
-    host's winner is then read from all its pages; a page without such a container uses its own best. Menus, headers, footers, sidebars, notices, adverts, forms,
+    host's winner is then read from all its pages, with the title, lead and sections around it; a page without such a
+    container uses its own best. Menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments are left out wherever they are.
 
     White space in a block becomes one space, blocks are lines. Null and empty pages have an empty text; pages
