@@ -15,12 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A run of key characters, with at least one digit, that no other key character precedes.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+={0,2}"
+# A run of key characters that no other key character precedes.
+CANDIDATE = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}"
 WORDS_BEFORE, WORDS_AFTER = 4, 2
 REPLACEMENT = "[secret]"
 
 SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer|signature"
+# A secret word and an assignment sign, and the value after them: up to its closing quote, or without marks at its end.
+NAMED = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}[\"'`]?\s*(?::=|=>|[:=])\s*[\"'`]?"
+VALUE = r"""(?:(?<=")[^"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|(?<!["'`])[^\s"'`:=>][^\s"'`]*(?<![,;.)\]}>&]))"""
+ASSIGNED = f"({NAMED})({VALUE})"
 HARMLESS_WORDS = "commit|sha-?[0-9]|md5|checksum|hash|digest|uuid|guid|revision|etag|build|version|image|file|page|order|isbn"
 PLACEHOLDERS = "x{4,}|0{6,}|(.)\\1{5,}|12345|abcdef|example|sample|your|change|dummy|placeholder"
 TEST_PATHS = "test|example|sample|doc|fixture|mock|demo"
@@ -90,6 +94,9 @@ def starter_findings(spark: SparkSession, each: int = 40) -> DataFrame:
         lambda: chars(letters + "+/", 40, 88) + "==",
         lambda: draw.choice(["AKIA", "ASIA"]) + chars(string.ascii_uppercase + string.digits, 16, 16),
         lambda: draw.choice(["ghp_", "sk_live_", "xoxb-", "glpat-"]) + chars(letters, 24, 36),
+        lambda: chars(string.ascii_letters, 20, 40),
+        lambda: chars(letters + "@!#$%&*?", 6, 20),
+        lambda: word() + draw.choice(["", "@", "!", "#", "$"]) + chars(string.digits, 1, 4),
     ]
     harmless_shapes = [
         lambda: chars(hexes, 32, 64),
@@ -100,8 +107,16 @@ def starter_findings(spark: SparkSession, each: int = 40) -> DataFrame:
         lambda: chars(string.digits, 16, 20),
         lambda: f"20{draw.randint(10, 29)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}T{draw.randint(10, 23)}.{draw.randint(10, 59)}.00",
     ]
+    prose = [
+        lambda: word() + word() + word() + word(),
+        lambda: f"{word()}-{word()}-{word()}-{word()}",
+        lambda: f"www.{word()}{word()}.com/{word()}/{word()}",
+    ]
     rows = []
     for _ in range(each):
+        for shape in prose:
+            rows.append((shape(), f"{word()} {word()} ", word(), "src", 0.0))
+        rows.append((word(), f"{word()} {draw.choice(secret_names)}: ", word(), draw.choice(["src", "docs"]), 0.0))
         for shape in secret_shapes:
             rows.append((shape(), f"{word()} {word()} {draw.choice(secret_names)}{draw.choice(signs)}", word(), "src", 1.0))
         for shape in harmless_shapes:
@@ -126,7 +141,8 @@ def train_forest(findings: DataFrame, trees: int = 30, depth: int = 8) -> Pipeli
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source") -> DataFrame:
     """One row per candidate in ``docs`` (doc_id, text, and the column named by ``path``).
 
-    A candidate is a run of at least 16 key characters with a digit. Returns ``place`` (the number of its word
+    A candidate is a run of at least 16 key characters, or any value without white space that is assigned to a
+    secret word, as in ``password: value``. Returns ``place`` (the number of its word
     in the text, from 0), ``candidate``, ``chance`` from the forest and ``is_secret`` (0.5 or more). The forest
     looks at length, changes between kinds of characters, how much dictionary words cover, the path, and the
     words around. It is trained from ``findings``, by default from ``starter_findings``.
@@ -134,10 +150,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
     Null and empty texts have no candidates; a text with a secret twice, or a repeated row, gives a row for each.
     """
     model = train_forest(starter_findings(docs.sparkSession) if findings is None else findings)
-    words = docs.where(F.col("text").rlike(CANDIDATE)).select(
+    words = docs.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED)).select(
         "doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"\s+").alias("words")
     )
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.col("words")[i].rlike(CANDIDATE))
+    near = lambda i: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i))
+    places = F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: F.get("words", i).rlike(CANDIDATE) | near(i).rlike(ASSIGNED),
+    )
     context = lambda first, count: F.array_join(F.slice("words", first, count), " ")
     first = F.greatest(F.col("place") - WORDS_BEFORE, F.lit(0))
     found = (
@@ -150,7 +170,9 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
             context(first + 1, F.col("place") - first).alias("words_before"),
             context(F.col("place") + 2, F.lit(WORDS_AFTER)).alias("after"),
         )
-        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), 0)))
+        .withColumn("name", F.regexp_extract(F.concat("words_before", F.lit(" ")), f"{NAMED}$", 0))
+        .withColumn("values", F.regexp_extract_all(F.concat("name", "word"), F.lit(ASSIGNED), 2))
+        .withColumn("candidate", F.explode(F.array_union("values", F.regexp_extract_all("word", F.lit(CANDIDATE), 0))))
         .withColumn("before", F.concat_ws(" ", "words_before", F.left("word", F.position("candidate", "word") - 1)))
     )
     chance = vector_to_array("chances")[1]
@@ -170,9 +192,14 @@ def without_secrets(docs: DataFrame, findings: DataFrame | None = None, path: st
         .groupBy(F.col("doc_id").alias("found_in"))
         .agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("secrets"))
     )
-    suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
+    suspect = F.coalesce(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED), F.lit(False))
     rows = docs.where(suspect).select(F.struct("*").alias("row"))
-    clean = F.aggregate("secrets", F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
+    # A short password can be a part of other words, so assigned values are replaced where they are assigned.
+    quoted = lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    assigned = lambda text, secret: F.regexp_replace(text, F.concat(F.lit(f"({NAMED})"), quoted(secret)), F.lit(f"$1{REPLACEMENT}"))
+    named = F.aggregate("secrets", F.col("row.text"), assigned)
+    runs = F.filter("secrets", lambda secret: secret.rlike(f"^{CANDIDATE}$"))
+    clean = F.aggregate(runs, named, lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     changed = {"text": F.coalesce(clean, F.col("row.text"))}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
