@@ -54,15 +54,22 @@ def global_sessions(df: DataFrame, ts: str, gap: str) -> DataFrame:
         .groupBy("__slot")
         .agg(F.min("__us").alias("__lo"), F.max("__us").alias("__hi"))
     )
+    slot_map = slot_sessions(slots, gap)
+    return df.withColumn("__slot", F.floor(us / F.lit(g))).join(slot_map, "__slot").drop("__slot")
+
+
+def slot_sessions(slots: DataFrame, gap: str) -> DataFrame:
+    """(__slot, session_start, session_end) from the first and last instant, __lo and __hi in microseconds, of every
+    active ``gap``-wide slot."""
+    g = micros_of(gap)
     w = Window.orderBy("__slot")
     prev_hi = F.lag("__hi").over(w)
     starts = slots.withColumn(
         "__new", F.when(prev_hi.isNull() | (F.col("__lo") - prev_hi > F.lit(g)), 1).otherwise(0)
     ).withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     bounds = starts.groupBy("__sid").agg(F.min("__lo").alias("__s_lo"), F.max("__hi").alias("__s_hi"))
-    slot_map = starts.join(bounds, "__sid").select(
+    return starts.join(bounds, "__sid").select(
         "__slot",
         F.timestamp_micros(F.col("__s_lo")).alias("session_start"),
         F.timestamp_micros(F.col("__s_hi") + F.lit(g)).alias("session_end"),
     )
-    return df.withColumn("__slot", F.floor(us / F.lit(g))).join(slot_map, "__slot").drop("__slot")

@@ -116,9 +116,11 @@ def _expired(events: DataFrame, key: Column, start: Column, ends: Column, waterm
         F.coalesce(F.unix_micros(start), F.lit(-1)).alias("start_us"),
         F.coalesce(ends, F.lit(False)).alias("ends"),
     )
+    # Rows of other kinds move event time on too. The filter names the event time, or it would be applied before.
+    acting = F.when(F.col("timestamp").isNotNull(), (F.col("start_us") >= 0) | F.col("ends"))
     return (
-        rows.filter((F.col("start_us") >= 0) | F.col("ends"))
-        .withWatermark("timestamp", watermark)
+        rows.withWatermark("timestamp", watermark)
+        .filter(acting)
         .groupBy("key")
         .transformWithStateInPandas(
             statefulProcessor=DeadlineProcessor(micros_of(within)),

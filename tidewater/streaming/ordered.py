@@ -53,7 +53,9 @@ class OrderedProcessor(StatefulProcessor):
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        # Timers go off once the watermark is past them. So rows up to the same millisecond go on for all keys alike, and
+        # a later batch holds later rows only.
+        passed = (timerValues.getCurrentWatermarkInMs() - 1) * 1000
         waiting = sorted(self.buffer.get()) if self.buffer.exists() else []
         later = [row for row in waiting if row[0] >= passed]
         last, memory = (-1, -1, -1), None
