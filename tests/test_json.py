@@ -56,6 +56,15 @@ def test_catalog_errors_show_values_as_sent(spark):
     ]
 
 
+def test_catalog_rules_read_the_message_s_own_fields(spark):
+    event = '{"category": "Food", "name": "Rice", "status": "UNLOADED", "weightKg": 2, %s}'
+    sent = ['"quantity": 5, "extra": {"quantity": 0}', '"extra": {"quantity": 7}', '"quantity": 0, "extra": {"quantity": 7}', '"quantity": 0, "quantity": 3']
+    sent += ['"extra": {"quantity": 2.50}, "quantity": 1.50', '"quantity": "5", "extra": [{"quantity": 5}]', '"quantity": 5.0']
+    rows = products.product_catalog_validation(messages(spark, [event % fields for fields in sent])).orderBy("msg_id").collect()
+    wrong = [None, "None", "0", None, "1.50", "5", "5.0"]
+    assert [row["errors"] for row in rows] == [[f"Invalid quantity: {value}"] if value else [] for value in wrong]
+
+
 def test_dwell_of_a_container_with_very_many_deliveries(spark):
     """One unload and 10,000 deliveries one second apart: the sum of their times exceeds 64 bits."""
     start = spark.range(1).select(F.lit(-1).cast("long").alias("msg_id"), F.lit("UNLOAD").alias("eventType"), F.lit(NOW).alias("timestamp"))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import Scan, keyed_scan
-from tidewater.plans import containers, flights, operations, payments, products, retail, ships, text
+from tidewater.plans import audits, containers, flights, journeys, operations, payments, port_calls, products, retail, ships, shoppers, text
 
-JOBS = [(m, n[:-4]) for m in (containers, ships, operations, payments, products, retail, flights, text) for n in dir(m) if n.endswith("_job")]
+MODULES = [containers, journeys, ships, port_calls, operations, payments, products, retail, shoppers, flights, text, audits]
+JOBS = [(m, n[:-4]) for m in MODULES for n in dir(m) if n.endswith("_job")]
 
 
 def formatted_plan(df) -> str:

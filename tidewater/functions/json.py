@@ -54,14 +54,22 @@ def json_field_int(v: Column, field: str, sql_type: str = "int") -> Column:
     return F.when(_kind(v, field).isin(*INTEGER_TYPES), F.try_variant_get(v, _path(field), sql_type))
 
 
+def json_is_number(v: Column, field: str) -> Column:
+    """Whether the field is a JSON number; null when it is missing."""
+    kind = _kind(v, field)
+    return kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
+
 def json_field_double(v: Column, field: str) -> Column:
     """The field when it is a JSON number, as a double."""
-    kind = _kind(v, field)
-    is_number = kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(v, _path(field), "double"))
+    return F.when(json_is_number(v, field), F.try_variant_get(v, _path(field), "double"))
+
 
+def json_number_text(text: Column, v: Column, field: str) -> Column:
+    """The digits of a number field as they stand in the text that ``v`` was parsed from, NULL when it is no number.
 
-def json_number_text(text: Column, field: str) -> Column:
-    """The digits of a number field as they stand in a flat JSON object's text, NULL when it is no number."""
+    Fields of that name in nested objects do not count: the digits are those that give the field's own value.
+    """
     found = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
-    return F.try_element_at(found, F.lit(-1))
+    own = F.filter(found, lambda digits: digits.try_cast("double") == json_field_double(v, field))
+    return F.try_element_at(own, F.lit(-1))

@@ -422,3 +422,43 @@ SELECT to_timestamp(floor(epoch_us("timestamp") / 30000000) * 30) AS window_star
        count(*) FILTER (WHERE amount > 1000) AS fraud_count, count(*) FILTER (WHERE NOT coalesce(amount > 1000, false)) AS genuine_count
 FROM (SELECT DISTINCT * FROM payments) GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------- stolen card data
+
+
+def compromised_merchants(payments: DataFrame) -> DataFrame:
+    """Per merchant, the share of its cards that later had a fraudulent payment elsewhere.
+
+    A high share points to a merchant where card data was stolen. Per card only its latest fraud and its latest one
+    at any other merchant are kept: one of the two decides for every merchant, so payments are never paired.
+    """
+    known = payments.filter(F.col("merchant_id").isNotNull())
+    frauds = fraud_score(payments).filter(F.col("status") == "FRAUD").select("msg_id")
+    by_merchant = known.join(frauds, "msg_id", "left_semi").groupBy("card_id", "merchant_id").agg(F.max("timestamp").alias("at"))
+    latest = by_merchant.groupBy("card_id").agg(F.max(F.struct("at", "merchant_id")).alias("latest"))
+    others = by_merchant.join(latest, "card_id").filter(F.col("merchant_id") != F.col("latest.merchant_id"))
+    before = others.groupBy("card_id").agg(F.max("at").alias("latest_elsewhere"))
+    first_use = known.groupBy("card_id", "merchant_id").agg(F.min("timestamp").alias("first_use"))
+    cards = first_use.join(latest, "card_id", "left").join(before, "card_id", "left")
+    last_fraud = F.when(F.col("latest.merchant_id") != F.col("merchant_id"), F.col("latest.at")).otherwise(F.col("latest_elsewhere"))
+    counted = cards.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("cards"), F.count_if(last_fraud > F.col("first_use")).alias("cards_hit_later")
+    )
+    return counted.withColumn("hit_share", F.col("cards_hit_later") / F.col("cards"))
+
+
+def compromised_merchants_job(spark: SparkSession, folder: str) -> DataFrame:
+    return compromised_merchants(read_table(spark, folder, "payments"))
+
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM payments WHERE merchant_id IS NOT NULL),
+s AS (SELECT msg_id FROM ({FRAUD_SCORE_SQL}) WHERE status = 'FRAUD'),
+fraud AS (SELECT card_id, merchant_id, "timestamp" AS at FROM p WHERE msg_id IN (SELECT msg_id FROM s)),
+u AS (SELECT card_id, merchant_id, min("timestamp") AS first_use FROM p GROUP BY ALL),
+h AS (SELECT u.*, EXISTS (SELECT 1 FROM fraud f WHERE f.card_id = u.card_id AND f.merchant_id <> u.merchant_id AND f.at > u.first_use) AS hit FROM u)
+SELECT merchant_id, count(*) AS cards, count(*) FILTER (WHERE hit) AS cards_hit_later,
+       count(*) FILTER (WHERE hit) / count(*) AS hit_share
+FROM h GROUP BY merchant_id
+"""
