@@ -9,6 +9,7 @@ from tidewater.operators import Scan, asof_join, keyed_scan
 from tidewater.plans.common import as_of_or_latest, hours_between, with_scalar
 from tidewater.plans.containers import ORDER
 from tidewater.plans.products import _DECODED_PRODUCTS_SQL
+from tidewater.session import cut_lineage
 from tidewater.sources import decode_products, distinct_messages, is_delete_row, read_table
 
 STAGES = {"gate_in_at": "GATE_IN", "loaded_at": "LOAD", "unloaded_at": "UNLOAD", "delivered_at": "DELIVERED"}
@@ -66,11 +67,11 @@ def delivery_forecast(events: DataFrame) -> DataFrame:
     journeys = container_journeys(events).filter(F.col("unloaded_at").isNotNull())
     now = as_of_or_latest(events, "timestamp", None)
     until = F.coalesce("delivered_at", "__as_of")
-    waits = with_scalar(journeys, now).select(
+    waits = cut_lineage(with_scalar(journeys, now).select(
         "containerId", "journey_no", F.col("last_location").alias("yard"), "unloaded_at",
         F.col("delivered_at").isNull().cast("int").alias("waiting"),
         (F.unix_micros(until) - F.unix_micros("unloaded_at")).alias("wait"),
-    )
+    ))
     past = F.when(F.col("waiting") == 0, F.lit(1).cast("bigint"))
     placed = keyed_scan(
         waits.withColumn("length", F.timestamp_micros("wait")), ["yard"], "length", ["length", "waiting", "containerId", "journey_no"],
