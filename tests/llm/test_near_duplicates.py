@@ -55,6 +55,23 @@ def test_equals_all_pairs(documents, odd_texts, monkeypatch, tile):
     assert sorted((row["doc_id"], row["class_id"], row["n_links"]) for row in rows) == expected_classes(texts)
 
 
+def test_a_shared_footer_makes_no_large_group(spark, documents, monkeypatch):
+    """Texts that share a footer of 60 words, at similarity 0.3, are compared with few others."""
+    draw = random.Random(8)
+    words, footer = [f"w{i}" for i in range(5000)], " ".join(f"f{i}" for i in range(60))
+    compared = spark.sparkContext.accumulator(0)
+    real = near_duplicates.linked_rows
+
+    def counted(group, n, similarity):
+        compared.add(len(group) ** 2)
+        return real(group, n, similarity)
+
+    monkeypatch.setattr(near_duplicates, "linked_rows", counted)
+    rows = similar_documents(documents([" ".join(draw.choices(words, k=70)) + " " + footer for _ in range(600)]))
+    assert rows.where("n_links > 0").count() == 0
+    assert compared.value < 600**2 / 20
+
+
 def test_one_of_each(spark, documents):
     texts = [*edited_texts(80), None, ""]
     docs = documents(texts)

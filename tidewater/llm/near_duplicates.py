@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components, local_components
 from tidewater.llm.slices import text_slices
-from tidewater.llm.tiles import in_tiles, sides
+from tidewater.llm.tiles import TILE_ROWS, in_tiles, sides
 from tidewater.llm.words import BASE, mixed, ngram_sets
 from tidewater.session import cut_lineage
 
 NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
-MOST_HASHES = 96
+MOST_HASHES = 240
+TILE_CHARS = 32_000_000
 FREQUENT = 64
 BLOCK_ROWS = 512
 BLOCK_COLUMNS = 2048
@@ -91,19 +92,32 @@ def shared_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> It
         yield begin, shared
 
 
+def met_before(groups: Sequence[np.ndarray], group: int) -> np.ndarray:
+    """For each row a 1 in the column of every group that it is in and that comes before ``group``."""
+    earlier = [own[own < group] for own in groups]
+    known = np.unique(np.concatenate(earlier))
+    met = np.zeros((len(groups), len(known)), dtype=np.float32)
+    for row, own in enumerate(earlier):
+        met[row, np.searchsorted(known, own)] = 1
+    return met
+
+
 def linked_rows(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
     """Links among the texts of one tile: how many each has, and a place that it is connected with.
 
-    Of a tile with two parts, only links between them count.
+    Of a tile with two parts, only links between them count, and a pair that shares several groups counts in the
+    first of them.
     """
     group = group.drop_duplicates(["doc_id", "text_hash"]).sort_values("part", kind="stable").reset_index(drop=True)
+    met = met_before(group["groups"], group["group"].iloc[0])
     sets = [s for part in text_slices(group["text"]) for s in ngram_sets(part, n)]
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     end, start = sides(group)
     a, b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for begin, shared in shared_counts(sets[:end], sets[start:]) if start < len(sets) else ():
         own = sizes[begin : begin + len(shared), None]
-        i, j = np.nonzero(shared / (own + sizes[None, start:] - shared) >= similarity)
+        new = met[begin : begin + len(shared)] @ met[start:].T == 0
+        i, j = np.nonzero((shared / (own + sizes[None, start:] - shared) >= similarity) & new)
         i, j = i + begin, j + start
         a.append(i[i < j])
         b.append(j[i < j])
@@ -125,11 +139,11 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similarity: float = SIMIL
     ``n_links`` (other rows linked directly, exact copies included) and ``kept`` (whether the row's text is the
     one that stands for its class; of repeated rows each is marked).
 
-    Texts with equal n-grams are compared once, for all their copies. Candidates share the hash of a band; all
-    candidates that hang together are compared in one group on their full n-gram sets, and a group above 2048
-    texts in tiles of two parts. No pairs are written: each tile gives counts and one link a text, so the output
-    grows with the rows, but counting the links inside a very large group of near copies takes time in
-    proportion to the square of its distinct texts.
+    Texts with equal n-grams are compared once, for all their copies. Texts that share the hash of a band form a
+    group, which is compared on full n-gram sets; of groups with the same members one is. A group above 2048 texts or
+    32 million characters is compared in tiles of two parts. No pairs are written: each tile gives counts and one link
+    a text, so the output grows with the rows, but counting the links inside a very large group of near copies takes
+    time in proportion to the square of its distinct texts.
 
     A null text counts as empty, and empty texts are copies of each other. Other columns are not read.
     """
@@ -146,29 +160,37 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similarity: float = SIMIL
                 yield part[["doc_id", "text_hash"]].assign(
                     set_1=np.add.reduceat(mixed(values), starts).view(np.int64),
                     set_2=np.add.reduceat(mixed(values ^ np.uint64(BASE)), starts).view(np.int64),
+                    chars=[len(text) for text in texts],
                     bands=list(band_hashes(sets, bands, rows)),
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     ids = f"doc_id {id_type}, text_hash long"
-    signed = cut_lineage(texts.mapInPandas(signatures, f"{ids}, set_1 long, set_2 long, bands array<long>"))
+    signed = cut_lineage(texts.mapInPandas(signatures, f"{ids}, set_1 long, set_2 long, chars long, bands array<long>"))
     node = F.struct("doc_id", "text_hash")
     classes = cut_lineage(
-        signed.groupBy("set_1", "set_2").agg(F.min(node).alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        signed.groupBy("set_1", "set_2").agg(
+            F.min(node).alias("node"), F.count("*").alias("copies"), F.max("chars").alias("chars"), F.first("bands").alias("bands")
+        )
     )
 
-    banded = classes.select("node", F.posexplode("bands").alias("band", "hash"))
-    buckets = banded.groupBy("band", "hash").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    shared = cut_lineage(buckets.where(F.col("size") > 1).drop("size"))
-    candidates = banded.join(shared, ["band", "hash"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(candidates).withColumnRenamed("component", "group")
-
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    members = in_tiles(groups.join(classes.select("node", "copies"), "node"), sizes, F.col("node.text_hash"))
+    # A group has the number of its band's hash, and a size in rows, or in characters where those weigh more.
+    banded = classes.select("node", "copies", "chars", F.posexplode("bands").alias("band", "hash"))
+    banded = banded.select("node", "copies", "chars", F.xxhash64("band", "hash").alias("group"))
+    members = [F.count("*").alias("rows"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")]
+    buckets = banded.groupBy("group").agg(*members, F.sum("chars").alias("chars")).where("rows > 1")
+    weight = F.greatest(F.col("rows"), F.ceil(F.col("chars") * TILE_ROWS / TILE_CHARS))
+    sizes = cut_lineage(buckets.withColumn("size", weight).groupBy("rows", "first", "all").agg(F.min(F.struct("group", "size")).alias("one")).select("one.*"))
+    grouped = cut_lineage(banded.join(sizes.select("group"), "group").select("node", "copies", "group"))
+    tile = F.struct("group", "part", "tile_from", "tile_to")
+    tiles = in_tiles(grouped, sizes, F.col("node.text_hash")).groupBy("node", "copies").agg(
+        F.collect_set("group").alias("groups"), F.collect_list(tile).alias("tiles")
+    )
+    # Texts are joined once a document, and only then dealt to all its tiles.
     links = cut_lineage(
-        members.join(texts.select(node.alias("node"), "text"), "node")
-        .select("node.*", "text", "group", "copies", "part", "tile_from", "tile_to")
+        tiles.join(texts.select(node.alias("node"), "text"), "node")
+        .select("node.*", "text", "copies", "groups", F.inline("tiles"))
         .groupBy("group", "tile_from", "tile_to")
         .applyInPandas(
             lambda group: linked_rows(group, n, similarity), f"{ids}, links long, root_id {id_type}, root_hash long"
@@ -179,7 +201,7 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similarity: float = SIMIL
     )
     counted = links.groupBy(node.alias("node")).agg(F.sum("links").alias("links"))
     found = cut_lineage(
-        classes.drop("bands")
+        classes.drop("bands", "chars")
         .join(counted, "node", "left")
         .join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))

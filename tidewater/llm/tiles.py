@@ -12,7 +12,7 @@ TILE_ROWS = 2048
 def in_tiles(rows: DataFrame, sizes: DataFrame, spread: Column) -> DataFrame:
     """Copies of ``rows`` (group, ...) for every tile in which they are compared.
 
-    A group of more than TILE_ROWS rows, by ``sizes`` (group, size), is dealt into parts by the hash ``spread``.
+    A group of more than TILE_ROWS rows, by ``sizes`` (group, size, ...), is dealt into parts by the hash ``spread``.
     A tile holds the rows of two parts, or of one; each pair of rows meets in exactly one tile. Group by
     ``group``, ``tile_from`` and ``tile_to``.
     """
