@@ -139,3 +139,13 @@ def groups_of_many(links, count):
 
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_vectors_of_every_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr("tidewater.llm.near_vectors.LEAF_ROWS", 20)
+    draw = np.random.default_rng(4)
+    near = lambda width, count: (np.eye(width)[0] * 10 + draw.standard_normal((count, width)) * 0.1).tolist()
+    vectors = near(2, 2) + near(3, 3) + near(8, 50) + near(9, 50) + [[1.0]] + [[0.0, 1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = [(row["n_links"], row["component_id"]) for row in sorted(similar_vectors(table).collect())]
+    assert found == [(1, 0)] * 2 + [(2, 2)] * 3 + [(49, 5)] * 50 + [(49, 55)] * 50 + [(0, 105), (0, 106)]

@@ -51,3 +51,21 @@ def test_odd_documents(spark, documents, odd_texts):
     assert judge_documents(both, labels).count() == 200 + len(odd_texts)
     kept = good_documents(both, labels)
     assert kept.columns == both.columns and 0 < kept.count() < both.count()
+
+
+def test_empty_and_unlabelled_documents(spark):
+    docs, labels = corpus(spark, 40)
+    for none in (labels.limit(0), labels.withColumn("doc_id", F.col("doc_id") + 1000), labels.withColumn("quality", F.lit(None).cast("int"))):
+        assert {(row["quality"], row["accepted"]) for row in judge_documents(docs, none).collect()} == {(0.5, True)}
+        assert good_documents(docs, none).count() == 40
+    assert judge_documents(docs.limit(0), labels).count() == good_documents(docs.limit(0), labels).count() == 0
+    for quality in (0, 1):
+        judged = judge_documents(docs, labels.withColumn("quality", F.lit(quality)))
+        assert {row["accepted"] for row in judged.collect()} == {bool(quality)}
+
+
+def test_a_document_is_no_evidence_about_its_own_site(spark):
+    docs, labels = corpus(spark, 200)
+    small = judge_documents(docs, labels).where("host like 'small%'")
+    # A site of one document says as much as no site.
+    assert small.select(F.round("path_share", 9)).distinct().count() == 1

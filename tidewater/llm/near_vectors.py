@@ -104,10 +104,11 @@ def similar_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     Returns ``n_links`` (other rows linked directly), ``component_id`` (smallest vec_id that links reach) and
     ``kept`` (whether that is the row's own). Vectors that are null, of length zero, empty, or hold a null or
-    non-finite number have no links, nor have those of another length than most. Equal vectors are compared once,
-    for all their copies; repeated rows are copies of each other. Other columns are not read.
+    non-finite number have no links; vectors are compared with others of their length. Equal vectors are compared
+    once, for all their copies; repeated rows are copies of each other. Other columns are not read.
 
-    The splits are fitted on at most 20,000 vectors, chosen by hash; every vector is then sent down every tree.
+    The splits are fitted on at most 20,000 vectors of a length, chosen by hash; every vector is then sent down every
+    tree. Up to 512 vectors of a length are one leaf.
     Inside the leaves all pairs are compared exactly, in double precision. A leaf with more than 2048 vectors is
     compared in tiles, so no task gets more than two parts of it.
     """
@@ -119,12 +120,8 @@ def similar_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFra
         .groupBy("hash", "check")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
-    width = F.size("embedding")
-    common = distinct.groupBy(width.alias("width")).count().orderBy(F.desc("count"), "width").first()
-    found = None
-    if common:
-        distinct = distinct.where(width == common["width"])
-        found = _links(distinct, common["count"], similarity)
+    lengths = distinct.groupBy(F.size("embedding").alias("width")).count().where("count > 1").collect()
+    found = _links(distinct, {row["width"]: row["count"] for row in lengths}, similarity) if not distinct.isEmpty() else None
     spark = table.sparkSession
     id_type = table.schema["vec_id"].dataType.simpleString()
     if found is None:
@@ -137,22 +134,33 @@ def similar_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFra
     )
 
 
-def _links(distinct: DataFrame, count: int, similarity: float) -> DataFrame:
-    """(hash, check, copies, links, component) of every distinct vector."""
-    sample = distinct.orderBy("hash").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
-    vectors = unit_vectors(sample)
+def _forest(distinct: DataFrame, width: int, count: int, similarity: float) -> Forest:
+    """Trees for the ``count`` vectors of length ``width``."""
+    sample = distinct.where(F.size("embedding") == width).orderBy("hash").limit(SAMPLE_ROWS).select("embedding")
+    vectors = unit_vectors(sample.toPandas()["embedding"])
     deepest = int(math.log2(max(1, len(vectors) / SAMPLE_PER_LEAF)))
     depth = min(deepest, max(0, math.ceil(math.log2(count / LEAF_ROWS))))
     # Half the standard deviation of how far a random projection takes apart two vectors at the limit.
-    margin = 0.5 * math.sqrt(2 * max(0.0, 1 - similarity) / vectors.shape[1])
-    forest = distinct.sparkSession.sparkContext.broadcast(Forest(vectors, depth, margin))
+    margin = 0.5 * math.sqrt(2 * max(0.0, 1 - similarity) / width)
+    return Forest(vectors, depth, margin)
+
+
+def _links(distinct: DataFrame, counts: dict[int, int], similarity: float) -> DataFrame:
+    """(hash, check, copies, links, component) of every distinct vector. ``counts`` has the lengths that several have."""
+    forests = {width: _forest(distinct, width, count, similarity) for width, count in counts.items() if count > LEAF_ROWS}
+    shared = distinct.sparkSession.sparkContext.broadcast(forests)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                rows, leaf = forest.value.leaves(unit_vectors(batch["embedding"]))
-                own = np.split(leaf, np.flatnonzero(np.diff(rows)) + 1)
-                yield batch.assign(leaves=own)
+            widths = batch["embedding"].map(len).to_numpy()
+            for width in np.unique(widths):
+                part = batch[widths == width]
+                # The leaves of each length have numbers of their own.
+                own = [np.array([int(width) << 32])] * len(part)
+                if width in shared.value:
+                    rows, leaf = shared.value[width].leaves(unit_vectors(part["embedding"]))
+                    own = np.split(leaf + (int(width) << 32), np.flatnonzero(np.diff(rows)) + 1)
+                yield part.assign(leaves=own)
 
     id_type = distinct.schema["vec_id"].dataType.simpleString()
     ids = f"vec_id {id_type}, hash long"

@@ -47,24 +47,28 @@ def measured(docs: DataFrame, host: str, path: str, *kept: Column) -> DataFrame:
     return docs.select(*kept, *sites, *(column.alias(name) for name, column in text_features(F.col("text")).items()))
 
 
-def train_quality_model(rows: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> PipelineModel:
+def train_quality_model(rows: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> PipelineModel | None:
     """Logistic regression of ``labels`` (doc_id, quality 0 or 1) on the features of ``rows``.
 
     At most ``most`` labelled rows are used, chosen by a hash of doc_id, so that training takes the same time at
-    any size. Labels that are null are left out.
+    any size. Labels that are null are left out. None if no row has a label.
     """
     good = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = rows.join(good, "doc_id").orderBy(F.xxhash64("doc_id"), "size").limit(most)
+    sample = cut_lineage(rows.join(good, "doc_id").orderBy(F.xxhash64("doc_id"), "size").limit(most))
+    if sample.isEmpty():
+        return None
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="inputs")
     model = LogisticRegression(
         featuresCol="inputs", labelCol="quality", probabilityCol="chances", rawPredictionCol="odds", predictionCol="class",
         regParam=0.001, maxIter=50,
     )
-    return Pipeline(stages=[inputs, model]).fit(cut_lineage(sample))
+    return Pipeline(stages=[inputs, model]).fit(sample)
 
 
-def with_evidence(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Replaces the features by ``evidence``: the chance of good quality from the text alone."""
+def with_evidence(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Replaces the features by ``evidence``: the chance of good quality from the text alone, even without a model."""
+    if model is None:
+        return rows.withColumn("evidence", F.lit(0.5)).drop(*FEATURES)
     chance = vector_to_array("chances")[1]
     used = [*FEATURES, "inputs", "odds", "chances", "class"]
     return model.transform(rows).withColumn("evidence", F.greatest(F.lit(SURE), F.least(F.lit(1 - SURE), chance))).drop(*used)
@@ -81,12 +85,19 @@ def site_quality(judged: DataFrame) -> tuple[DataFrame, float]:
     hosts = paths.groupBy("host").agg(F.sum("rows").alias("host_rows"), F.sum("good").alias("host_good"))
     total = paths.agg(F.sum("good") / F.sum("rows")).first()[0]
     overall = min(1 - SURE, max(SURE, 0.5 if total is None else total))
-    weight = prior_weight(hosts, F.col("host_good"), F.col("host_rows"), F.lit(overall))
-    host_share = (F.col("host_good") + weight * overall) / (F.col("host_rows") + weight)
-    both = paths.join(hosts.withColumn("host_share", host_share), "host")
-    weight = prior_weight(both, F.col("good"), F.col("rows"), F.col("host_share"))
-    share = (F.col("good") + weight * F.col("host_share")) / (F.col("rows") + weight)
-    return both.select("host", "path", "host_share", share.alias("path_share")), overall
+    host_weight = prior_weight(hosts, F.col("host_good"), F.col("host_rows"), F.lit(overall))
+    both = paths.join(hosts.withColumn("host_weight", F.lit(host_weight)), "host")
+    both = both.withColumn("host_share", shrunk("host_good", "host_rows", "host_weight", F.lit(overall)))
+    path_weight = prior_weight(both, F.col("good"), F.col("rows"), F.col("host_share"))
+    both = both.withColumn("path_weight", F.lit(path_weight))
+    return both.withColumn("path_share", shrunk("good", "rows", "path_weight", F.col("host_share"))), overall
+
+
+def shrunk(good: str, rows: str, weight: str, parent: Column, without: Column | None = None) -> Column:
+    """Share of good rows, drawn towards the ``parent`` share; ``without`` is the evidence of one row to leave out."""
+    others = F.col(rows) if without is None else F.col(rows) - 1
+    found = F.col(good) if without is None else F.greatest(F.col(good) - without, F.lit(0.0))
+    return (found + F.col(weight) * parent) / (others + F.col(weight))
 
 
 def prior_weight(groups: DataFrame, good: Column, rows: Column, parent: Column) -> float:
@@ -102,19 +113,25 @@ def prior_weight(groups: DataFrame, good: Column, rows: Column, parent: Column)
 
 
 def judge_sites(rows: DataFrame, sites: DataFrame, overall: float) -> DataFrame:
-    """Joins each row's evidence with its site's: their odds multiply, and the global odds count once."""
+    """Joins each row's evidence with that of the site's other rows: their odds multiply, and the global odds count once."""
     odds = lambda share: F.log(share / (1 - share))
     total = odds(F.col("evidence")) + odds(F.col("path_share")) - math.log(overall / (1 - overall))
     quality = 1 / (1 + F.exp(-total))
-    return with_lookup(rows, sites, ["host", "path"]).withColumn("quality", quality).withColumn("accepted", quality >= ACCEPTED_FROM)
+    own = F.col("evidence")
+    joined = with_lookup(rows, sites.drop("host_share", "path_share"), ["host", "path"])
+    joined = joined.withColumn("host_share", shrunk("host_good", "host_rows", "host_weight", F.lit(overall), own))
+    joined = joined.withColumn("path_share", shrunk("good", "rows", "path_weight", F.col("host_share"), own))
+    joined = joined.drop("host_good", "host_rows", "host_weight", "good", "rows", "path_weight")
+    return joined.withColumn("quality", quality).withColumn("accepted", quality >= ACCEPTED_FROM)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """Quality of every row of ``docs`` (doc_id, text, and the columns that ``host`` and ``path`` name).
 
     Returns ``evidence`` (from the text), ``host_share`` and ``path_share`` (posterior shares of good documents
-    of the site and its section), ``quality`` (all of it together) and ``accepted`` (0.5 or more). Null texts
-    count as empty; null hosts and paths are a site of their own; repeated rows are each judged.
+    of the site and its section, without the document itself), ``quality`` (all of it together) and ``accepted`` (0.5
+    or more). Null texts count as empty; null hosts and paths are a site of their own; repeated rows are each judged.
+    If no document has a label, nothing tells good from bad: all have a quality of 0.5 and are accepted.
     """
     rows = cut_lineage(measured(docs, host, path, F.col("doc_id")))
     judged = with_evidence(rows, train_quality_model(rows, labels))
