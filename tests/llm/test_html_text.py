@@ -51,6 +51,22 @@ def test_title_and_lead_beside_the_body(spark):
     assert extracted(spark, rows) == dict(enumerate(pages.values()))
 
 
+def test_parts_of_an_article_named_like_noise(spark):
+    """Headings, sections and tables whose names tell a subject stay; menus, comments and adverts still go."""
+    long = "<p>" + "Long text. " * 50 + "</p>"
+    text = ("Long text. " * 50).strip()
+    pages = {
+        f'<article>{long}<section id="search-algorithms"><h2>Search</h2><p>Binary.</p></section></article>': f"{text}\nSearch\nBinary.",
+        f'<article>{long}<h2 id="comments">On comments</h2><p>One.</p><h2 id="navigation-menu">Menus</h2></article>': f"{text}\nOn comments\nOne.\nMenus",
+        f'<article>{long}<div class="table-widget"><table><tr><td>1<td>2</table></div></article>': f"{text}\n1\n2",
+        f"<div class=page><nav>Menu</nav><div class=in>Intro.</div><div class=body>{long}</div><div class=out>End.</div></div>": f"Intro.\n{text}\nEnd.",
+        f'<article>{long}<div class="post-comments"><p>Nice!</p></div><div id="comment-list">Nice!</div></article>': text,
+        f'<article>{long}<div class="acme-promo">Buy</div><ul class="quick-menu"><li><a href=x>Other page</a></ul></article>': text,
+    }
+    rows = [(i, f"http://{i}.org/", f"<body>{html}") for i, html in enumerate(pages)]
+    assert extracted(spark, rows) == dict(enumerate(pages.values()))
+
+
 def test_pages_of_a_host_agree(spark):
     """A page whose sidebar-like list is longer than its article is read like the others of its host."""
     odd_one = '<html><body class="home"><div class="text-9 main"><p>Short.</p></div><div class="list"><p>' + "other page " * 200

@@ -42,6 +42,15 @@ NOISE_NAMES = frozenset(
     "cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Noise names that articles also use for their own parts, such as a table-widget. With other words they count only for
+# elements that are mostly links.
+SHARED_NAMES = frozenset("banner footer form header menu navigation notice notices related search share sharing social widget".split())
+# Words that only tell where an element is or that it holds something. An id of other words names a subject.
+PLACE_WORDS = frozenset(
+    "0 area article bar bottom block body box column container content entry first group holder inner item js last latest left list "
+    "main new outer page panel post primary recent right row secondary section side site text title top unit user wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # First words of names that say what a page has or is about, not what the element is: has-sidebar, category-social.
 ABOUT = frozenset("has no with without is category tag format".split())
 MAIN_TAGS = frozenset(["article", "main"])
@@ -50,20 +59,21 @@ AROUND_TAGS = frozenset(["html", "body", "form"])
 NEVER_AROUND = NOISE_TAGS - AROUND_TAGS
 AROUND = 4
 # Elements that stand beside the article, in what holds the whole page.
-FRAME_TAGS = frozenset(["nav", "aside"])
+FRAME_TAGS = frozenset(["nav", "aside", "footer"])
 PASSED_UP = 0.8
 
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element: its tag and classes from the root on, if it is noise by its tag or names, and the
-    depth of the innermost noise."""
+    """An open or closed element: its tag and classes from the root on, if it is noise by its tag or names (or would be
+    if it is mostly links), and the depth of the innermost noise."""
 
     parent: int
     tag: str
     path: str
     depth: int
     noisy: bool
+    noisy_links: bool = False
     noise: int = 0
 
 
@@ -121,6 +131,7 @@ def parse(html: str) -> Page:
     add_text(html[at:])
     if block:
         page.blocks.append(block)
+    mark_link_lists(page)
     mark_noise(page)
     return page
 
@@ -129,13 +140,33 @@ def _element(tag: str, rest: str, parent: int, above: Element) -> Element:
     names: dict[str, list[str]] = {}
     for key, value in NAMES.findall(rest) if rest else ():
         names[key.lower()] = unescape(value.strip("\"'")).lower().split()
-    parts = [re.split(r"[-_:]+", name) for found in names.values() for name in found]
-    # An article's names tell its subject too, so only their first words count.
-    words = {word for part in parts if part[0] not in ABOUT for word in (part[:1] if tag in MAIN_TAGS else part)}
     classes = "".join(f".{re.sub('[0-9]+', '0', name)}" for name in sorted(names.get("class", ())))
-    depth = above.depth + 1
-    noisy = tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(words)
-    return Element(parent, tag, f"{above.path}/{tag}{classes}", depth, noisy)
+    sure = maybe = False
+    for key, found in names.items() if tag not in HEADINGS else ():
+        for name in found:
+            parts = re.split(r"[-_:]+", re.sub("[0-9]+", "0", name))
+            # An article's names tell its subject too, so only their first words count.
+            words = set(parts[:1] if tag in MAIN_TAGS else parts)
+            noise = words & NOISE_NAMES
+            if noise and parts[0] not in ABOUT:
+                plain = words <= NOISE_NAMES | PLACE_WORDS
+                sure |= plain or key != "id" and not noise <= SHARED_NAMES
+                maybe |= not plain
+    return Element(parent, tag, f"{above.path}/{tag}{classes}", above.depth + 1, tag in NOISE_TAGS or sure, maybe and not sure)
+
+
+def mark_link_lists(page: Page) -> None:
+    """Makes elements noise that have a name of noise among others, if they hold more text in links than outside."""
+    elements = page.elements
+    if not any(element.noisy_links for element in elements):
+        return
+    outside = [0] * len(elements)
+    for block in page.blocks:
+        for place, linked, text in block:
+            outside[place] += -len(text.strip()) if linked else len(text.strip())
+    for place in range(len(elements) - 1, 0, -1):
+        elements[place].noisy |= elements[place].noisy_links and outside[place] < 0
+        outside[elements[place].parent] += outside[place]
 
 
 def mark_noise(page: Page) -> None:
@@ -215,7 +246,7 @@ def whole_article(page: Page, path: str) -> set[int]:
     """The containers at ``path``, or the outermost element around them that adds text of the article.
 
     That is text directly in it, a main heading that they lack, or sections beside them. Sections count only
-    inside what holds no menu or sidebar, as beside those they can be anything.
+    inside what is no frame of a whole page, with a sidebar or both a menu and a footer, as there they can be anything.
     """
     elements = page.elements
     found = [place for place, element in enumerate(elements) if element.path == path]
@@ -226,14 +257,16 @@ def whole_article(page: Page, path: str) -> set[int]:
     while place >= 0:
         around.add(place)
         place = elements[place].parent
-    joint, inside, frame, headed = [0] * len(elements), [False] * len(elements), 0, False
+    joint, inside, headed = [0] * len(elements), [False] * len(elements), False
+    beside: dict[int, set[str]] = defaultdict(set)
     noise = max(elements[place].noise for place in found)
     for place, element in enumerate(elements):
         joint[place] = place if place in around else joint[element.parent]
         inside[place] = element.path == path or place > 0 and inside[element.parent]
         if element.tag in FRAME_TAGS and joint[place] != found[0]:
-            frame = max(frame, joint[place])
+            beside[joint[place]].add(element.tag)
         headed |= inside[place] and element.tag == "h1"
+    frame = max((top for top, tags in beside.items() if "aside" in tags or len(tags) > 1), default=0)
     outermost = found[0]
     for block in page.blocks:
         for place, linked, text in block:
