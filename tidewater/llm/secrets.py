@@ -17,14 +17,27 @@ from pyspark.sql import functions as F
 
 # A run of key characters that no other key character precedes.
 CANDIDATE = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}"
-WORDS_BEFORE, WORDS_AFTER = 4, 2
+WORDS_BEFORE, WORDS_AFTER, CONTEXT = 4, 2, 200
 REPLACEMENT = "[secret]"
 
 SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer|signature"
-# A secret word and an assignment sign, and the value after them: up to its closing quote, or without marks at its end.
+# A secret word and an assignment sign, or a user name in an address or a command line, and the value after them.
 NAMED = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}[\"'`]?\s*(?::=|=>|[:=])\s*[\"'`]?"
-VALUE = r"""(?:(?<=")[^"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|(?<!["'`])[^\s"'`:=>][^\s"'`]*(?<![,;.)\]}>&]))"""
+LOGIN = r"(?:://[^\s:/@]{0,60}:(?=[^\s/@]{1,200}@)|\s(?:-u|--user)[ =][\"']?[^\s:\"']{1,60}:)"
+# Up to its closing quote, or without marks at its end. Without quotes, a plain word is prose: "the secret: patience".
+PROSE = r"(?![A-Za-z][a-z]{0,20}(?:[-'\u2019][a-z]{1,20}){0,3}(?:[\s\"'`,;.:!?)\]}>&]|$))"
+VALUE = rf"""(?:(?<=")[^"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|(?<!["'`]){PROSE}[^\s"'`:=>][^\s"'`]*(?<![,;.)\]}}>&]))"""
 ASSIGNED = f"({NAMED})({VALUE})"
+# A quoted password can have several words.
+PHRASE = r"""((?i:passw|pwd|pass.?phrase)[A-Za-z0-9_-]{0,20}["'`]?\s*(?::=|=>|[:=])\s*["'`])((?<=")[^"\n]{1,200}(?=")|(?<=')[^'\n]{1,200}(?=')|(?<=`)[^`\n]{1,200}(?=`))"""
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[\s\S]{0,20000}?-----END [A-Z ]{0,40}PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{16,})*+)"
+)
+ANY = f"({KEY_BLOCK})|{PHRASE}|{ASSIGNED}|({LOGIN})([^\\s@\"']+)|({CANDIDATE})"
+LOGIN_BEFORE = r"(?:://[^\s:/@]*|(?:-u|--user)[ =][\"']?[^\s:\"']+):$"
+BEGIN, END = "\u0001", "\u0002"  # marks around a candidate while a text is worked on
+MARKED = f"$2$4$6{BEGIN}$1$3$5$7$8{END}"
 HARMLESS_WORDS = "commit|sha-?[0-9]|md5|checksum|hash|digest|uuid|guid|revision|etag|build|version|image|file|page|order|isbn"
 PLACEHOLDERS = "x{4,}|0{6,}|(.)\\1{5,}|12345|abcdef|example|sample|your|change|dummy|placeholder"
 TEST_PATHS = "test|example|sample|doc|fixture|mock|demo"
@@ -66,7 +79,7 @@ def with_features(findings: DataFrame) -> DataFrame:
             "dictionary": 1 - uncovered / F.length(value),
             "marks": _share("[./_-]", value),
             "placeholder": small.rlike(PLACEHOLDERS),
-            "secret_word": near.rlike(SECRET_WORDS),
+            "secret_word": near.rlike(SECRET_WORDS) | F.coalesce("before", F.lit("")).rlike(LOGIN_BEFORE),
             "harmless_word": near.rlike(HARMLESS_WORDS),
             "assigned": F.coalesce("before", F.lit("")).rlike("[:=]\\s*[\"'`]?$"),
             "test_path": F.lower(F.coalesce("path", F.lit(""))).rlike(TEST_PATHS),
@@ -97,6 +110,7 @@ def starter_findings(spark: SparkSession, each: int = 40) -> DataFrame:
         lambda: chars(string.ascii_letters, 20, 40),
         lambda: chars(letters + "@!#$%&*?", 6, 20),
         lambda: word() + draw.choice(["", "@", "!", "#", "$"]) + chars(string.digits, 1, 4),
+        lambda: " ".join(word() for _ in range(draw.randint(3, 6))),
     ]
     harmless_shapes = [
         lambda: chars(hexes, 32, 64),
@@ -141,41 +155,40 @@ def train_forest(findings: DataFrame, trees: int = 30, depth: int = 8) -> Pipeli
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source") -> DataFrame:
     """One row per candidate in ``docs`` (doc_id, text, and the column named by ``path``).
 
-    A candidate is a run of at least 16 key characters, or any value without white space that is assigned to a
-    secret word, as in ``password: value``. Returns ``place`` (the number of its word
-    in the text, from 0), ``candidate``, ``chance`` from the forest and ``is_secret`` (0.5 or more). The forest
-    looks at length, changes between kinds of characters, how much dictionary words cover, the path, and the
+    A candidate is a run of at least 16 key characters, a value that is assigned to a secret word, as in
+    ``password: value``, a password in an address or a command line, or a whole block with a private key. A value
+    without quotes that is a plain word is prose. Returns ``place`` (the number of the word in the text, from 0, in which
+    it begins), ``candidate``, ``chance`` from the forest and ``is_secret`` (0.5 or more; key blocks always are). The
+    forest looks at length, changes between kinds of characters, how much dictionary words cover, the path, and the
     words around. It is trained from ``findings``, by default from ``starter_findings``.
 
     Null and empty texts have no candidates; a text with a secret twice, or a repeated row, gives a row for each.
     """
     model = train_forest(starter_findings(docs.sparkSession) if findings is None else findings)
-    words = docs.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED)).select(
-        "doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"\s+").alias("words")
-    )
-    near = lambda i: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i))
-    places = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda i: F.get("words", i).rlike(CANDIDATE) | near(i).rlike(ASSIGNED),
+    # One pass marks all candidates. Cut at the marks, a text gives each candidate between what is before and after it.
+    marked = F.regexp_replace(F.translate("text", BEGIN + END, ""), F.lit(ANY), F.lit(MARKED))
+    texts = docs.where(F.col("text").rlike(ANY)).select("doc_id", F.col(path).cast("string").alias("path"), marked.alias("marked"))
+    begins = lambda word: F.length(word) - F.length(F.replace(word, F.lit(BEGIN), F.lit("")))
+    places = F.flatten(F.transform(F.split("marked", r"\s+"), lambda word, place: F.array_repeat(place, begins(word))))
+    pieces = F.transform(
+        F.split("marked", BEGIN),
+        lambda piece: F.struct(
+            F.substring_index(piece, END, 1).alias("candidate"),
+            F.left(F.substring_index(piece, END, -1), F.lit(CONTEXT)).alias("after"),
+            F.translate(F.right(piece, F.lit(CONTEXT)), END, "").alias("before_next"),
+        ),
     )
-    context = lambda first, count: F.array_join(F.slice("words", first, count), " ")
-    first = F.greatest(F.col("place") - WORDS_BEFORE, F.lit(0))
-    found = (
-        words.withColumn("place", F.explode(places))
-        .select(
-            "doc_id",
-            "path",
-            "place",
-            F.col("words")[F.col("place")].alias("word"),
-            context(first + 1, F.col("place") - first).alias("words_before"),
-            context(F.col("place") + 2, F.lit(WORDS_AFTER)).alias("after"),
-        )
-        .withColumn("name", F.regexp_extract(F.concat("words_before", F.lit(" ")), f"{NAMED}$", 0))
-        .withColumn("values", F.regexp_extract_all(F.concat("name", "word"), F.lit(ASSIGNED), 2))
-        .withColumn("candidate", F.explode(F.array_union("values", F.regexp_extract_all("word", F.lit(CANDIDATE), 0))))
-        .withColumn("before", F.concat_ws(" ", "words_before", F.left("word", F.position("candidate", "word") - 1)))
+    rows = texts.select("doc_id", "path", places.alias("places"), pieces.alias("pieces"))
+    found = rows.select("doc_id", "path", "pieces", F.posexplode("places").alias("number", "place")).select(
+        "doc_id",
+        "path",
+        "place",
+        F.get("pieces", F.col("number") + 1)["candidate"].alias("candidate"),
+        F.regexp_extract(F.get("pieces", F.col("number"))["before_next"], rf"(?:\S+\s+){{0,{WORDS_BEFORE}}}\S*$", 0).alias("before"),
+        F.regexp_extract(F.get("pieces", F.col("number") + 1)["after"], rf"^\S*\s*((?:\S+\s*){{0,{WORDS_AFTER}}})", 1).alias("after"),
     )
     chance = vector_to_array("chances")[1]
+    chance = F.when(F.col("candidate").startswith("-----BEGIN"), 1.0).otherwise(chance)
     return model.transform(with_features(found)).select(
         "doc_id", "place", "candidate", chance.alias("chance"), (chance >= 0.5).alias("is_secret")
     )
@@ -192,13 +205,13 @@ def without_secrets(docs: DataFrame, findings: DataFrame | None = None, path: st
         .groupBy(F.col("doc_id").alias("found_in"))
         .agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("secrets"))
     )
-    suspect = F.coalesce(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED), F.lit(False))
+    suspect = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     rows = docs.where(suspect).select(F.struct("*").alias("row"))
     # A short password can be a part of other words, so assigned values are replaced where they are assigned.
     quoted = lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    assigned = lambda text, secret: F.regexp_replace(text, F.concat(F.lit(f"({NAMED})"), quoted(secret)), F.lit(f"$1{REPLACEMENT}"))
+    assigned = lambda text, secret: F.regexp_replace(text, F.concat(F.lit(f"({NAMED}|{LOGIN})"), quoted(secret)), F.lit(f"$1{REPLACEMENT}"))
     named = F.aggregate("secrets", F.col("row.text"), assigned)
-    runs = F.filter("secrets", lambda secret: secret.rlike(f"^{CANDIDATE}$"))
+    runs = F.filter("secrets", lambda secret: secret.rlike(rf"^{CANDIDATE}$|\s"))
     clean = F.aggregate(runs, named, lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     changed = {"text": F.coalesce(clean, F.col("row.text"))}
     if "n_chars" in docs.columns:
