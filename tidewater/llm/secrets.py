@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import string
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -36,6 +37,8 @@ KEY_BLOCK = (
 )
 ANY = f"({KEY_BLOCK})|{PHRASE}|{ASSIGNED}|({LOGIN})([^\\s@\"']+)|({CANDIDATE})"
 LOGIN_BEFORE = r"(?:://[^\s:/@]*|(?:-u|--user)[ =][\"']?[^\s:\"']+):$"
+# What every match of ANY that is no run of key characters holds, in small letters.
+HINTS = ["token", "secret", "pass", "pwd", "api", "access", "private", "credential", "auth", "bearer", "signature", "://", "-u", "--user"]
 BEGIN, END = "\u0001", "\u0002"  # marks around a candidate while a text is worked on
 MARKED = f"$2$4$6{BEGIN}$1$3$5$7$8{END}"
 HARMLESS_WORDS = "commit|sha-?[0-9]|md5|checksum|hash|digest|uuid|guid|revision|etag|build|version|image|file|page|order|isbn"
@@ -56,6 +59,14 @@ FEATURES = [
 ]
 
 
+def may_hold_secrets(text: Column) -> Column:
+    """Whether a text has a candidate. Without a word or sign that goes with assigned values, only runs are looked for."""
+    small = F.lower(text)
+    hints = [small.contains(hint) for hint in HINTS]
+    found = text.rlike(CANDIDATE) | (reduce(lambda a, b: a | b, hints) & text.rlike(ANY))
+    return F.coalesce(found, F.lit(False))
+
+
 def _share(pattern: str, of: Column) -> Column:
     return F.regexp_count(of, F.lit(pattern)) / F.length(of)
 
@@ -167,7 +178,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
     model = train_forest(starter_findings(docs.sparkSession) if findings is None else findings)
     # One pass marks all candidates. Cut at the marks, a text gives each candidate between what is before and after it.
     marked = F.regexp_replace(F.translate("text", BEGIN + END, ""), F.lit(ANY), F.lit(MARKED))
-    texts = docs.where(F.col("text").rlike(ANY)).select("doc_id", F.col(path).cast("string").alias("path"), marked.alias("marked"))
+    texts = docs.where(may_hold_secrets(F.col("text"))).select("doc_id", F.col(path).cast("string").alias("path"), marked.alias("marked"))
     begins = lambda word: F.length(word) - F.length(F.replace(word, F.lit(BEGIN), F.lit("")))
     places = F.flatten(F.transform(F.split("marked", r"\s+"), lambda word, place: F.array_repeat(place, begins(word))))
     pieces = F.transform(
@@ -205,7 +216,7 @@ def without_secrets(docs: DataFrame, findings: DataFrame | None = None, path: st
         .groupBy(F.col("doc_id").alias("found_in"))
         .agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("secrets"))
     )
-    suspect = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    suspect = may_hold_secrets(F.col("text"))
     rows = docs.where(suspect).select(F.struct("*").alias("row"))
     # A short password can be a part of other words, so assigned values are replaced where they are assigned.
     quoted = lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
