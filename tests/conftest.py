@@ -18,7 +18,7 @@ def spark():
     s = build_session(
         "tidewater-tests",
         master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tw-ckpt-")},
+        conf={"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tw-ckpt-")},
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s
