@@ -37,8 +37,8 @@ KEY_BLOCK = (
 )
 ANY = f"({KEY_BLOCK})|{PHRASE}|{ASSIGNED}|({LOGIN})([^\\s@\"']+)|({CANDIDATE})"
 LOGIN_BEFORE = r"(?:://[^\s:/@]*|(?:-u|--user)[ =][\"']?[^\s:\"']+):$"
-# What every match of ANY that is no run of key characters holds, in small letters.
-HINTS = ["token", "secret", "pass", "pwd", "api", "access", "private", "credential", "auth", "bearer", "signature", "://", "-u", "--user"]
+# Every match of ANY that is no run of key characters has one of these.
+HINTS = [":", "=", "-----BEGIN"]
 BEGIN, END = "\u0001", "\u0002"  # marks around a candidate while a text is worked on
 MARKED = f"$2$4$6{BEGIN}$1$3$5$7$8{END}"
 HARMLESS_WORDS = "commit|sha-?[0-9]|md5|checksum|hash|digest|uuid|guid|revision|etag|build|version|image|file|page|order|isbn"
@@ -60,9 +60,8 @@ FEATURES = [
 
 
 def may_hold_secrets(text: Column) -> Column:
-    """Whether a text has a candidate. Without a word or sign that goes with assigned values, only runs are looked for."""
-    small = F.lower(text)
-    hints = [small.contains(hint) for hint in HINTS]
+    """Whether a text has a candidate. Without a sign that goes with assigned values, only runs are looked for."""
+    hints = [text.contains(hint) for hint in HINTS]
     found = text.rlike(CANDIDATE) | (reduce(lambda a, b: a | b, hints) & text.rlike(ANY))
     return F.coalesce(found, F.lit(False))
 
