@@ -5,7 +5,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tidewater.llm.decontamination import FmIndex, cut_out, find_passages, suffix_order, without_passages
+from tidewater.llm import decontamination
+from tidewater.llm.decontamination import FmIndex, cut_out, find_passages, phrase_blocks, suffix_order, without_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
@@ -52,6 +53,18 @@ def test_equals_comparison_of_all_windows(spark, documents, odd_texts):
     assert len(found) == len(texts)
 
 
+def test_a_large_benchmark_is_read_in_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    draw = random.Random(4)
+    text = lambda count: " ".join(draw.choices("abcdefgh", k=count))
+    items = [(i, text(draw.randint(0, 40))) for i in range(60)] + [(60, text(900))]
+    texts = [text(draw.randint(0, 80)) for _ in range(60)]
+    benchmark = benchmark_of(spark, items)
+    assert len(phrase_blocks(benchmark, 4)) > 5
+    for row in find_passages(documents(texts), benchmark, window=4).collect():
+        assert (row["n_words"], row["n_hit"], row["items"]) == expected_hits(texts[row["doc_id"]], items, 4)
+
+
 def test_only_passages_are_cut_out(spark, documents):
     passage = "one two three four five six seven eight nine ten eleven"
     texts = [f"Before, {passage.upper()}! After é.", passage, None, "clean text", f"{passage} é {passage}", passage[:40]]

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from hashlib import sha256
+from functools import lru_cache
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.slices import text_slices
-from tidewater.llm.words import Words, hashed_words, rolled
+from tidewater.llm.words import Words, hashed_words
+from tidewater.session import checkpoint_dir
 
 WINDOW = 10
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 SAMPLE_STEP = 8
 END, BREAK, FIRST_WORD = 0, 1, 2
 
@@ -103,17 +107,21 @@ class Phrases:
         words = hashed_words([(text or "").encode().lower() for _, text in items])
         self.words = np.unique(words.hashes)
         codes = np.searchsorted(self.words, words.hashes) + FIRST_WORD
-        bounds = np.searchsorted(words.text, np.arange(len(items) + 1)).tolist()
-        rows: dict[tuple[int, ...], set[int]] = {}
-        for item, (begin, end) in enumerate(zip(bounds, bounds[1:])):
-            size = min(window, end - begin)
-            for at in range(begin, end - size + 1) if size else ():
-                rows.setdefault(tuple(codes[at : at + size].tolist()), set()).add(item)
-        self.lengths = np.array([len(row) for row in rows], dtype=np.int64)
-        self.rows = np.zeros((len(rows), window), dtype=np.int64)
-        for i, row in enumerate(rows):
-            self.rows[i, window - len(row) :] = row
-        self.items = [sorted(found) for found in rows.values()]
+        bounds = np.searchsorted(words.text, np.arange(len(items) + 1))
+        size = np.minimum(window, np.diff(bounds))
+        counts = np.where(size > 0, np.diff(bounds) - size + 1, 0)
+        item = np.repeat(np.arange(len(items)), counts)
+        start = np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        place = np.arange(window) - window + size[item][:, None]
+        rows = np.where(place >= 0, codes[start[:, None] + np.maximum(place, 0)], 0)
+        self.rows, phrase = np.unique(rows, axis=0, return_inverse=True)
+        self.lengths = np.count_nonzero(self.rows, axis=1)
+        phrase, self.item = np.unique(np.stack([phrase.reshape(-1), item]), axis=1)
+        self.first_item = np.searchsorted(phrase, np.arange(len(self.rows) + 1))
+
+    def items(self, phrase: int) -> list[str]:
+        """Ids of the items that hold a phrase."""
+        return [self.ids[item] for item in self.item[self.first_item[phrase] : self.first_item[phrase + 1]]]
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """(phrase, number of its first word) of each occurrence in a shard of documents.
@@ -158,7 +166,7 @@ def search(texts: Sequence[str], blocks: Iterable[Phrases]) -> list[Found]:
         np.add.at(cover, word, 1)
         np.add.at(cover, word + phrases.lengths[phrase], -1)
         for p, t in np.unique(np.stack([phrase, words.text[word]]), axis=1).T.tolist():
-            items[t].update(phrases.ids[item] for item in phrases.items[p])
+            items[t].update(phrases.items(p))
     hit = np.cumsum(cover[:-1]) > 0
     n_words, n_hit = (np.bincount(x, minlength=len(texts)).tolist() for x in (words.text, words.text[hit]))
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
@@ -172,22 +180,48 @@ def search(texts: Sequence[str], blocks: Iterable[Phrases]) -> list[Found]:
     return [Found(*found) for found in zip(n_words, n_hit, map(sorted, items), spans)]
 
 
-def phrase_blocks(benchmark: DataFrame, window: int = WINDOW) -> list[Broadcast]:
-    """The benchmark's phrases as broadcast blocks of at most 8 MB of text (or one longer item).
+def phrase_blocks(benchmark: DataFrame, window: int = WINDOW) -> list[str]:
+    """Writes the benchmark's phrases to the shared checkpoint folder and returns the files.
 
-    A task holds one block at a time, so its memory has a bound whatever the benchmark's size.
+    Tasks build them. A file has the phrases of some 4 MB of text, at most 8 MB or one longer item.
     """
-    context, blocks, block, size = benchmark.sparkSession.sparkContext, [], [], 0
-    for item in benchmark.select("item_id", "text").toLocalIterator():
-        length = len((item["text"] or "").encode())
-        if block and size + length > BLOCK_BYTES:
-            blocks.append(Phrases(block, window))
+    items = benchmark.select("item_id", "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            phrases = Phrases(block, window)
+            if len(phrases.rows):
+                yield pa.RecordBatch.from_pydict({"phrases": [pickle.dumps(phrases)]})
+
+    path = f"{checkpoint_dir(benchmark.sparkSession)}/phrases-{uuid4().hex}"
+    blocks = items.repartition(size // BLOCK_BYTES + 1).mapInArrow(built, "phrases binary")
+    blocks.write.option("maxRecordsPerFile", 1).parquet(path)
+    return sorted(benchmark.sparkSession.read.schema("phrases binary").parquet(path).inputFiles())
+
+
+def _blocks(items: Iterable[tuple[object, str | None]]) -> Iterator[list[tuple[object, str | None]]]:
+    block, size = [], 0
+    for item_id, text in items:
+        length = len((text or "").encode())
+        if block and size + length > 2 * BLOCK_BYTES:
+            yield block
             block, size = [], 0
-        block.append((item["item_id"], item["text"]))
+        block.append((item_id, text))
         size += length
     if block:
-        blocks.append(Phrases(block, window))
-    return [context.broadcast(block) for block in blocks if len(block.rows)]
+        yield block
+
+
+@lru_cache(maxsize=1)
+def _read_block(file: str) -> list[Phrases]:
+    """The phrases in a file. A task keeps the last one only, so its memory has a bound whatever the benchmark's size."""
+    files, path = FileSystem.from_uri(file)
+    return [pickle.loads(block) for block in read_table(path, filesystem=files)["phrases"].to_pylist()]
+
+
+def _read_blocks(files: Sequence[str]) -> Iterator[Phrases]:
+    return (phrases for file in files for phrases in _read_block(file))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -199,11 +233,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     of the UTF-8 text that merged passages take). Null texts have no words; items without words match nothing.
     Other columns are not read.
     """
-    blocks = phrase_blocks(benchmark, window)
+    files = phrase_blocks(benchmark, window)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for part in text_slices(batch["text"].to_pylist()) for row in search(part, (b.value for b in blocks))]
+            rows = [row for part in text_slices(batch["text"].to_pylist()) for row in search(part, _read_blocks(files))]
             columns = zip(*rows) if rows else ([], [], [], [])
             spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             types = (pa.int64(), pa.int64(), pa.list_(pa.string()), spans)
@@ -227,13 +261,13 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     Only the passages go, and rows of which nothing but passages is left. ``n_chars``, if there, counts the new
     text. Rows without a passage stay as they are.
     """
-    blocks = phrase_blocks(benchmark, window)
+    files = phrase_blocks(benchmark, window)
     text_at = docs.columns.index("text")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = batch.column(text_at).to_pylist(), []
-            rows = (row for part in text_slices(texts) for row in search(part, (b.value for b in blocks)))
+            rows = (row for part in text_slices(texts) for row in search(part, _read_blocks(files)))
             for i, row in enumerate(rows):
                 keep.append(row.n_hit == 0 or row.n_hit < row.n_words)
                 if row.spans:
