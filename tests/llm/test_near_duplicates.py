@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 import re
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from tidewater.llm import near_duplicates
 from tidewater.llm.components import connected_components
 from tidewater.llm.near_duplicates import banding, one_of_each, shared_counts, similar_documents
-from tidewater.llm.near_vectors import similar_vectors
+from tidewater.llm.near_vectors import similar_vectors, split_again
 
 WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
 
@@ -104,8 +105,9 @@ def test_components_of_chains_rings_and_stars(spark):
     assert sorted(map(tuple, found)) == sorted((node, group[node]) for node in {n for link in links for n in link})
 
 
-@pytest.mark.parametrize("tile", [2048, 40])
-def test_vectors_equal_all_pairs(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile,sample", [(2048, 20_000), (40, 20_000), (2048, 40)])
+def test_vectors_equal_all_pairs(spark, monkeypatch, tile, sample):
+    monkeypatch.setattr("tidewater.llm.near_vectors.SAMPLE_ROWS", sample)
     monkeypatch.setattr("tidewater.llm.near_vectors.LEAF_ROWS", 60)
     monkeypatch.setattr("tidewater.llm.tiles.TILE_ROWS", tile)
     draw = np.random.default_rng(3)
@@ -125,6 +127,22 @@ def test_vectors_equal_all_pairs(spark, monkeypatch, tile):
     assert [(row["component_id"], row["kept"]) for row in rows] == [(group[i], group[i] == i) for i in range(len(rows))]
 
 
+def test_large_leaves_are_split_unless_all_is_near(spark, monkeypatch):
+    monkeypatch.setattr("tidewater.llm.near_vectors.LEAF_ROWS", 100)
+    draw = np.random.default_rng(7)
+    spread, near = draw.standard_normal((2000, 32)), 10 + 0.01 * draw.standard_normal((500, 32))
+    leaf_of = [1] * 2000 + [2] * 500 + [3] * 50
+    vectors = np.vstack([spread, near, draw.standard_normal((50, 32))]).tolist()
+    rows = [(i, i * 7919, 1, v, [leaf]) for i, (v, leaf) in enumerate(zip(vectors, leaf_of))]
+    table = spark.createDataFrame(rows, "vec_id long, hash long, copies long, embedding array<double>, leaves array<long>")
+    found = split_again(table, 0.9).collect()
+    assert sorted(row["vec_id"] for row in found) == list(range(2550))
+    sizes = Counter((leaf_of[row["vec_id"]], leaf) for row in found for leaf in row["leaves"])
+    assert max(size for (old, _), size in sizes.items() if old == 1) < 400
+    assert [size for (old, _), size in sizes.items() if old > 1] == [500, 50]
+    assert len({leaf for _, leaf in sizes}) == len(sizes)
+
+
 def groups_of_many(links, count):
     group = np.arange(count)
     a, b = np.array(links).T

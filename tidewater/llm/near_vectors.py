@@ -19,6 +19,8 @@ TREES = 8
 LEAF_ROWS = 512
 SAMPLE_ROWS = 20_000
 SAMPLE_PER_LEAF = 16
+MOST = 0.8
+LEVELS_AGAIN = 5
 BLOCK_ROWS = 1024
 
 
@@ -26,17 +28,20 @@ class Forest:
     """Trees that split vectors by random projections, again and again.
 
     Vectors within ``margin`` of a split go down both sides, so that near ones seldom part; where they do, another
-    tree finds them.
+    tree finds them. Where most would go down both sides, all stay on one. ``splits`` come from a forest of the same
+    size and seed that was fitted on a sample.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int, margin: float, trees: int = TREES):
+    def __init__(self, width: int, depth: int, margin: float, trees: int = TREES, seed: int = 11, splits: np.ndarray | None = None):
         self.depth, self.margin, self.trees = depth, margin, trees
-        draw = np.random.default_rng(11)
-        self.directions = draw.standard_normal((trees, 2**depth, sample.shape[1]))
+        self.directions = np.random.default_rng(seed).standard_normal((trees, 2**depth, width))
         self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
-        self.splits = np.zeros((trees, 2**depth))
-        for tree in range(trees):
+        self.splits = np.zeros((trees, 2**depth)) if splits is None else splits
+
+    def fit(self, sample: np.ndarray) -> Forest:
+        for tree in range(self.trees):
             self._descend(tree, sample, fit=True)
+        return self
 
     def _descend(self, tree: int, vectors: np.ndarray, fit: bool = False) -> list[tuple[int, np.ndarray]]:
         """(leaf, rows) of all leaves that get rows. Node n has the children 2n and 2n + 1."""
@@ -46,7 +51,9 @@ class Forest:
             for node, rows in level:
                 at = vectors[rows] @ self.directions[tree, node]
                 if fit and len(rows):
-                    self.splits[tree, node] = np.median(at)
+                    split = np.median(at)
+                    both = np.mean(np.abs(at - split) <= self.margin)
+                    self.splits[tree, node] = split if both < MOST else np.inf
                 split = self.splits[tree, node]
                 below += [(2 * node, rows[at <= split + self.margin]), (2 * node + 1, rows[at >= split - self.margin])]
             level = below
@@ -108,7 +115,8 @@ def similar_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFra
     once, for all their copies; repeated rows are copies of each other. Other columns are not read.
 
     The splits are fitted on at most 20,000 vectors of a length, chosen by hash; every vector is then sent down every
-    tree. Up to 512 vectors of a length are one leaf.
+    tree. Up to 512 vectors of a length are one leaf. A table too large for these trees has its large leaves split
+    again, each by a sample of its own, so that leaves do not grow with it.
     Inside the leaves all pairs are compared exactly, in double precision. A leaf with more than 2048 vectors is
     compared in tiles, so no task gets more than two parts of it.
     """
@@ -134,20 +142,64 @@ def similar_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFra
     )
 
 
+def _margin(width: int, similarity: float) -> float:
+    """Half the standard deviation of how far a random projection takes apart two vectors at the limit."""
+    return 0.5 * math.sqrt(2 * max(0.0, 1 - similarity) / width)
+
+
+def _levels(count: int) -> int:
+    """Splits above a leaf of usual size in a tree of ``count`` vectors."""
+    return max(0, math.ceil(math.log2(count / LEAF_ROWS)))
+
+
 def _forest(distinct: DataFrame, width: int, count: int, similarity: float) -> Forest:
     """Trees for the ``count`` vectors of length ``width``."""
     sample = distinct.where(F.size("embedding") == width).orderBy("hash").limit(SAMPLE_ROWS).select("embedding")
     vectors = unit_vectors(sample.toPandas()["embedding"])
     deepest = int(math.log2(max(1, len(vectors) / SAMPLE_PER_LEAF)))
-    depth = min(deepest, max(0, math.ceil(math.log2(count / LEAF_ROWS))))
-    # Half the standard deviation of how far a random projection takes apart two vectors at the limit.
-    margin = 0.5 * math.sqrt(2 * max(0.0, 1 - similarity) / width)
-    return Forest(vectors, depth, margin)
+    return Forest(width, min(deepest, _levels(count)), _margin(width, similarity)).fit(vectors)
+
+
+def split_again(rows: DataFrame, similarity: float) -> DataFrame:
+    """``rows`` (vec_id, hash, copies, embedding, leaves) with up to 32 smaller leaves in place of each large one.
+
+    Some 16 rows for each new leaf, chosen by hash from the old one, tell where to split it.
+    """
+    in_leaves = rows.select("hash", "embedding", F.explode("leaves").alias("leaf"))
+    sizes = in_leaves.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") > 2 * LEAF_ROWS)
+    levels = F.least(F.ceil(F.log2(F.col("size") / LEAF_ROWS)), F.lit(LEVELS_AGAIN)).cast("int").alias("levels")
+    wanted = SAMPLE_PER_LEAF << LEVELS_AGAIN
+    chosen = in_leaves.join(sizes, "leaf").where(F.pmod(F.xxhash64("hash", "leaf"), F.col("size")) < wanted)
+
+    def fitted(sample: pd.DataFrame) -> pd.DataFrame:
+        vectors, leaf = unit_vectors(sample["embedding"]), int(sample["leaf"].iloc[0])
+        width, depth = vectors.shape[1], int(sample["levels"].iloc[0])
+        tree = Forest(width, depth, _margin(width, similarity), trees=1, seed=leaf).fit(vectors)
+        return pd.DataFrame({"leaf": [leaf], "splits": [tree.splits[0]]})
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for leaf, part in batch.groupby("leaf"):
+                hashes, below, splits = part["hash"].to_numpy(), 0, part["splits"].iloc[0]
+                if splits is not None:
+                    vectors = unit_vectors(part["embedding"])
+                    width, depth = vectors.shape[1], len(splits).bit_length() - 1
+                    tree = Forest(width, depth, _margin(width, similarity), trees=1, seed=int(leaf), splits=splits[None])
+                    row, below = tree.leaves(vectors)
+                    hashes = hashes[row]
+                yield pd.DataFrame({"hash": hashes, "leaf": (leaf << LEVELS_AGAIN) + below})
+
+    splits = chosen.select("leaf", "embedding", levels).groupBy("leaf").applyInPandas(fitted, "leaf long, splits array<double>")
+    # Sorted, so that a batch has few leaves.
+    asked = in_leaves.join(splits, "leaf", "left").sortWithinPartitions("leaf")
+    leaves = asked.mapInPandas(placed, "hash long, leaf long").groupBy("hash").agg(F.collect_set("leaf").alias("leaves"))
+    return rows.drop("leaves").join(leaves, "hash").select(rows.columns)
 
 
 def _links(distinct: DataFrame, counts: dict[int, int], similarity: float) -> DataFrame:
     """(hash, check, copies, links, component) of every distinct vector. ``counts`` has the lengths that several have."""
     forests = {width: _forest(distinct, width, count, similarity) for width, count in counts.items() if count > LEAF_ROWS}
+    missing = max((_levels(counts[width]) - forest.depth for width, forest in forests.items()), default=0)
     shared = distinct.sparkSession.sparkContext.broadcast(forests)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,10 +208,10 @@ def _links(distinct: DataFrame, counts: dict[int, int], similarity: float) -> Da
             for width in np.unique(widths):
                 part = batch[widths == width]
                 # The leaves of each length have numbers of their own.
-                own = [np.array([int(width) << 32])] * len(part)
+                own = [np.array([int(width) << 16])] * len(part)
                 if width in shared.value:
                     rows, leaf = shared.value[width].leaves(unit_vectors(part["embedding"]))
-                    own = np.split(leaf + (int(width) << 32), np.flatnonzero(np.diff(rows)) + 1)
+                    own = np.split(leaf + (int(width) << 16), np.flatnonzero(np.diff(rows)) + 1)
                 yield part.assign(leaves=own)
 
     id_type = distinct.schema["vec_id"].dataType.simpleString()
@@ -170,6 +222,8 @@ def _links(distinct: DataFrame, counts: dict[int, int], similarity: float) -> Da
             placed, f"{ids}, copies long, embedding {element}, leaves array<long>"
         )
     )
+    for _ in range(math.ceil(missing / LEVELS_AGAIN)):
+        rows = cut_lineage(split_again(rows, similarity))
     in_leaves = rows.withColumn("group", F.explode("leaves"))
     sizes = in_leaves.groupBy("group").agg(F.count("*").alias("size"))
     links = cut_lineage(
