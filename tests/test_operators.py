@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import Scan, asof_join, global_sessions, interval_join, keyed_last_n, keyed_scan
+from tidewater.operators import Scan, asof_join, bucket_for, global_sessions, interval_join, keyed_last_n, keyed_scan
 from tidewater.plans import containers, operations, payments, text
 
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
@@ -47,6 +47,16 @@ def test_keyed_scan_equals_plain_windows_with_a_hot_key_and_null_keys(spark):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+def test_busy_minutes_get_narrower_buckets(spark):
+    rows = spark.range(600).selectExpr("timestamp_millis(id * 100) AS ts", "id").union(spark.sql("SELECT TIMESTAMP '2025-06-01', 600L"))
+    assert bucket_for(rows, "ts") == 60_000_000
+    assert bucket_for(rows.limit(0), "ts") == 60_000_000
+    width = bucket_for(rows, "ts", rows=100)
+    assert width == 10_000_000
+    counted = keyed_scan(rows, [], "ts", ["ts", "id"], [Scan("n", "sum", F.lit(1))], bucket=width)
+    assert counted.where("n != id + 1").count() == 0
+
+
 def test_keyed_last_n_across_buckets(spark):
     rows = [(i, "u", at(i * 5000), f"c{i}") for i in range(40)] + [(100, None, at(3), "x")]
     df = spark.createDataFrame(rows, "msg_id long, user string, ts timestamp, c string")

@@ -1,7 +1,7 @@
 """Building blocks composed by the jobs in ``tidewater.plans``."""
 
 from tidewater.operators.durations import micros_of
-from tidewater.operators.scan import Scan, keyed_scan, last_where
+from tidewater.operators.scan import Scan, bucket_for, keyed_scan, last_where
 from tidewater.operators.lookback import distinct_in_partitions, with_lookback
 from tidewater.operators.windows import windowed_agg, global_sessions
 from tidewater.operators.joins import asof_join, interval_join
@@ -11,6 +11,7 @@ from tidewater.operators.quality import route
 __all__ = [
     "micros_of",
     "Scan",
+    "bucket_for",
     "keyed_scan",
     "last_where",
     "with_lookback",

@@ -25,6 +25,7 @@ state (pending starts, previous versions, next events) is expressed the same way
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +69,7 @@ def keyed_scan(
     ts: str,
     order: list,
     scans: list[Scan],
-    bucket: str = "1 hour",
+    bucket: str | int = "1 hour",
     distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Add one column per ``Scan``: the aggregate over the key's rows before/after each row.
@@ -121,6 +122,17 @@ def keyed_scan(
     return out.drop(*drop, BUCKET)
 
 
+def bucket_for(df: DataFrame, ts: str, rows: int = 1_000_000, widest: str = "1 minute") -> int:
+    """A ``bucket`` for scans in one order over all keys: ``widest``, cut so that its busiest one has some ``rows`` rows.
+
+    Counts the rows of every ``widest`` bucket first, reading ``ts`` only.
+    """
+    width = micros_of(widest)
+    counts = df.groupBy(F.floor(F.unix_micros(ts) / F.lit(width))).count()
+    busiest = counts.agg(F.max("count")).first()[0] or 0
+    return max(1, width // max(1, math.ceil(busiest / rows)))
+
+
 def last_where(cond: Column, *fields: Column) -> Column:
     """Value for a ``max`` scan: the struct of ``fields`` on rows where ``cond`` holds, else null.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import Scan, asof_join, global_sessions, interval_join, keyed_scan, last_where, windowed_agg
+from tidewater.operators import Scan, asof_join, bucket_for, global_sessions, interval_join, keyed_scan, last_where, windowed_agg
 from tidewater.plans.common import as_of_or_latest, hours_between, with_scalar
 from tidewater.plans.products import _DECODED_PRODUCTS_SQL
 from tidewater.sources import decode_products, distinct_messages, is_delete_row, read_table
@@ -164,7 +164,7 @@ WHERE eventType = 'LOAD' AND (nts IS NULL OR nts > "timestamp" + INTERVAL 24 HOU
 # --------------------------------------------------------------------------- occupancy and status
 
 
-def in_port_count(events: DataFrame, bucket: str = "1 hour", global_bucket: str = "1 minute") -> DataFrame:
+def in_port_count(events: DataFrame, bucket: str = "1 hour", global_bucket: str | int | None = None) -> DataFrame:
     """After each event (global order: timestamp, msg_id), containers whose latest status is IN_PORT.
 
     Each event changes its container's in-port state by -1, 0 or +1 relative to
@@ -185,7 +185,10 @@ def in_port_count(events: DataFrame, bucket: str = "1 hour", global_bucket: str
         "__delta",
         F.col("__in").cast("int") - F.coalesce(F.col("__prev.__in"), F.lit(False)).cast("int"),
     )
-    total = keyed_scan(delta, [], "timestamp", ORDER, [Scan("in_port_count", "sum", F.col("__delta").cast("bigint"))], bucket=global_bucket)
+    total = keyed_scan(
+        delta, [], "timestamp", ORDER, [Scan("in_port_count", "sum", F.col("__delta").cast("bigint"))],
+        bucket=global_bucket or bucket_for(events, "timestamp"),
+    )
     return total.select("msg_id", "containerId", "timestamp", F.col("in_port_count").cast("bigint"))
 
 
