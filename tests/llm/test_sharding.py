@@ -1,10 +1,14 @@
 import bisect
 import zlib
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tidewater.llm.sharding import RoomTree, best_fit, best_fit_into, number_rows, shard_documents
+from tidewater.llm import sharding
+from tidewater.llm.sharding import RoomTree, best_fit, best_fit_into, number_rows, shard_documents, shard_groups, write_shards
 
 
 @given(st.lists(st.tuples(st.booleans(), st.integers(0, 50))))
@@ -70,8 +74,52 @@ def test_no_documents(documents):
     assert shard_documents(documents([]), shards=16).collect() == []
 
 
-def test_numbering_in_parts(spark):
-    rows = spark.range(500).selectExpr("id as doc_id", "1L as size", "0L as text_crc32", "cast(id % 3 as int) as shard")
+def test_numbering_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_NUMBERING", 20)
+    rows = spark.range(500).selectExpr("1 as doc_id", "1L as size", "0L as text_crc32", "cast(id % 3 as int) as shard", "id as row")
     for shard in range(3):
-        found = [row["slot"] for row in number_rows(rows, 7).where(f"shard = {shard}").collect()]
+        found = [row["slot"] for row in number_rows(rows).where(f"shard = {shard}").collect()]
         assert sorted(found) == list(range(len(found)))
+
+
+@pytest.mark.parametrize("limit", [{"shards": 11}, {"capacity": 2000}])
+def test_many_shards_are_packed_in_several_tasks(spark, monkeypatch, limit):
+    monkeypatch.setattr(sharding, "SHARDS_PER_TASK", 4)
+    monkeypatch.setattr(sharding, "GROUPS_PER_BLOCK", 100)
+    sizes = {group: 1 + group * 7 % 50 for group in range(900)}
+    found = shard_groups(spark.createDataFrame(list(sizes.items()), "group long, size long"), **limit).collect()
+    assert sorted(row["group"] for row in found) == list(sizes)
+    filled = Counter()
+    for row in found:
+        filled[row["shard"]] += sizes[row["group"]]
+    assert sorted(filled) == list(range(len(filled)))
+    total = sum(sizes.values())
+    if "shards" in limit:
+        assert len(filled) == 11 and max(filled.values()) < 1.3 * total / 11
+    else:
+        # At most one partly filled shard for each task.
+        assert max(filled.values()) <= 2000 and len(filled) <= -(-total // 2000) + 3
+
+
+def test_sixteen_shards_of_the_table(spark, sf001):
+    texts = {row["doc_id"]: (row["text"] or "").encode() for row in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows = sharding.document_shards_job(spark, sf001).collect()
+    assert sorted(row["doc_id"] for row in rows) == sorted(texts)
+    slots, filled, shard_of = defaultdict(list), Counter(), {}
+    for row in rows:
+        text = texts[row["doc_id"]]
+        assert (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) == (len(text) + 1, zlib.crc32(text), "bytes", None)
+        assert shard_of.setdefault(text, row["shard"]) == row["shard"]
+        slots[row["shard"]].append(row["slot"])
+        filled[row["shard"]] += row["size"]
+    assert sorted(slots) == list(range(16)) and all(sorted(found) == list(range(len(found))) for found in slots.values())
+    assert max(filled.values()) - min(filled.values()) < 0.01 * max(filled.values())
+
+
+def test_written_shards_hold_whole_rows(documents, odd_texts, tmp_path):
+    docs = documents([*odd_texts, *(f"text {i}" for i in range(50))]).withColumn("shard", F.lit("x"))
+    write_shards(docs, f"{tmp_path}/out", shards=3)
+    found = docs.sparkSession.read.parquet(f"{tmp_path}/out")
+    own = [name for name in docs.columns if name != "shard"]
+    assert sorted(map(repr, found.select(own).collect())) == sorted(map(repr, docs.select(own).collect()))
+    assert found.groupBy("text").agg(F.count_distinct("shard").alias("shards")).where("shards > 1").count() == 0

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import cut_lineage
 
-ITEMS_PER_SHARD = 256
+PARCELS_PER_SHARD = 256
+SHARDS_PER_TASK = 64
+GROUPS_PER_BLOCK = 50_000
 ROWS_PER_NUMBERING = 100_000
 
 
@@ -89,66 +92,104 @@ def best_fit_into(sizes: Sequence[int], shards: int) -> list[int]:
     return best
 
 
-def shard_documents(docs: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
-    """A shard for every row of ``docs`` (doc_id, text), with equal texts always in the same one.
+def shard_groups(groups: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
+    """A shard for every indivisible group of ``groups`` (group, size): one row (group, shard) each.
 
-    Give ``shards`` for that many shards of near equal bytes, or ``capacity`` for the fewest shards of at most
-    so many bytes. A text counts its UTF-8 bytes plus 1; a null text counts as empty. ``slot`` numbers the rows
-    of a shard from 0. Repeated rows are kept. Other columns are not read.
+    Give ``shards`` for that many shards of near equal size, or ``capacity`` for few shards of at most that size. A
+    group over the capacity gets a shard of its own.
 
-    Texts are grouped by a 64-bit hash (a collision only keeps two texts together). Groups above 1/256 of a
-    shard are packed one by one; smaller ones are first joined, by hash, into parcels of about that size. So
-    the packing sees at most twice 256 items a shard, however many rows there are. A group larger than a
-    shard's even share cannot be split: its shard is larger then.
+    Best-fit-decreasing packing runs twice, in tasks of bounded size: blocks of groups go into parcels of 1/256 of a
+    shard, then parcels into shards, for up to 64 shards at a time. Groups larger than a parcel are parcels themselves.
+    With ``capacity``, each 64 shards can end with one that is partly filled.
     """
     if (shards is None) == (capacity is None):
         raise ValueError("give either shards or capacity")
-    text = F.coalesce("text", F.lit(""))
-    size = F.octet_length(text).cast("long") + 1
-    rows = cut_lineage(
-        docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group"))
-    )
-    total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    total, count = groups.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     wanted = shards or max(1, -(-total // capacity))
-    parcels = ITEMS_PER_SHARD * wanted
-
-    large = F.col("size") > total // parcels
-    items = (
-        rows.groupBy("group")
-        .agg(F.sum("size").alias("size"))
-        .groupBy(large.alias("large"), F.when(large, F.col("group")).otherwise(F.pmod("group", F.lit(parcels))).alias("item"))
+    room = max(1, (capacity or total // wanted) // PARCELS_PER_SHARD)
+    blocks = -(-count // (GROUPS_PER_BLOCK * -(-wanted // SHARDS_PER_TASK))) or 1
+
+    def into_parcels(block: pd.DataFrame) -> pd.DataFrame:
+        # In a fixed order, so that a task that runs again finds the same.
+        block = block.sort_values("group")
+        return block.assign(parcel=best_fit(block["size"].tolist(), room))
+
+    def into_shards(region: pd.DataFrame) -> pd.DataFrame:
+        region = region.sort_values(["block", "parcel"])
+        sizes = region["size"].tolist()
+        if capacity:
+            return region.assign(shard=best_fit(sizes, capacity))
+        first = int(region["region"].iloc[0]) * SHARDS_PER_TASK
+        return region.assign(shard=[first + shard for shard in best_fit_into(sizes, min(SHARDS_PER_TASK, shards - first))])
+
+    mixed = F.xxhash64("group")
+    region = F.floor(F.pmod(mixed, F.lit(wanted)) / SHARDS_PER_TASK).cast("int")
+    block = F.pmod(F.xxhash64(mixed), F.lit(blocks)).cast("int")
+    parcels = cut_lineage(
+        groups.select(region.alias("region"), block.alias("block"), "group", "size")
+        .groupBy("region", "block")
+        .applyInPandas(into_parcels, "region int, block int, group long, size long, parcel int")
+    )
+    placed = (
+        parcels.groupBy("region", "block", "parcel")
         .agg(F.sum("size").alias("size"))
-        .orderBy("large", "item")
-        .collect()
+        .groupBy("region")
+        .applyInPandas(into_shards, "region int, block int, parcel int, size long, shard int")
     )
-    sizes = [item["size"] for item in items]
-    placed = best_fit_into(sizes, shards) if shards else best_fit(sizes, capacity)
-    where = {True: [], False: []}
-    for item, shard in zip(items, placed):
-        where[item["large"]].append((item["item"], shard))
-    spark = docs.sparkSession
-    of_group = spark.createDataFrame(where[True], "group long, group_shard int")
-    of_parcel = spark.createDataFrame(where[False], "parcel long, parcel_shard int")
-    # Both hold at most `parcels` rows, so broadcasting them is safe at any size of the input.
-    sharded = (
-        rows.withColumn("parcel", F.pmod("group", F.lit(parcels)))
-        .join(F.broadcast(of_group), "group", "left")
-        .join(F.broadcast(of_parcel), "parcel", "left")
-        .select("doc_id", "size", "text_crc32", F.coalesce("group_shard", "parcel_shard").alias("shard"))
+    if capacity:
+        placed = cut_lineage(placed)
+        # One row for each 64 shards.
+        before = Window.orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
+        used = placed.groupBy("region").agg((F.max("shard") + 1).alias("used"))
+        firsts = used.select("region", F.coalesce(F.sum("used").over(before), F.lit(0)).alias("first"))
+        placed = placed.join(firsts, "region").withColumn("shard", (F.col("first") + F.col("shard")).cast("int"))
+    return parcels.join(placed.select("region", "block", "parcel", "shard"), ["region", "block", "parcel"]).select("group", "shard")
+
+
+def text_group() -> Column:
+    """Equal texts are one group. A collision of the 64-bit hash only keeps two texts together."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def text_size() -> Column:
+    """A text's UTF-8 bytes plus 1; a null text counts as empty."""
+    return F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + 1
+
+
+def shard_documents(docs: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
+    """A shard for every row of ``docs`` (doc_id, text), with equal texts always in the same one.
+
+    Give ``shards`` for that many shards of near equal bytes, or ``capacity`` for few shards of at most so many bytes.
+    ``slot`` numbers the rows of a shard from 0. Repeated rows are kept, an empty table gives no rows. Other columns
+    are not read; ``write_shards`` writes them.
+
+    A group of equal texts larger than a shard's even share cannot be split: its shard is larger then.
+    """
+    text = F.coalesce("text", F.lit(""))
+    # The number of each row is written with it, so that copies of a row can be told apart.
+    rows = cut_lineage(
+        docs.select(
+            "doc_id", text_size().alias("size"), F.crc32(text).alias("text_crc32"), text_group().alias("group"),
+            F.monotonically_increasing_id().alias("row"),
+        )
     )
-    return number_rows(sharded, 8 + count // (wanted * ROWS_PER_NUMBERING))
+    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
+    # The table of groups grows with the documents, so it is never broadcast; Spark splits hot groups of this join.
+    sharded = cut_lineage(rows.join(shard_groups(groups, shards, capacity).hint("merge"), "group"))
+    return number_rows(sharded)
 
 
-def number_rows(sharded: DataFrame, parts: int) -> DataFrame:
-    """Adds ``slot``, gapless from 0 within each shard, by numbering ``parts`` parts of a shard apart."""
-    split = sharded.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
+def number_rows(sharded: DataFrame) -> DataFrame:
+    """Adds ``slot``, gapless from 0 within each shard, by numbering parts of bounded size apart."""
+    most = sharded.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
+    split = sharded.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(8 + most // ROWS_PER_NUMBERING)))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         split.groupBy("shard", "part")
         .agg(F.count("*").alias("rows"))
         .select("shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
     )
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32")) - 1
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("row")) - 1
     return (
         split.withColumn("place", place)
         .join(offsets, ["shard", "part"])
@@ -156,6 +197,21 @@ def number_rows(sharded: DataFrame, parts: int) -> DataFrame:
     )
 
 
+def write_shards(docs: DataFrame, path: str, shards: int | None = None, capacity: int | None = None) -> None:
+    """Writes ``docs`` with all columns as Parquet, one folder ``shard=<number>`` for each shard.
+
+    Shards are those of ``shard_documents``. A column of ``docs`` that is named shard is left out. Each
+    shard is written by several tasks, so that a large one takes no longer than others. ``path`` must not exist.
+    """
+    groups = docs.groupBy(text_group().alias("group")).agg(F.sum(text_size()).alias("size"))
+    # Written first: each use of it must see the same shards.
+    placed = cut_lineage(shard_groups(groups, shards, capacity))
+    own = [name for name in docs.columns if name.lower() != "shard"]
+    rows = docs.select(text_group().alias("__group"), F.struct(*(F.col(f"`{name}`") for name in own)).alias("__row"))
+    joined = rows.join(placed.withColumnRenamed("group", "__group").hint("merge"), "__group")
+    joined.select("__row.*", "shard").write.partitionBy("shard").parquet(path)
+
+
 def document_shards_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes.
 
