@@ -433,3 +433,117 @@ def test_delayed_ships_are_replaced_as_the_mean_moves(spark, odd):
         stream = _stream_of(spark, table, f"{work}/in")
         replace_output(stream, ships.ship_delays, f"{work}/out", f"{work}/ckpt", {"availableNow": True}).awaitTermination()
         assert _bag(read_output(spark, f"{work}/out")) == _bag(ships.ship_delays(seen))
+
+
+def _landed(spark, odd, name, work, closed=False):
+    """A table and its stream of three files; ``closed`` adds a made-up row far ahead, which lets all others go on."""
+    import datetime as dt
+
+    table = read_table(spark, odd, name)
+    _split_into_files(spark, table, f"{work}/{name}", parts=3)
+    if closed:
+        far = {"msg_id": 0, "timestamp": dt.datetime(2100, 1, 1), "broker_ts": dt.datetime(2100, 1, 1)}
+        spark.createDataFrame([tuple(far.get(c) for c in table.columns)], table.schema).write.parquet(f"{work}/{name}/part=999")
+    return table, _stream_of(spark, table, f"{work}/{name}")
+
+
+def test_upserted_answers_equal_the_tables(spark, odd):
+    from tidewater.plans import operations, retail
+    from tidewater.streaming import read_upserted, upsert_batches
+
+    cases = [
+        (retail.shop_daily_sales, "mall_transactions", ["txn_day", "shop_number"]),
+        (retail.floor_daily_sales, "mall_transactions", ["txn_day", "floor_number"]),
+        (retail.inventory_summary, "inventory_messages", ["product_id"]),
+        (ships.berth_yearly_stats, "ship_events", ["berthId", "eventType", "arrival_year"]),
+        (operations.latest_inspection, "inspection_events", ["containerId"]),
+    ]
+    for job, name, keys in cases:
+        work = tempfile.mkdtemp(prefix="tw-upserted-")
+        table, stream = _landed(spark, odd, name, work)
+        answers = job(stream.withWatermark("broker_ts", "3650 days"))
+        upsert_batches(answers, f"{work}/out", keys, f"{work}/ckpt", trigger={"availableNow": True}).awaitTermination()
+        wanted = job(table)
+        found = read_upserted(spark, f"{work}/out", keys).select(*wanted.columns)
+        rounded = lambda df: df.select(*(F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes))
+        assert wanted.count() > 0 and _bag(rounded(found)) == _bag(rounded(wanted)), job.__name__
+
+
+def test_overstays_from_an_upserted_status(spark, odd):
+    from tidewater.streaming import read_upserted, upsert_batches
+
+    work = tempfile.mkdtemp(prefix="tw-overstay-")
+    table, stream = _landed(spark, odd, "container_events", work)
+    order = ["timestamp", "msg_id"]
+    upsert_batches(stream, f"{work}/out", ["containerId"], f"{work}/ckpt", "append", {"availableNow": True}, order).awaitTermination()
+    wanted = containers.in_port_overstay(table)
+    assert wanted.count() > 0
+    assert _bag(containers.in_port_overstay(read_upserted(spark, f"{work}/out", ["containerId"], order))) == _bag(wanted)
+
+
+def test_decoded_and_validated_messages_go_to_their_own_sinks(spark, odd):
+    from tidewater.plans import products, retail
+    from tidewater.streaming import fan_out
+
+    for job, name, valid in (
+        (products.product_catalog_validation, "product_messages", F.col("is_valid")),
+        (retail.inventory_feed, "inventory_messages", F.col("product_id").isNotNull()),
+    ):
+        work = tempfile.mkdtemp(prefix="tw-valid-")
+        table, stream = _landed(spark, odd, name, work)
+        to = lambda part, rows: lambda batch, _: batch.filter(rows).write.mode("append").parquet(f"{work}/{part}")
+        checked = job(stream.withWatermark("broker_ts", "3650 days"))
+        fan_out(checked, [to("good", valid), to("bad", ~valid)], f"{work}/ckpt", trigger={"availableNow": True}).awaitTermination()
+        wanted = job(table)
+        for part, rows in (("good", valid), ("bad", ~valid)):
+            found = spark.read.schema(wanted.schema).parquet(f"{work}/{part}")
+            assert _bag(found) == _bag(wanted.filter(rows)), (name, part)
+
+
+def test_operations_feeds_from_streams_equal_the_tables(spark, odd):
+    from tidewater.plans import operations
+    from tidewater.streaming import feeds
+
+    work = tempfile.mkdtemp(prefix="tw-feeds-")
+    products, product_stream = _landed(spark, odd, "product_messages", work)
+    inspections, inspection_stream = _landed(spark, odd, "inspection_events", work)
+    trucks, truck_stream = _landed(spark, odd, "truck_events", work, closed=True)
+    staff, staff_stream = _landed(spark, odd, "staff_events", work, closed=True)
+    once = {"availableNow": True}
+    streams = (product_stream, truck_stream, inspection_stream, staff_stream)
+    started = feeds.start_kpi_feed(*streams, f"{work}/kpis", f"{work}/ckpt-kpis", "3650 days", once)
+    started += feeds.start_alert_feed(truck_stream, inspection_stream, f"{work}/alerts", f"{work}/ckpt-alerts", "3650 days", once)
+    for query in started:
+        query.awaitTermination()
+    wanted = operations.operations_kpi_feed(products, trucks, inspections, staff)
+    found = feeds.read_feed(spark, f"{work}/kpis", ["throughput", "dwell", "failures", "shifts"], feeds.KPI_KEYS)
+    assert {row["metric"] for row in wanted.select("metric").distinct().collect()} == {"throughput", "dwell_time", "inspection_failure_rate", "shift_duration"}
+    assert _bag(found.select(*wanted.columns)) == _bag(wanted)
+    # The closing row has passed deadlines that the table's latest event has not.
+    wanted = operations.operations_alert_feed(trucks, inspections)
+    as_of = trucks.agg(F.max("timestamp")).first()[0]
+    found = feeds.read_feed(spark, f"{work}/alerts", ["arrivals", "inspections"], feeds.ALERT_KEYS)
+    found = found.filter((F.col("alert") != "missing_arrival") | (F.col("at") < F.lit(as_of)))
+    assert _bag(found.select(*wanted.columns)) == _bag(wanted)
+
+
+def test_rows_too_late_for_their_order_are_counted(spark, odd):
+    import datetime as dt
+
+    from tidewater.streaming import late_rows_dropped
+    from tidewater.streaming.ordered import truck_trip_stats_stream
+
+    work, dropped = tempfile.mkdtemp(prefix="tw-late-"), 0
+    schema = read_table(spark, odd, "truck_events").schema
+    # Made-up events, one a batch: the third comes an hour after its time, the last lets the others go on.
+    for i, minute in enumerate((0, 60, 1, 61, 200)):
+        at = dt.datetime(2025, 6, 1) + dt.timedelta(minutes=minute)
+        row = {"msg_id": i, "truckId": "T1", "containerId": "C1", "timestamp": at, "broker_ts": at}
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.parquet(f"{work}/in/part={i}")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/in/*")
+        writer = truck_trip_stats_stream(stream, "1 minute").writeStream.format("parquet").option("checkpointLocation", f"{work}/ckpt")
+        query = writer.trigger(availableNow=True).start(f"{work}/out")
+        query.awaitTermination()
+        dropped += late_rows_dropped(query)
+    assert sorted(row["msg_id"] for row in spark.read.parquet(f"{work}/out").collect()) == [0, 1, 3]
+    assert dropped == 1

@@ -430,28 +430,50 @@ FROM products WHERE event_time IS NOT NULL GROUP BY ALL
 # --------------------------------------------------------------------------- feeds
 
 
-def operations_kpi_feed(products_raw: DataFrame, trucks: DataFrame, inspections: DataFrame, staff: DataFrame) -> DataFrame:
-    """One KPI feed: warehouse throughput, truck dwell, daily inspection failure rate and shift durations.
-
-    Publish with ``tidewater.streaming.sinks.json_records(df, ["metric", "subject", "source_key"])``.
-    """
-    t = warehouse_throughput(products_raw).select(
+def throughput_kpis(throughput: DataFrame) -> DataFrame:
+    """Rows of ``warehouse_throughput`` as rows of the KPI feed."""
+    return throughput.select(
         F.lit("throughput").alias("metric"), F.col("warehouse").alias("subject"), F.col("window_end").alias("at"),
         F.col("count").cast("double").alias("value"), utc_text("window_start").alias("source_key"),
     )
-    dw = truck_dwell(trucks).select(
+
+
+def dwell_kpis(dwells: DataFrame) -> DataFrame:
+    """Rows of ``truck_dwell`` as rows of the KPI feed."""
+    return dwells.select(
         F.lit("dwell_time").alias("metric"), F.col("containerId").alias("subject"), F.col("arrival_time").alias("at"),
         F.col("dwell_seconds").cast("double").alias("value"), F.col("arrival_msg_id").cast("string").alias("source_key"),
     )
-    r = inspection_failure_rate(inspections).select(
+
+
+def failure_kpis(rates: DataFrame) -> DataFrame:
+    """Rows of ``inspection_failure_rate`` as rows of the KPI feed."""
+    return rates.select(
         F.lit("inspection_failure_rate").alias("metric"), F.date_format("day", "yyyy-MM-dd").alias("subject"),
         utc_midnight("day").alias("at"), F.col("rate").cast("double").alias("value"), F.lit("").alias("source_key"),
     )
-    s = staff_shift_durations(staff).select(
+
+
+def shift_kpis(shifts: DataFrame) -> DataFrame:
+    """Rows of ``staff_shift_durations`` as rows of the KPI feed."""
+    return shifts.select(
         F.lit("shift_duration").alias("metric"), F.col("staffId").alias("subject"), F.col("shift_end").alias("at"),
         F.col("duration_seconds").cast("double").alias("value"), F.col("end_msg_id").cast("string").alias("source_key"),
     )
-    return t.unionByName(dw).unionByName(r).unionByName(s)
+
+
+def operations_kpi_feed(products_raw: DataFrame, trucks: DataFrame, inspections: DataFrame, staff: DataFrame) -> DataFrame:
+    """One KPI feed: warehouse throughput, truck dwell, daily inspection failure rate and shift durations.
+
+    Publish with ``tidewater.streaming.sinks.json_records(df, ["metric", "subject", "source_key"])``.
+    ``tidewater.streaming.feeds`` keeps the same feed up to date from streams.
+    """
+    return (
+        throughput_kpis(warehouse_throughput(products_raw))
+        .unionByName(dwell_kpis(truck_dwell(trucks)))
+        .unionByName(failure_kpis(inspection_failure_rate(inspections)))
+        .unionByName(shift_kpis(staff_shift_durations(staff)))
+    )
 
 
 def operations_kpi_feed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,21 +485,30 @@ def operations_kpi_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def operations_alert_feed(trucks: DataFrame, inspections: DataFrame, expiry: str = "6 hours") -> DataFrame:
-    """One alert feed: missing truck arrivals and FLAGGED/HELD inspections.
-
-    Publish with ``tidewater.streaming.sinks.json_records(df, ["alert", "source_msg_id"])``.
-    """
+def arrival_alerts(missing: DataFrame, expiry: str = "6 hours") -> DataFrame:
+    """Rows of ``missing_arrival_alerts`` as rows of the alert feed."""
     hours = micros_of(expiry) // 3_600_000_000
-    m = missing_arrival_alerts(trucks, expiry).select(
+    return missing.select(
         F.lit("missing_arrival").alias("alert"), "containerId", F.col("deadline").alias("at"),
         F.col("departure_msg_id").alias("source_msg_id"), F.lit(f"No arrival seen within {hours}h of departure").alias("details"),
     )
-    i = inspection_alerts(inspections).select(
+
+
+def result_alerts(inspected: DataFrame) -> DataFrame:
+    """Rows of ``inspection_alerts`` as rows of the alert feed."""
+    return inspected.select(
         F.concat(F.lit("inspection_"), F.lower("result")).alias("alert"), "containerId", F.col("timestamp").alias("at"),
         F.col("msg_id").alias("source_msg_id"), F.lit(None).cast("string").alias("details"),
     )
-    return m.unionByName(i)
+
+
+def operations_alert_feed(trucks: DataFrame, inspections: DataFrame, expiry: str = "6 hours") -> DataFrame:
+    """One alert feed: missing truck arrivals and FLAGGED/HELD inspections.
+
+    Publish with ``tidewater.streaming.sinks.json_records(df, ["alert", "source_msg_id"])``.
+    ``tidewater.streaming.feeds`` keeps the same feed up to date from streams.
+    """
+    return arrival_alerts(missing_arrival_alerts(trucks, expiry), expiry).unionByName(result_alerts(inspection_alerts(inspections)))
 
 
 def operations_alert_feed_job(spark: SparkSession, folder: str) -> DataFrame:
