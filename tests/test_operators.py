@@ -82,6 +82,13 @@ def test_interval_join_band_is_inclusive(spark):
     assert got == [10, 11]
 
 
+def test_interval_join_collects_no_side_on_the_driver(spark):
+    rows = spark.range(10).select(F.col("id").cast("string").alias("c"), F.timestamp_seconds("id").alias("t"))
+    joined = interval_join(rows, rows.toDF("c2", "t2"), "c", "c2", "t", "t2", "5 minutes", "5 minutes")
+    assert joined.count() == 10
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_asof_join_before_at_and_after_delete(spark):
     facts = spark.createDataFrame([(1, "S", at(5)), (2, "S", at(10)), (3, "S", at(30)), (4, None, at(30))], "msg_id long, ship string, ts timestamp")
     versions = spark.createDataFrame([(10, "S", at(10), 100, False), (11, "S", at(20), None, True)],

@@ -22,7 +22,9 @@ def interval_join(
 
     Both sides are cut into time slots of width ``before + after``; a left row
     is matched against the right rows of the few slots its band touches, so a
-    hot key never compares all of its rows pairwise.
+    hot key never compares all of its rows pairwise. Both sides are shuffled:
+    Spark may take a large table of decoded messages for a small one, and would
+    then collect it on the driver to broadcast it.
     """
     b, a = micros_of(before), micros_of(after)
     width = max(b + a, 1)
@@ -37,7 +39,7 @@ def interval_join(
         & (F.unix_micros(r2[ts_r]) >= F.unix_micros(l2[ts_l]) - F.lit(b))
         & (F.unix_micros(r2[ts_r]) <= F.unix_micros(l2[ts_l]) + F.lit(a))
     )
-    return l2.join(r2, cond, "inner").drop("__slot", "__slot_r")
+    return l2.join(r2.hint("merge"), cond, "inner").drop("__slot", "__slot_r")
 
 
 def asof_join(
