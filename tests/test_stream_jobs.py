@@ -1,6 +1,7 @@
 """Stream jobs over landed tables give the table jobs' answers, in whatever order the files came."""
 
 import datetime as dt
+import glob
 import math
 
 import pytest
@@ -11,6 +12,7 @@ from tidewater.plans import containers, operations
 from tidewater.sources import read_table
 from tidewater.streaming import jobs
 from tidewater.streaming.matches import product_container_match_stream
+from tidewater.streaming.replay import BATCHES, Replay
 
 CASES = [
     (jobs.container_delay_alerts_stream_job, containers.container_delay_alerts_job),
@@ -91,3 +93,11 @@ def test_matching_keeps_only_rows_that_can_still_match(spark, tmp_path):
     query.awaitTermination()
     kept = sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
     assert 0 < kept < 150  # of 1,200 rows and 600 pairs
+
+
+def test_tables_of_many_files_come_in_few_batches(spark, odd, tmp_path):
+    _land(read_table(spark, odd, "container_events").limit(60), tmp_path, "container_events", F.col("msg_id"), files=15)
+    replay = Replay(spark, str(tmp_path))
+    rows = replay.rows(replay.table("container_events"))
+    assert rows.count() == 60
+    assert len(glob.glob(f"{replay.checkpoint.removeprefix('file://')}/commits/[0-9]*")) <= BATCHES

@@ -137,12 +137,19 @@ def deadline_alerts_stream(
     """Streaming deadline alerts per containerId from a stream of container events.
 
     ``watermark`` is how late a row may arrive and still be applied in order.
-    Copies of a message are harmless: a repeated start sets the same deadline
-    and a repeated end clears nothing new.
+    A start or an end clears the deadline before it, so a deadline passes only
+    where a container then rests for longer than ``within``. That is where a
+    session of its starts and ends closes; it alerts if a start was its last row.
+    Copies of a message are harmless: they share its place in the session.
     """
-    start = F.when(F.col("eventType") == start_kind, F.col("timestamp"))
-    found = _expired(events, F.col("containerId"), start, F.col("eventType") == end_kind, watermark, within)
-    return found.toDF("load_msg_id", "containerId", "load_time", "deadline")
+    kinds = F.when(F.col("timestamp").isNotNull(), F.col("eventType").isin(start_kind, end_kind))
+    acting = events.select("containerId", "msg_id", "eventType", "timestamp").withWatermark("timestamp", watermark).filter(kinds)
+    last = F.max(F.struct("timestamp", "msg_id", "eventType")).alias("last")
+    rests = acting.groupBy("containerId", F.session_window("timestamp", within)).agg(last).filter(F.col("last.eventType") == start_kind)
+    return rests.select(
+        F.col("last.msg_id").alias("load_msg_id"), "containerId", F.col("last.timestamp").alias("load_time"),
+        (F.col("last.timestamp") + F.expr(f"INTERVAL {within}")).alias("deadline"),
+    )
 
 
 def missing_arrivals_stream(trucks: DataFrame, watermark: str, within: str = "6 hours") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.common import as_of_or_latest, with_scalar
-from tidewater.sources.tables import read_stream_table, read_table
+from tidewater.sources.tables import read_table
 from tidewater.streaming.deadlines import deadline_alerts_stream
 from tidewater.streaming.live import (
     count_in_port,
@@ -44,7 +44,7 @@ def product_container_match_stream_job(spark: SparkSession, folder: str) -> Data
         lateness_ms(timed_products(products.select("*", file_time()), "file_time")),
         lateness_ms(containers.select(file_time(), seen_at(F.col("timestamp")).alias("seen_at"))),
     )
-    streams = (read_stream_table(spark, folder, name) for name in ("product_messages", "container_events"))
+    streams = (replay.table(name) for name in ("product_messages", "container_events"))
     return replay.rows(product_container_match_stream(*streams, tuple(f"{delay} milliseconds" for delay in delays)))
 
 
@@ -52,7 +52,7 @@ def container_weight_sessions_stream_job(spark: SparkSession, folder: str) -> Da
     """Weights per ship and location within port-wide sessions that late rows extend or merge."""
     replay = Replay(spark, folder)
     delay = lateness_ms(read_table(spark, folder, "container_events").select(file_time(), F.col("timestamp").alias("seen_at")))
-    events = read_stream_table(spark, folder, "container_events")
+    events = replay.table("container_events")
     replay.run(lambda: sum_weight_slots(events, f"{delay} milliseconds", replay.results, replay.checkpoint, ONCE))
     return weight_sessions(spark, replay.results)
 
@@ -68,6 +68,6 @@ def in_port_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def yard_dwell_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean seconds from unloading to delivery per yard and minute, updated as deliveries come in."""
     replay = Replay(spark, folder)
-    events = read_stream_table(spark, folder, "container_events")
+    events = replay.table("container_events")
     replay.run(lambda: sum_yard_dwell(events, replay.results, replay.checkpoint, ONCE))
     return yard_dwell_means(spark, replay.results)
