@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tidewater.plans import containers, operations
 from tidewater.sources import read_table
 from tidewater.streaming import jobs
+from tidewater.streaming.live import count_in_port
 from tidewater.streaming.matches import product_container_match_stream
-from tidewater.streaming.replay import BATCHES, Replay
+from tidewater.streaming.replay import BATCHES, ONCE, Replay
 
 CASES = [
     (jobs.container_delay_alerts_stream_job, containers.container_delay_alerts_job),
@@ -101,3 +102,11 @@ def test_tables_of_many_files_come_in_few_batches(spark, odd, tmp_path):
     rows = replay.rows(replay.table("container_events"))
     assert rows.count() == 60
     assert len(glob.glob(f"{replay.checkpoint.removeprefix('file://')}/commits/[0-9]*")) <= BATCHES
+
+
+def test_port_count_keeps_its_state_outside_python(spark, odd, tmp_path):
+    _land(read_table(spark, odd, "container_events").limit(60), tmp_path, "container_events", F.col("msg_id"), files=1)
+    events = Replay(spark, str(tmp_path)).table("container_events")
+    query = count_in_port(events, "1 minute", f"{tmp_path}/counts", f"{tmp_path}/progress", ONCE)
+    query.awaitTermination()
+    assert {operator["operatorName"] for operator in query.lastProgress["stateOperators"]} == {"stateStoreSave"}

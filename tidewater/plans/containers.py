@@ -6,7 +6,7 @@ Input: ``container_events`` (one row per handling event, keyed by containerId).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import Scan, asof_join, bucket_for, global_sessions, interval_join, keyed_scan, last_where, windowed_agg
@@ -171,25 +171,34 @@ def in_port_count(events: DataFrame, bucket: str = "1 hour", global_bucket: str
     the container's previous event (a keyed scan); the count is the global
     running sum of those changes (a bucketed global scan).
     """
-    d = events.select("msg_id", "containerId", "timestamp", F.coalesce(F.col("status") == "IN_PORT", F.lit(False)).alias("__in"))
+    delta = port_changes(events.select("msg_id", "containerId", "timestamp", is_in_port().alias("in_port")), bucket)
+    total = keyed_scan(
+        delta, [], "timestamp", ORDER, [Scan("in_port_count", "sum", F.col("change"))], bucket=global_bucket or bucket_for(events, "timestamp")
+    )
+    return total.select("msg_id", "containerId", "timestamp", F.col("in_port_count").cast("bigint"))
+
+
+def is_in_port() -> Column:
+    """Whether a container event leaves its container in port."""
+    return F.coalesce(F.col("status") == "IN_PORT", F.lit(False))
+
+
+def port_changes(rows: DataFrame, bucket: str = "1 hour", distinct_on: tuple[str, ...] | None = ("msg_id",)) -> DataFrame:
+    """Adds ``change``: by how much a row's ``in_port`` changes the number of containers in port.
+
+    Drops copies, which are equal in ``distinct_on``.
+    """
     prev = keyed_scan(
-        d,
+        rows,
         ["containerId"],
         "timestamp",
         ORDER,
-        [Scan("__prev", "max", F.struct("timestamp", "msg_id", "__in"), inclusive=False)],
+        [Scan("__prev", "max", F.struct("timestamp", "msg_id", "in_port"), inclusive=False)],
         bucket=bucket,
-        distinct_on=["msg_id"],
-    )
-    delta = prev.withColumn(
-        "__delta",
-        F.col("__in").cast("int") - F.coalesce(F.col("__prev.__in"), F.lit(False)).cast("int"),
+        distinct_on=distinct_on,
     )
-    total = keyed_scan(
-        delta, [], "timestamp", ORDER, [Scan("in_port_count", "sum", F.col("__delta").cast("bigint"))],
-        bucket=global_bucket or bucket_for(events, "timestamp"),
-    )
-    return total.select("msg_id", "containerId", "timestamp", F.col("in_port_count").cast("bigint"))
+    before = F.coalesce(F.col("__prev.in_port"), F.lit(False))
+    return prev.withColumn("change", F.col("in_port").cast("bigint") - before.cast("bigint")).drop("__prev")
 
 
 def in_port_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators import Scan, keyed_scan
+from tidewater.operators import Scan, bucket_for, keyed_scan
 from tidewater.operators.durations import micros_of
 from tidewater.operators.windows import slot_sessions
-from tidewater.plans.containers import ORDER, _yard_pairs
-from tidewater.streaming.ordered import in_order
-from tidewater.streaming.sinks import read_upserted, upsert_batches
+from tidewater.plans.containers import ORDER, _yard_pairs, is_in_port, port_changes
+from tidewater.streaming.sinks import newest_rows, read_upserted, upsert_batches
 
 SLOT_KEYS = ["slot", "shipId", "location"]
 
 
-def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Writes what a batch adds."""
-    rows.write.parquet(f"{path}/batch={batch_id}/attempt={uuid4().hex}")
+def add_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Writes what a batch adds and gives it as written, so that nothing that follows computes it again."""
+    target = f"{path}/batch={batch_id}/attempt={uuid4().hex}"
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def added(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
@@ -39,15 +40,13 @@ def added(spark: SparkSession, path: str, schema: str, before: int | None = None
     return rows.join(attempts, ["batch", "attempt"]).drop("batch", "attempt")
 
 
-def _in_batches(stream: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Starts a query that hands every batch to ``add``, computed once."""
+def _in_batches(stream: DataFrame, add: Callable[[DataFrame, int], None], path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Starts a query that keeps every batch under ``path`` and hands it to ``add``, unless it has no rows and is not the first."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            add(batch, batch_id)
-        finally:
-            batch.unpersist()
+        rows = add_batch(batch, path, batch_id)
+        if batch_id == 0 or not rows.isEmpty():
+            add(rows, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.foreachBatch(write).start()
@@ -56,30 +55,32 @@ def _in_batches(stream: DataFrame, add: Callable[[DataFrame, int], None], checkp
 # --------------------------------------------------------------------------- containers in port
 
 
-def _port_step(memory, row: dict) -> tuple[object, dict]:
-    return row["in_port"], row | {"change": int(row["in_port"]) - int(memory or False)}
+_STATUSES = "msg_id long, containerId string, timestamp timestamp, in_port boolean"
 
 
 def count_in_port(events: DataFrame, watermark: str, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """``plans.containers.in_port_count`` live: counts for every event, once the watermark has passed it.
 
-    State per container tells how an event changes the count. Each batch holds the events that follow those of all
-    batches before, so it counts on from their total. ``in_port_counts`` reads the answer.
+    An aggregate by event time holds the events until then. So each batch follows all batches before, and counts on
+    from the latest status that they left of every container. ``in_port_counts`` reads the answer.
     """
-    rows = events.select(
-        "msg_id", "containerId", "timestamp", F.lit(0).alias("rank"), F.coalesce(F.col("status") == "IN_PORT", F.lit(False)).alias("in_port")
-    )
-    changes = in_order(rows, "containerId", watermark, _port_step, "msg_id long, containerId string, timestamp long, change long")
+    rows = events.select("msg_id", "containerId", "timestamp", is_in_port().alias("in_port")).withWatermark("timestamp", watermark)
+    passed = rows.groupBy("msg_id", "containerId", "timestamp").agg(F.max("in_port").alias("in_port"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        total = added(batch.sparkSession, f"{path}/totals", "total long", batch_id).agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-        timed = batch.withColumn("timestamp", F.timestamp_micros("timestamp"))
-        counted = keyed_scan(timed, [], "timestamp", ORDER, [Scan("so_far", "sum", F.col("change"))], bucket="1 minute")
+        newest = lambda statuses: newest_rows(statuses, ["containerId"], ["timestamp", "msg_id"])
+        known = newest(added(batch.sparkSession, f"{path}/statuses", _STATUSES, batch_id))
+        total = known.where("in_port").count()
+        rows = known.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+        # The running sum reads the changes twice.
+        changes = port_changes(rows, distinct_on=None).where("new").select("msg_id", "containerId", "timestamp", "change")
+        changes = add_batch(changes, f"{path}/changes", batch_id)
+        counted = keyed_scan(changes, [], "timestamp", ORDER, [Scan("so_far", "sum", F.col("change"))], bucket=bucket_for(batch, "timestamp"))
         counts = counted.select("msg_id", "containerId", "timestamp", (F.col("so_far") + total).alias("in_port_count"))
         add_batch(counts, f"{path}/counts", batch_id)
-        add_batch(batch.agg(F.coalesce(F.sum("change"), F.lit(0)).alias("total")), f"{path}/totals", batch_id)
+        add_batch(newest(batch), f"{path}/statuses", batch_id)
 
-    return _in_batches(changes, add, checkpoint, trigger)
+    return _in_batches(passed, add, f"{path}/rows", checkpoint, trigger)
 
 
 def in_port_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -149,9 +150,8 @@ def sum_yard_dwell(events: DataFrame, path: str, checkpoint: str, trigger: dict
         sums = _pair_sums(kept.union(batch), 1).union(_pair_sums(kept, -1))
         changed = sums.groupBy("yard", "minute").agg(F.sum("pairs").alias("pairs"), F.sum("micros").alias("micros"))
         add_batch(changed.where((F.col("pairs") != 0) | (F.col("micros") != 0)), f"{path}/pairs", batch_id)
-        add_batch(batch, f"{path}/rows", batch_id)
 
-    return _in_batches(rows, add, checkpoint, trigger)
+    return _in_batches(rows, add, f"{path}/rows", checkpoint, trigger)
 
 
 def yard_dwell_means(spark: SparkSession, path: str) -> DataFrame:
