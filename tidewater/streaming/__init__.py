@@ -1,5 +1,5 @@
 """Structured Streaming: topic sources, sinks (JSON topics, upserts, JDBC, hourly files, fan-out),
-restartable query start-up, and stateful processors (``deadlines.deadline_alerts_stream``,
+restartable query start-up, and stateful processors (``deadlines.missing_arrivals_stream``,
 ``fraud.fraud_score_stream``) that keep bounded per-key state with event-time timers."""
 
 from tidewater.streaming.sources import decode_events, read_topic, read_topics

@@ -1,11 +1,12 @@
 """Event-time deadline alerts on a stream, kept per key in Spark's state store.
 
-The streaming form of ``container_delay_alerts`` and ``missing_arrival_alerts``:
+The streaming form of ``container_delay_alerts``, by session windows, and of
+``missing_arrival_alerts``, whose starts lie apart from their rows' event time:
 a start sets a deadline; an end at or before the deadline clears it; a new
 start replaces it. When event time passes a deadline that is still pending,
 one alert row is emitted.
 
-Rows are buffered per key until the watermark passes them and are then
+For the latter, rows are buffered per key until the watermark passes them and are then
 applied in (timestamp, msg_id) order, so the answer does not depend on how
 rows were cut into micro-batches. A key has one timer for its earliest buffered
 row and one for its pending deadline; the latter is deleted when the end comes.
