@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import containers, operations
 from tidewater.sources import read_table
-from tidewater.streaming import jobs
+from tidewater.streaming import jobs, live
 from tidewater.streaming.live import count_in_port
 from tidewater.streaming.matches import product_container_match_stream
 from tidewater.streaming.replay import BATCHES, ONCE, Replay
@@ -110,3 +110,34 @@ def test_port_count_keeps_its_state_outside_python(spark, odd, tmp_path):
     query = count_in_port(events, "1 minute", f"{tmp_path}/counts", f"{tmp_path}/progress", ONCE)
     query.awaitTermination()
     assert {operator["operatorName"] for operator in query.lastProgress["stateOperators"]} == {"stateStoreSave"}
+
+
+def _made_up_events(spark, folder, *files):
+    """Lands files of (msg_id, minute of the day, event type, status), all of one container, ship and yard; made up for the tests."""
+    day = dt.datetime(2025, 6, 1)
+    for rows in files:
+        rows = [(i, "C", "S", float(i), kind, "Y", status, day + dt.timedelta(minutes=minute)) for i, minute, kind, status in rows]
+        names = "msg_id long, containerId string, shipId string, weightKg double, eventType string, location string, status string, timestamp timestamp"
+        spark.createDataFrame(rows, names).coalesce(1).write.mode("append").parquet(f"{folder}/container_events.parquet")
+
+
+def test_dwell_times_broadcast_no_rows(spark, odd, tmp_path, monkeypatch):
+    _land(read_table(spark, odd, "container_events").limit(3000), tmp_path, "container_events", F.col("msg_id"))
+    plans, write = [], live.add_batch
+
+    def planned(rows, path, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path, batch_id)
+
+    monkeypatch.setattr(live, "add_batch", planned)
+    monkeypatch.setattr(live, "LOOKED_UP", 0, raising=False)
+    jobs.yard_dwell_stream_job(spark, str(tmp_path))
+    assert len(plans) == 6
+    assert [plan for plan in plans if "BroadcastExchange" in plan] == []
+
+
+def test_dwell_times_take_late_rows_and_count_copies_once(spark, tmp_path):
+    delivery, unload = (2, 20_000, "GATE_OUT", "DELIVERED"), (1, 0, "UNLOAD", "IN_PORT")
+    _made_up_events(spark, tmp_path, [delivery], [unload, delivery], [(3, 0, "UNLOAD", "DELIVERED"), unload], [(4, 1, "GATE_OUT", "DELIVERED")])
+    found = jobs.yard_dwell_stream_job(spark, str(tmp_path)).collect()
+    assert [(row["yard"], row["metric_value"]) for row in found] == [("Y", 60 * (20_000 + 1) / 2)]

@@ -69,5 +69,5 @@ def yard_dwell_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean seconds from unloading to delivery per yard and minute, updated as deliveries come in."""
     replay = Replay(spark, folder)
     events = replay.table("container_events")
-    replay.run(lambda: sum_yard_dwell(events, replay.results, replay.checkpoint, ONCE))
+    replay.run(lambda: sum_yard_dwell(events, replay.results, replay.checkpoint, ONCE), stateful=False)
     return yard_dwell_means(spark, replay.results)

@@ -6,6 +6,7 @@ readers take one attempt of each batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators import Scan, bucket_for, keyed_scan
 from tidewater.operators.durations import micros_of
 from tidewater.operators.windows import slot_sessions
-from tidewater.plans.containers import ORDER, _yard_pairs, is_in_port, port_changes
+from tidewater.plans.containers import ORDER, is_in_port, port_changes
 from tidewater.streaming.sinks import newest_rows, read_upserted, upsert_batches
 
 SLOT_KEYS = ["slot", "shipId", "location"]
@@ -33,18 +34,31 @@ def added(spark: SparkSession, path: str, schema: str, before: int | None = None
     """What all batches have added, or those before ``before``: one attempt of each."""
     if before == 0:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, batch long, attempt string").parquet(path)
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    attempts = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(attempts, ["batch", "attempt"]).drop("batch", "attempt")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    # Of a batch's attempts the last in this order stays.
+    attempts = dict(sorted(re.search(r"/batch=(\d+)/attempt=(\w+)/[^/]+$", file).groups() for file in files))
+    wanted = [f"{path}/batch={batch}/attempt={attempt}" for batch, attempt in attempts.items() if before is None or int(batch) < before]
+    return spark.read.schema(schema).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
 
 
-def _in_batches(stream: DataFrame, add: Callable[[DataFrame, int], None], path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Starts a query that keeps every batch under ``path`` and hands it to ``add``, unless it has no rows and is not the first."""
+def _new_messages(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """A batch's messages that no batch before has kept under ``path``, each once."""
+    messages = batch.dropDuplicates(["msg_id"])
+    if batch_id == 0:
+        return messages
+    # The ids of all batches before outgrow a broadcast, however small their files are.
+    return messages.join(added(batch.sparkSession, path, "msg_id long", batch_id).hint("merge"), "msg_id", "left_anti")
+
+
+def _in_batches(stream: DataFrame, add: Callable[[DataFrame, int], None], path: str, checkpoint: str, trigger: dict | None,
+                copies: bool = False) -> StreamingQuery:
+    """Starts a query that keeps every batch under ``path`` and hands it to ``add``, unless it has no rows and is not the first.
+
+    With ``copies`` the stream may bring a message again, however late, and only its first row is kept.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = add_batch(batch, path, batch_id)
+        rows = add_batch(_new_messages(batch, path, batch_id) if copies else batch, path, batch_id)
         if batch_id == 0 or not rows.isEmpty():
             add(rows, batch_id)
 
@@ -122,36 +136,56 @@ def weight_sessions(spark: SparkSession, path: str, gap: str = "2 minutes") -> D
 
 # --------------------------------------------------------------------------- yard dwell
 
-_HANDLING = "msg_id long, containerId string, eventType string, status string, location string, timestamp timestamp"
+_HANDLING = "msg_id long, containerId string, timestamp timestamp, yard string, delivered boolean"
 _PAIRS = "yard string, minute timestamp, pairs decimal(38,0), micros decimal(38,0)"
+#: A touched container is looked up among kept rows if a batch has no more of them than this; else all kept rows are scanned.
+LOOKED_UP = 10_000
 
 
-def _pair_sums(events: DataFrame, sign: int) -> DataFrame:
-    """Pairs of an unload and a later delivery, and their micros, per yard and minute; times ``sign``."""
-    pairs = _yard_pairs(events, "UNLOAD", None, "1 hour").where(F.col("__n") > 0)
-    micros = F.col("__sum_us") - F.col("__n").cast("decimal(18,0)") * F.unix_micros("__start").cast("decimal(19,0)")
-    sums = pairs.groupBy("yard", F.window("__start", "1 minute").start.alias("minute")).agg(F.sum("__n").alias("n"), F.sum(micros).alias("us"))
-    return sums.select("yard", "minute", (F.col("n") * sign).cast("decimal(38,0)").alias("pairs"), (F.col("us") * sign).cast("decimal(38,0)").alias("micros"))
+def _new_pairs(kept: DataFrame, batch: DataFrame) -> DataFrame:
+    """Pairs of an unload and a later delivery, and their micros, per yard and minute: those with a row of ``batch``.
+
+    A new unload goes with all later deliveries of its container, a kept one with the new deliveries only. Time runs
+    backwards in the scan, so that later deliveries are the rows before.
+    """
+    rows = kept.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+    rows = rows.withColumn("us", F.unix_micros("timestamp")).withColumn("back", F.timestamp_micros(-F.col("us")))
+    unloads = rows.where("yard IS NOT NULL").select("containerId", "back", "us", "new", "yard", F.lit(False).alias("delivery"))
+    deliveries = rows.where("delivered").select("containerId", "back", "us", "new", F.lit(None).cast("string").alias("yard"), F.lit(True).alias("delivery"))
+    one, micros = F.lit(1).cast("bigint"), F.col("us").cast("decimal(38,0)")
+    fresh = F.col("delivery") & F.col("new")
+    scans = [
+        Scan("n", "sum", F.when(F.col("delivery"), one)), Scan("sum_us", "sum", F.when(F.col("delivery"), micros)),
+        Scan("new_n", "sum", F.when(fresh, one)), Scan("new_sum_us", "sum", F.when(fresh, micros)),
+    ]
+    scanned = keyed_scan(unloads.unionByName(deliveries), ["containerId"], "back", ["back", "delivery"], scans, bucket="1 week")
+    pairs = scanned.where(~F.col("delivery")).select(
+        "yard", F.window(F.timestamp_micros("us"), "1 minute").start.alias("minute"), F.col("us").cast("decimal(19,0)").alias("us"),
+        F.when(F.col("new"), F.col("n")).otherwise(F.col("new_n")).alias("n"),
+        F.when(F.col("new"), F.col("sum_us")).otherwise(F.col("new_sum_us")).alias("sum_us"),
+    )
+    between = F.col("sum_us") - F.col("n").cast("decimal(18,0)") * F.col("us")
+    sums = pairs.where("n > 0").groupBy("yard", "minute").agg(F.sum("n").alias("pairs"), F.sum(between).alias("micros"))
+    return sums.select("yard", "minute", F.col("pairs").cast("decimal(38,0)"), F.col("micros").cast("decimal(38,0)"))
 
 
 def sum_yard_dwell(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """``plans.containers.yard_dwell`` live: every batch adds the pairs that its unloads and deliveries make.
 
-    A delivery counts for all earlier unloads of its container, however old, so these rows are kept for good. A batch
-    reads those of its own containers only, and adds their pairs with its rows less their pairs without.
+    A delivery counts for all earlier unloads of its container, however old, so these rows are kept for good.
     ``yard_dwell_means`` reads the answer.
     """
-    rows = events.select("msg_id", "containerId", "eventType", "status", "location", "timestamp")
-    rows = rows.where(((F.col("eventType") == "UNLOAD") & F.col("location").isNotNull()) | (F.col("status") == "DELIVERED"))
+    yard = F.when(F.col("eventType") == "UNLOAD", F.col("location")).alias("yard")
+    rows = events.select("msg_id", "containerId", "timestamp", yard, F.col("status").eqNullSafe("DELIVERED").alias("delivered"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("containerId").distinct()
-        kept = added(batch.sparkSession, f"{path}/rows", _HANDLING, batch_id).join(touched, "containerId", "left_semi").select(*batch.columns)
-        sums = _pair_sums(kept.union(batch), 1).union(_pair_sums(kept, -1))
-        changed = sums.groupBy("yard", "minute").agg(F.sum("pairs").alias("pairs"), F.sum("micros").alias("micros"))
-        add_batch(changed.where((F.col("pairs") != 0) | (F.col("micros") != 0)), f"{path}/pairs", batch_id)
+        kept = added(batch.sparkSession, f"{path}/rows", _HANDLING, batch_id)
+        touched = batch.select("containerId").distinct().limit(LOOKED_UP + 1)
+        if batch_id and touched.count() <= LOOKED_UP:
+            kept = kept.join(F.broadcast(touched), "containerId", "left_semi")
+        add_batch(_new_pairs(kept, batch), f"{path}/pairs", batch_id)
 
-    return _in_batches(rows, add, f"{path}/rows", checkpoint, trigger)
+    return _in_batches(rows.where("yard IS NOT NULL OR delivered"), add, f"{path}/rows", checkpoint, trigger, copies=True)
 
 
 def yard_dwell_means(spark: SparkSession, path: str) -> DataFrame:
