@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import containers, operations
 from tidewater.sources import read_table
 from tidewater.streaming import jobs, live
-from tidewater.streaming.live import count_in_port
+from tidewater.streaming.live import count_in_port, sum_weight_sessions
 from tidewater.streaming.matches import product_container_match_stream
 from tidewater.streaming.replay import BATCHES, ONCE, Replay
 
@@ -141,3 +141,16 @@ def test_dwell_times_take_late_rows_and_count_copies_once(spark, tmp_path):
     _made_up_events(spark, tmp_path, [delivery], [unload, delivery], [(3, 0, "UNLOAD", "DELIVERED"), unload], [(4, 1, "GATE_OUT", "DELIVERED")])
     found = jobs.yard_dwell_stream_job(spark, str(tmp_path)).collect()
     assert [(row["yard"], row["metric_value"]) for row in found] == [("Y", 60 * (20_000 + 1) / 2)]
+
+
+def test_late_rows_merge_sessions_without_state(spark, tmp_path):
+    first, last, between, apart = ((i, minute, "GATE_IN", "IN_PORT") for i, minute in ((1, 0), (2, 4), (3, 2), (4, 7)))
+    _made_up_events(spark, tmp_path, [first, last], [apart, first], [between, last])
+    found = jobs.container_weight_sessions_stream_job(spark, str(tmp_path)).orderBy("session_start").collect()
+    day = dt.datetime(2025, 6, 1)
+    assert [((row["session_start"] - day).seconds, (row["session_end"] - day).seconds, *row[4:]) for row in found] == [
+        (0, 360, 2.0, 3.0, 1.0), (420, 540, 4.0, 4.0, 4.0)
+    ]
+    query = sum_weight_sessions(Replay(spark, str(tmp_path)).table("container_events"), f"{tmp_path}/weights", f"{tmp_path}/progress", trigger=ONCE)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []

@@ -11,7 +11,7 @@ from tidewater.streaming.deadlines import deadline_alerts_stream
 from tidewater.streaming.live import (
     count_in_port,
     in_port_counts,
-    sum_weight_slots,
+    sum_weight_sessions,
     sum_yard_dwell,
     weight_sessions,
     yard_dwell_means,
@@ -51,9 +51,8 @@ def product_container_match_stream_job(spark: SparkSession, folder: str) -> Data
 def container_weight_sessions_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weights per ship and location within port-wide sessions that late rows extend or merge."""
     replay = Replay(spark, folder)
-    delay = lateness_ms(read_table(spark, folder, "container_events").select(file_time(), F.col("timestamp").alias("seen_at")))
     events = replay.table("container_events")
-    replay.run(lambda: sum_weight_slots(events, f"{delay} milliseconds", replay.results, replay.checkpoint, ONCE))
+    replay.run(lambda: sum_weight_sessions(events, replay.results, replay.checkpoint, ONCE), stateful=False)
     return weight_sessions(spark, replay.results)
 
 

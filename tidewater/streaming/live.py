@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import Scan, bucket_for, keyed_scan
-from tidewater.operators.durations import micros_of
-from tidewater.operators.windows import slot_sessions
+from tidewater.operators.windows import global_sessions, merged_sessions
 from tidewater.plans.containers import ORDER, is_in_port, port_changes
-from tidewater.streaming.sinks import newest_rows, read_upserted, upsert_batches
-
-SLOT_KEYS = ["slot", "shipId", "location"]
+from tidewater.streaming.sinks import newest_rows
 
 
 def add_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -105,28 +102,37 @@ def in_port_counts(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------- port-wide sessions
 
 
-def sum_weight_slots(events: DataFrame, watermark: str, path: str, checkpoint: str, trigger: dict | None = None, gap: str = "2 minutes") -> StreamingQuery:
-    """Weights per ship, location and ``gap``-wide slot of time, kept up to date in an upsert log.
+_WEIGHTS = """part_start timestamp, part_end timestamp, shipId string, location string,
+    weighed long, total_kg double, max_kg double, min_kg double"""
+
 
-    A slot never falls apart into two sessions, so ``weight_sessions`` can put slots together as they stand.
+def sum_weight_sessions(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, gap: str = "2 minutes") -> StreamingQuery:
+    """Weights per ship and location within the sessions of every batch's own rows.
+
+    More rows can extend such a session or merge it with others, but never split it, so ``weight_sessions`` can put
+    them together as they stand.
     """
-    micros = F.unix_micros("timestamp")
-    rows = events.withWatermark("timestamp", watermark).dropDuplicates(["msg_id", "timestamp"])
-    slots = rows.groupBy(F.floor(micros / micros_of(gap)).alias("slot"), "shipId", "location").agg(
-        F.min(micros).alias("first_us"), F.max(micros).alias("last_us"), F.count("weightKg").alias("weighed"),
-        F.sum("weightKg").alias("total_kg"), F.max("weightKg").alias("max_kg"), F.min("weightKg").alias("min_kg"),
-    )
-    return upsert_batches(slots, path, SLOT_KEYS, checkpoint, "update", trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sessions = global_sessions(batch, "timestamp", gap)
+        parts = [F.col("session_start").alias("part_start"), F.col("session_end").alias("part_end")]
+        weights = sessions.groupBy(*parts, "shipId", "location").agg(
+            F.count("weightKg").alias("weighed"), F.sum("weightKg").alias("total_kg"), F.max("weightKg").alias("max_kg"), F.min("weightKg").alias("min_kg")
+        )
+        add_batch(weights, f"{path}/weights", batch_id)
+
+    rows = events.select("msg_id", "timestamp", "shipId", "location", "weightKg")
+    return _in_batches(rows, add, f"{path}/rows", checkpoint, trigger, copies=True)
 
 
-def weight_sessions(spark: SparkSession, path: str, gap: str = "2 minutes") -> DataFrame:
-    """``plans.containers.container_weight_sessions`` from the slots as they now stand.
+def weight_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """``plans.containers.container_weight_sessions`` from the batches so far.
 
     A late row may have extended a session, or closed the gap between two, which are then one.
     """
-    slots = read_upserted(spark, path, SLOT_KEYS).withColumnRenamed("slot", "__slot")
-    active = slots.groupBy("__slot").agg(F.min("first_us").alias("__lo"), F.max("last_us").alias("__hi"))
-    rows = slots.join(slot_sessions(active, gap), "__slot")
+    weights = added(spark, f"{path}/weights", _WEIGHTS)
+    # A session can hold most rows, so its few spans go to them.
+    rows = weights.join(F.broadcast(merged_sessions(weights, "part_start", "part_end")), ["part_start", "part_end"])
     return rows.groupBy("session_start", "session_end", "shipId", "location").agg(
         F.try_divide(F.sum("total_kg"), F.sum("weighed")).alias("avg_weight_kg"),
         F.max("max_kg").alias("max_weight_kg"),
