@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import math
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -104,6 +105,14 @@ def test_tables_of_many_files_come_in_few_batches(spark, odd, tmp_path):
     assert len(glob.glob(f"{replay.checkpoint.removeprefix('file://')}/commits/[0-9]*")) <= BATCHES
 
 
+def test_a_table_of_one_file_is_replayed_by_its_address(spark, tmp_path):
+    spark.range(5).coalesce(1).write.parquet(f"{tmp_path}/parts")
+    (file,) = glob.glob(f"{tmp_path}/parts/*.parquet")
+    shutil.copy(file, f"{tmp_path}/numbers.parquet")
+    replay = Replay(spark, f"file://{tmp_path}")
+    assert replay.rows(replay.table("numbers")).count() == 5
+
+
 def test_port_count_keeps_its_state_outside_python(spark, odd, tmp_path):
     _land(read_table(spark, odd, "container_events").limit(60), tmp_path, "container_events", F.col("msg_id"), files=1)
     events = Replay(spark, str(tmp_path)).table("container_events")
