@@ -21,6 +21,7 @@ from tidewater.session import checkpoint_dir
 
 WINDOW = 10
 BLOCK_BYTES = 4_000_000
+SHARD_CHARS = 4_000_000
 SAMPLE_STEP = 8
 END, BREAK, FIRST_WORD = 0, 1, 2
 
@@ -237,7 +238,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for part in text_slices(batch["text"].to_pylist()) for row in search(part, _read_blocks(files))]
+            rows = [row for part in text_slices(batch["text"].to_pylist(), SHARD_CHARS) for row in search(part, _read_blocks(files))]
             columns = zip(*rows) if rows else ([], [], [], [])
             spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             types = (pa.int64(), pa.int64(), pa.list_(pa.string()), spans)
@@ -267,7 +268,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = batch.column(text_at).to_pylist(), []
-            rows = (row for part in text_slices(texts) for row in search(part, _read_blocks(files)))
+            rows = (row for part in text_slices(texts, SHARD_CHARS) for row in search(part, _read_blocks(files)))
             for i, row in enumerate(rows):
                 keep.append(row.n_hit == 0 or row.n_hit < row.n_words)
                 if row.spans:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def text_slices(texts: Sequence[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:

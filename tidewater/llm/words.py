@@ -15,6 +15,7 @@ BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 MIXER = np.uint64(0xD6E8FEB86659FD93)
 HALF = np.uint64(32)
+BLOCK_BYTES = 1 << 16
 
 
 class Words(NamedTuple):
@@ -46,6 +47,27 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def _polynomials(array: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each word the sum of its bytes' values times powers of BASE, from power 0 on.
+
+    It is a difference of running sums, moved back to power 0. The sums take far more room than the text, so they are
+    made for BLOCK_BYTES of it at a time, or for one longer word.
+    """
+    found = np.empty(len(start), dtype=np.uint64)
+    first = 0
+    while first < len(start):
+        begin = start[first]
+        last = max(first + 1, int(np.searchsorted(end, begin + BLOCK_BYTES, side="right")))
+        block = array[begin : end[last - 1]]
+        powers, inverse = _powers(1 << max(BLOCK_BYTES.bit_length() - 1, len(block).bit_length()))
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[block] * powers[: len(block)], out=sums[1:])
+        own = slice(first, last)
+        found[own] = (sums[end[own] - begin] - sums[start[own] - begin]) * inverse[start[own] - begin]
+        first = last
+    return found
+
+
 def hashed_words(texts: Sequence[bytes]) -> Words:
     """Words of UTF-8 texts that are lower-case already."""
     data = b"\n".join([b"", *texts, b""])
@@ -53,11 +75,7 @@ def hashed_words(texts: Sequence[bytes]) -> Words:
     inside = IN_WORD[array]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start, end = edges[::2], edges[1::2]
-    powers, inverse = _powers(1 << max(20, len(array).bit_length()))
-    # A word's hash is a polynomial in its bytes: a difference of running sums, moved back to power 0.
-    sums = np.zeros(len(array) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[array] * powers[: len(array)], out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * inverse[start])
+    hashes = mixed(_polynomials(array, start, end))
     text_start = 1 + np.cumsum([0, *(len(text) + 1 for text in texts)])
     return Words(data, hashes, start, end, np.searchsorted(text_start, start, side="right") - 1, text_start)
 
