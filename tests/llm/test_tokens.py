@@ -31,6 +31,24 @@ def test_ids_equal_the_library(vocabulary):
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == expected
 
 
+def test_signs_next_to_letters(vocabulary):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abÀé×÷İɏɐʰ12.,!'s|<> \n\xa0’", k=draw.randint(0, 12))) for _ in range(5000)]
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    found = WordEncoder(vocabulary("word_bpe_49k.json")).encode(texts)
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == expected
+
+
+def test_words_are_merged_once(vocabulary, monkeypatch):
+    encoder, merged = WordEncoder(vocabulary("word_bpe_49k.json")), []
+    merge = encoder.table.encode
+    monkeypatch.setattr(encoder.table, "encode", lambda words: merged.extend(words) or merge(words))
+    for text in "Some words", "some, words!", "(words), some's":
+        encoder.encode([text])
+    assert sorted(merged) == sorted([b"some", b"words", b",", b"!", b"(", b"),", b"'s"])
+
+
 def test_count_rows(documents, odd_texts, vocabulary):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     rows = count_tokens(documents(odd_texts), vocabulary("byte_bpe_50k.json")).collect()

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,21 @@ from tidewater.llm.slices import text_slices
 END_ID = 1
 CACHED_WORDS = 500_000
 ID_BYTES = 4
+SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
+def byte_kinds() -> np.ndarray:
+    """What each byte of UTF-8 text is part of. Characters from U+00C0 to U+027F count as letters, later ones as OTHER."""
+    kinds = np.full(256, OTHER, dtype=np.uint8)
+    kinds[0x21:0x7F] = SIGN
+    for kind, chars in (SPACE, b" \t\n\v\f\r"), (DIGIT, b"0123456789"), (OTHER, b"'|"):
+        kinds[list(chars)] = kind
+    for first, last in (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xBF), (0xC3, 0xC9):
+        kinds[first : last + 1] = LETTER
+    return kinds
+
+
 @dataclass(frozen=True)
 class Limits:
     """What one sequence may hold: tokens, pieces of examples, and tokens that bear loss."""
@@ -37,12 +50,14 @@ class WordEncoder:
     """Ids of whole texts under a vocabulary that drops white space and so encodes each word by itself.
 
     Words of plain letters, digits and signs are merged on arrays, many at once; words with anything else go
-    through the tokenizer library. Either way a word's ids are remembered.
+    through the tokenizer library. Either way a word's ids are remembered, and so are those of its parts, which
+    other words share.
     """
 
     PLAIN = re.compile(r"[!-~À-ɏ]+")
-    UNUSUAL = re.compile(r"[^\x00-ɏ]|<\|")
+    UNUSUAL = re.compile(r"[^\x00-ɏ]")
     PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    KINDS = byte_kinds()
 
     def __init__(self, path: str):
         self.table = MergeTable(path)
@@ -53,30 +68,68 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [self._words(text) for text in texts]
+        words, ends = self._split([self._lowered(text).encode() for text in texts])
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        places = words.indices.to_numpy()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
-        plain = [word for word in new if self.PLAIN.fullmatch(word) and "<|" not in word]
-        self._add_plain(plain)
-        other = list(new.difference(plain))
-        for word, found in zip(other, self.library.encode_batch(other, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _words(self, text: str) -> list[str]:
+        ids = list(map(self.known.get, distinct))
+        new = [at for at, found in enumerate(ids) if found is None]
+        self._add([distinct[at] for at in new])
+        for at in new:
+            ids[at] = self.known[distinct[at]]
+        return [b"".join(map(ids.__getitem__, places[start:end].tolist())) for start, end in zip([0, *ends], ends)]
+
+    def _lowered(self, text: str) -> str:
         # The vocabulary is lower-case, so fewer words are new if the text is lowered first. Where that could
         # change how marks combine, or a special token's string, the library does it word by word.
-        text = text if self.UNUSUAL.search(text) else text.lower()
-        return text.replace("\n", " ").split(" ")
+        return text if "<|" in text or not text.isascii() and self.UNUSUAL.search(text) else text.lower()
+
+    def _split(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, list[int]]:
+        """The words of all texts, and how many there are up to the end of each text.
+
+        Words are also cut between letters, digits and signs, unless they have an apostrophe, a bar or a character
+        that is none of these: where such words are cut depends on more than two neighbours.
+        """
+        data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
+        kind = self.KINDS[data]
+        lead, second = data[:-1], data[1:]
+        kind[:-1][(lead == 0xC3) & (second | 0x20 == 0xB7) | (lead == 0xC4) & (second == 0xB0)] = OTHER  # ×, ÷ and İ
+        space = kind == SPACE
+        if len(other := np.flatnonzero(kind == OTHER)):
+            edges = np.flatnonzero(np.diff(space, prepend=True)).reshape(-1, 2)
+            uncut = edges[np.unique(np.searchsorted(edges[:, 0], other, side="right") - 1)]
+            inside = np.zeros(len(data), dtype=np.int8)
+            inside[uncut[:, 0]], inside[uncut[:, 1]] = 1, -1
+            kind[np.cumsum(inside, dtype=np.int8) > 0] = OTHER
+        first = kind == DIGIT
+        first[1:] |= kind[1:] != kind[:-1]
+        first[:1] = True
+        ends = np.searchsorted(np.flatnonzero(first & ~space), np.cumsum([len(text) + 1 for text in texts]))
+        letters = data[~space]
+        starts = np.append(np.flatnonzero(first[~space]), len(letters))
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(letters))
+        return words.dictionary_encode(), ends.tolist()
+
+    def _add(self, words: list[str]) -> None:
+        whole, split, other = set(), {}, []
+        for word in words:
+            if not self.PLAIN.fullmatch(word) or "<|" in word:
+                other.append(word)
+            elif word.isalpha() and word == word.lower():
+                whole.add(word)
+            else:
+                split[word] = self.PARTS.findall(word.lower())
+        for word, found in zip(other, self.library.encode_batch(other, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self._add_parts(list(whole.union(*split.values()).difference(self.known)))
+        for word, parts in split.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
 
-    def _add_plain(self, words: list[str]) -> None:
-        parts = [self.PARTS.findall(word.lower()) for word in words]
-        distinct = list(set().union(*parts))
-        ids, counts = self.table.encode([part.encode() for part in distinct])
-        data, ends = ids.astype("<u4").tobytes(), np.cumsum(counts) * ID_BYTES
-        part_ids = dict(zip(distinct, (data[end - n : end] for end, n in zip(ends.tolist(), (counts * ID_BYTES).tolist()))))
-        self.known.update((word, b"".join(map(part_ids.__getitem__, found))) for word, found in zip(words, parts))
+    def _add_parts(self, parts: list[str]) -> None:
+        ids, counts = self.table.encode([part.encode() for part in parts])
+        data, ends = ids.astype("<u4").tobytes(), (np.cumsum(counts) * ID_BYTES).tolist()
+        self.known.update((part, data[start:end]) for part, start, end in zip(parts, [0, *ends], ends))
 
 
 @dataclass
@@ -147,7 +200,7 @@ class Packer:
     def _fill(self) -> list[Piece]:
         room, sequence = self.most.copy(), []
         while True:
-            fits = np.flatnonzero((self.sizes <= room).all(axis=1))
+            fits = np.flatnonzero(np.logical_and.reduce([sizes <= most for sizes, most in zip(self.sizes.T, room)]))
             if not len(fits):
                 break
             score = self.sizes[fits] @ (room / self.most**2)
